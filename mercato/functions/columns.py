@@ -94,7 +94,23 @@ def nps_bucket(score: ColumnOrName) -> Column:
 def month_key(ts: ColumnOrName) -> Column:
     """'yyyy-MM' of a zone-less time or date, with no time-zone shift."""
     d = F.to_date(_col(ts))
-    return F.format_string("%04d-%02d", F.year(d), F.month(d))
+    return F.when(d.isNotNull(), F.format_string("%04d-%02d", F.year(d), F.month(d)))
+
+
+def month_index(ts: ColumnOrName) -> Column:
+    """Months since year 0 of a zone-less time or date (year * 12 + month - 1)."""
+    d = F.to_date(_col(ts))
+    return F.year(d) * 12 + F.month(d) - 1
+
+
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole seconds from ``start`` to ``end`` (negative if end is earlier), zone-free."""
+    s, e = _col(start), _col(end)
+
+    def sod(t: Column) -> Column:
+        return F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+    return days_between(s, e).cast("long") * 86400 + sod(e) - sod(s)
 
 
 def weekday_name(ts: ColumnOrName) -> Column:

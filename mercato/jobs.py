@@ -16,8 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators.checks import require_key
 from mercato.plans import analyses as A
+from mercato.plans import estimates as E
+from mercato.plans import insights as I
+from mercato.plans import networks as N
+from mercato.plans import quality as Q
+from mercato.plans import refresh, reports
 from mercato.plans import warehouse as W
 from mercato.plans.layers import Layers
+from mercato.plans.metrics import latest_review_per_order
 from mercato.session import dataset_store_root
 from mercato.sources.raw import RawTables
 from mercato.sources.store import TableStore
@@ -169,3 +175,190 @@ def seller_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.purchase_heatmap(_layers(spark, data_dir).order_metrics)
+
+
+# --- further warehouse tables ----------------------------------------------------------
+
+
+def fact_order_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    built = W.fact_order_financials(raw["order_headers"], raw["order_items"], raw["order_payments"])
+    return _store_keyed(spark, data_dir, "fact_order_financials", built, ("order_id",))
+
+
+def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    built = W.fact_reviews(RawTables(spark, data_dir)["order_reviews"])
+    return warehouse_store(spark, data_dir).write("fact_reviews", built)
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    built = W.dim_date(RawTables(spark, data_dir)["order_headers"])
+    return _store_keyed(spark, data_dir, "dim_date", built, ("date_key",))
+
+
+# --- further analyses -------------------------------------------------------------------
+
+
+def state_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return I.state_flow_matrix(layers.fact_order_items, layers.dim_sellers, layers.fact_orders)
+
+
+def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    raw = layers.raw
+    return I.seller_customer_distance(
+        raw["order_items"], raw["sellers"], raw["customers"], raw["order_headers"], layers.dim_geolocation
+    )
+
+
+def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return I.category_monthly_trend(layers.fact_orders, layers.primary_category)
+
+
+def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.monthly_sales_growth(_layers(spark, data_dir).fact_orders)
+
+
+def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.review_response_time(_layers(spark, data_dir).dim_reviews)
+
+
+def payment_installments_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.payment_installments_profile(RawTables(spark, data_dir)["order_payments"])
+
+
+def order_status_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.order_status_by_month(RawTables(spark, data_dir)["order_headers"])
+
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seller scorecard, also published as the temporary view ``seller_scorecard``."""
+    layers = _layers(spark, data_dir)
+    view = I.seller_scorecard(layers.dim_sellers, layers.fact_order_items, layers.fact_orders, layers.dim_reviews)
+    view.createOrReplaceTempView("seller_scorecard")
+    return view
+
+
+def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-person profile, also published as the temporary view ``customer_360``."""
+    layers = _layers(spark, data_dir)
+    raw = layers.raw
+    view = I.customer_360(
+        raw["customers"], raw["order_headers"], layers.fact_orders, latest_review_per_order(layers.dim_reviews)
+    )
+    view.createOrReplaceTempView("customer_360")
+    return view
+
+
+def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    raw = layers.raw
+    return I.customer_rfm_segments(raw["customers"], raw["order_headers"], layers.fact_orders)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return I.cohort_retention(raw["customers"], raw["order_headers"])
+
+
+def payment_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment mix as display text, exported as a CSV report; returns the report."""
+    raw = RawTables(spark, data_dir)
+    report = reports.payment_mix_report(raw["order_payments"], raw["order_headers"])
+    folder = refresh.new_run_folder(os.path.join(dataset_store_root(spark, data_dir), "reports"), "payment_mix")
+    reports.export_csv(report, folder)
+    return report
+
+
+# --- data quality -------------------------------------------------------------------------
+
+
+def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.all_key_violations(RawTables(spark, data_dir))
+
+
+def column_width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.all_width_violations(RawTables(spark, data_dir))
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.all_orphan_references(RawTables(spark, data_dir))
+
+
+def order_timeline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalous orders, written to the quarantine table ``order_timeline_anomalies``."""
+    found = Q.order_timeline_anomalies(RawTables(spark, data_dir)["order_headers"])
+    return _quarantine(spark, data_dir).write("order_timeline_anomalies", found)
+
+
+def zip_outlier_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Far-off geolocation rows, written to the quarantine table ``zip_outlier_points``."""
+    found = Q.zip_outlier_points(RawTables(spark, data_dir)["geolocation"])
+    return _quarantine(spark, data_dir).write("zip_outlier_points", found)
+
+
+def _quarantine(spark: SparkSession, data_dir: str) -> TableStore:
+    return TableStore(spark, os.path.join(dataset_store_root(spark, data_dir), "quarantine"))
+
+
+# --- estimates and samples -------------------------------------------------------------------
+
+
+def approx_distinct_buyers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.approx_distinct_buyers_by_state(RawTables(spark, data_dir)["customers"])
+
+
+def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.approx_lead_time_quantiles(I.lead_time_rows(_layers(spark, data_dir).fact_orders))
+
+
+def approx_heavy_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.heavy_sellers(RawTables(spark, data_dir)["order_items"])
+
+
+def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.stratified_order_sample(RawTables(spark, data_dir)["order_headers"])
+
+
+# --- graphs --------------------------------------------------------------------------------------
+
+
+def category_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return N.category_pagerank(layers.fact_order_items, layers.dim_products)
+
+
+def seller_buyer_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return N.seller_buyer_components(raw["customers"], raw["order_headers"], raw["order_items"])
+
+
+# --- loads, builds and report packs -----------------------------------------------------------
+
+
+def raw_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """Table store of the raw tables loaded from ``data_dir``."""
+    return TableStore(spark, os.path.join(dataset_store_root(spark, data_dir), "raw"))
+
+
+def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.load_raw_tables(RawTables(spark, data_dir), raw_store(spark, data_dir))
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.build_warehouse(RawTables(spark, data_dir), warehouse_store(spark, data_dir))
+
+
+def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and build again after a possibly stopped run; equals one clean run."""
+    return refresh.rebuild(RawTables(spark, data_dir), raw_store(spark, data_dir), warehouse_store(spark, data_dir))
+
+
+def business_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, then export the fourteen formatted reports from it."""
+    build_warehouse(spark, data_dir)
+    layers = Layers.from_store(RawTables(spark, data_dir), warehouse_store(spark, data_dir))
+    out = refresh.new_run_folder(os.path.join(dataset_store_root(spark, data_dir), "reports"), "pack")
+    return refresh.business_report_pack(layers, out)

@@ -85,3 +85,37 @@ def equal_count_tiles(
     ranked = global_rank(df, ordering, "__rank")
     total = ranked.agg(F.count(F.lit(1))).scalar()
     return ranked.withColumn(tile_col, tile_of_rank(F.col("__rank"), total, tiles)).drop("__rank")
+
+
+def rank_within_groups(
+    df: DataFrame, keys: Sequence[str], ordering: Sequence[Column], rank_col: str = "group_rank", size_col: str = "group_size"
+) -> DataFrame:
+    """1-based rank of each row inside its key group, and the group's size.
+
+    A window partitioned by the key would put a whole group into one task;
+    a key holding a third of the rows would then run on one core.  Instead
+    the rows are ranked globally under (keys, ordering), which spreads every
+    group over range partitions, and each group's first global rank (one
+    small row per group) is subtracted.
+    """
+    ranked = global_rank(df, [*(F.col(k).asc_nulls_first() for k in keys), *ordering], "__grank")
+    starts = ranked.groupBy(*keys).agg(F.min("__grank").alias("__start"), F.count(F.lit(1)).alias(size_col))
+    return (
+        ranked.join(starts, [ranked[k].eqNullSafe(starts[k]) for k in keys])
+        .select(ranked["*"], starts["__start"], starts[size_col])
+        .withColumn(rank_col, F.col("__grank") - F.col("__start") + 1)
+        .drop("__grank", "__start")
+    )
+
+
+def grouped_median(df: DataFrame, keys: Sequence[str], value: str, out_col: str = "median") -> DataFrame:
+    """Exact median of ``value`` per key (mean of the two middle values for even counts).
+
+    NULL values are left out.  Built on :func:`rank_within_groups`, so no
+    group's values are ever gathered into one task.
+    """
+    ranked = rank_within_groups(df.where(F.col(value).isNotNull()), keys, [F.col(value).asc()], "__r", "__n")
+    lo = idiv(F.col("__n") + 1, F.lit(2))
+    hi = idiv(F.col("__n"), F.lit(2)) + 1
+    middle = ranked.where((F.col("__r") == lo) | (F.col("__r") == hi))
+    return middle.groupBy(*keys).agg(F.avg(F.col(value).cast("double")).alias(out_col))

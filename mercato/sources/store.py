@@ -13,20 +13,28 @@ A run that stops part way leaves at most a snapshot without a commit, which
 no reader ever sees; rerunning simply writes and commits a new snapshot.
 Nothing is deleted, so the previous version stays readable for rollback;
 old snapshots can be pruned by whoever operates the store.
+
+Partitioned tables (``write(..., partition=...)``) record a manifest: one
+folder per partition value.  ``upsert`` rewrites only the partitions that an
+update touches into a new snapshot and points the manifest at them, so
+untouched partitions are neither read nor rewritten.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import time
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-_COMMIT_SCHEMA = "snapshot string, committed string, rows long"
+_COMMIT_SCHEMA = "snapshot string, committed string, rows long, parts string"
+_PART = "__part"
+_PART_COPY = "__part_value"
 
 
 class TableStore:
@@ -42,48 +50,129 @@ class TableStore:
     def _commit_glob(self, name: str) -> str:
         return os.path.join(self._table_dir(name), "_commits", "*", "*.json")
 
-    def current_snapshot(self, name: str) -> str | None:
-        """Folder of the newest committed snapshot of ``name``, if any."""
+    def _newest_commit(self, name: str):
         try:
             commits = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commit_glob(name))
         except AnalysisException:
             return None
-        newest = commits.orderBy(F.col("committed").desc()).select("snapshot").limit(1).collect()
-        return newest[0]["snapshot"] if newest else None
+        newest = commits.orderBy(F.col("committed").desc()).limit(1).collect()
+        return newest[0] if newest else None
+
+    def current_snapshot(self, name: str) -> str | None:
+        """Folder of the newest committed snapshot of ``name``, if any."""
+        commit = self._newest_commit(name)
+        return commit["snapshot"] if commit else None
+
+    def _manifest(self, name: str) -> dict[str, str] | None:
+        commit = self._newest_commit(name)
+        if commit is None:
+            return None
+        if commit["parts"] is None:
+            return {"": commit["snapshot"]}
+        return json.loads(commit["parts"])
 
     def exists(self, name: str) -> bool:
-        return self.current_snapshot(name) is not None
+        return self._newest_commit(name) is not None
+
+    def _read_folders(self, folders: list[str], keep_part: bool = False) -> DataFrame:
+        df = self.spark.read.parquet(*folders)
+        if _PART_COPY in df.columns and not keep_part:
+            df = df.drop(_PART_COPY)
+        return df
 
     def read(self, name: str) -> DataFrame:
-        snap = self.current_snapshot(name)
-        if snap is None:
+        manifest = self._manifest(name)
+        if manifest is None:
             raise KeyError(f"table {name!r} has no committed snapshot under {self.root}")
-        return self.spark.read.parquet(snap)
+        return self._read_folders(sorted(manifest.values()))
+
+    def _new_snapshot(self, name: str) -> tuple[str, str]:
+        stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+        return stamp, os.path.join(self._table_dir(name), f"snap-{stamp}")
+
+    def _commit(self, name: str, stamp: str, snap: str, rows: int, parts: dict[str, str] | None) -> None:
+        record = self.spark.createDataFrame(
+            [(snap, stamp, rows, None if parts is None else json.dumps(parts, sort_keys=True))], _COMMIT_SCHEMA
+        )
+        record.coalesce(1).write.mode("errorifexists").json(os.path.join(self._table_dir(name), "_commits", stamp))
 
     def write(
         self,
         name: str,
         df: DataFrame,
         validate: Callable[[DataFrame], None] | None = None,
-        partition_by: Sequence[str] = (),
+        partition: Column | None = None,
     ) -> DataFrame:
         """Store ``df`` as the new version of ``name`` and return it as stored.
 
         ``validate`` runs on the written snapshot before it is committed; if
-        it raises, the previous version stays current.
+        it raises, the previous version stays current.  With ``partition``
+        (a Column whose values are short plain words such as months or bucket
+        numbers) the table is stored one folder per value, ready for
+        :meth:`upsert`.
         """
-        stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-        snap = os.path.join(self._table_dir(name), f"snap-{stamp}")
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(snap)
-        stored = self.spark.read.parquet(snap)
+        stamp, snap = self._new_snapshot(name)
+        if partition is None:
+            df.write.mode("errorifexists").parquet(snap)
+            stored = self.spark.read.parquet(snap)
+            parts = None
+        else:
+            tagged = df.withColumn(_PART, partition.cast("string")).withColumn(_PART_COPY, F.col(_PART))
+            tagged.write.mode("errorifexists").partitionBy(_PART).parquet(snap)
+            values = [r[0] for r in self.spark.read.parquet(snap).select(_PART_COPY).distinct().collect()]
+            parts = {str(v): os.path.join(snap, f"{_PART}={v}") for v in values}
+            stored = self._read_folders(sorted(parts.values())) if parts else df.limit(0)
         if validate is not None:
             validate(stored)
         rows = stored.count()
-        record = self.spark.createDataFrame([(snap, stamp, rows)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(
-            os.path.join(self._table_dir(name), "_commits", stamp)
-        )
+        self._commit(name, stamp, snap, rows, parts)
+        return stored
+
+    def upsert(
+        self,
+        name: str,
+        updates: DataFrame,
+        keys: Sequence[str],
+        partition: Column,
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Merge ``updates`` into partitioned table ``name`` by ``keys``.
+
+        By default an update replaces the stored row with the same key.
+        ``resolve`` instead turns the union of a touched partition's stored
+        rows and the updates into its new rows (for instance, keep the best
+        version per key whatever the arrival order).  Partitions are touched when an update lands in them or when
+        a stored row with an updated key lives there, so a key that moves to
+        another partition leaves no stale copy.  Only key columns and the
+        partition tag are scanned to find those partitions.
+        """
+        manifest = self._manifest(name) or {}
+        tagged_updates = updates.withColumn(_PART_COPY, partition.cast("string"))
+        if manifest:
+            current = self._read_folders(sorted(manifest.values()), keep_part=True)
+            moved = (
+                current.select(*keys, _PART_COPY)
+                .join(tagged_updates.select(*keys).distinct(), list(keys), "left_semi")
+                .select(_PART_COPY)
+            )
+            touched_rows = tagged_updates.select(_PART_COPY).union(moved).distinct().collect()
+            touched = sorted({str(r[0]) for r in touched_rows})
+            old_folders = [manifest[p] for p in touched if p in manifest]
+            old = self._read_folders(old_folders) if old_folders else None
+        else:
+            touched = sorted({str(r[0]) for r in tagged_updates.select(_PART_COPY).distinct().collect()})
+            old = None
+        if resolve is None:
+            kept = None if old is None else old.join(updates.select(*keys).distinct(), list(keys), "left_anti")
+            merged = updates if kept is None else kept.unionByName(updates)
+        else:
+            merged = resolve(updates if old is None else old.unionByName(updates))
+        stamp, snap = self._new_snapshot(name)
+        tagged = merged.withColumn(_PART, partition.cast("string")).withColumn(_PART_COPY, F.col(_PART))
+        tagged.write.mode("errorifexists").partitionBy(_PART).parquet(snap)
+        written = {str(r[0]) for r in self.spark.read.parquet(snap).select(_PART_COPY).distinct().collect()}
+        new_manifest = {p: f for p, f in manifest.items() if p not in touched}
+        new_manifest.update({p: os.path.join(snap, f"{_PART}={p}") for p in written})
+        stored = self._read_folders(sorted(new_manifest.values()))
+        self._commit(name, stamp, snap, stored.count(), new_manifest)
         return stored
