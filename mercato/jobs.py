@@ -25,6 +25,7 @@ from mercato.plans import warehouse as W
 from mercato.plans.layers import Layers
 from mercato.plans.metrics import latest_review_per_order
 from mercato.session import dataset_store_root
+from mercato.streaming import jobs as S
 from mercato.sources.raw import RawTables
 from mercato.sources.store import TableStore
 
@@ -362,3 +363,60 @@ def business_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers.from_store(RawTables(spark, data_dir), warehouse_store(spark, data_dir))
     out = refresh.new_run_folder(os.path.join(dataset_store_root(spark, data_dir), "reports"), "pack")
     return refresh.business_report_pack(layers, out)
+
+
+# --- streaming ----------------------------------------------------------------------------------
+
+# Layout version of the stream folders; a change of a stream's plan gets a new
+# folder instead of an incompatible checkpoint.
+STREAM_LAYOUT = "v1"
+
+
+def stream_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Checkpoint, result store and sink folders of stream ``name`` over ``data_dir``."""
+    return os.path.join(dataset_store_root(spark, data_dir), "streams", STREAM_LAYOUT, name)
+
+
+def streaming_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = stream_folder(spark, data_dir, "status_counts")
+    store = TableStore(spark, os.path.join(root, "tables"))
+    S.status_counts_stream(S.stream_table(spark, data_dir, "order_headers"), store, os.path.join(root, "checkpoint"))
+    return store.read("status_counts")
+
+
+def streaming_hourly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = stream_folder(spark, data_dir, "hourly_gmv")
+    store = TableStore(spark, os.path.join(root, "tables"))
+    S.hourly_gmv_stream(
+        S.stream_table(spark, data_dir, "order_items"),
+        S.static_orders(spark, data_dir),
+        store,
+        os.path.join(root, "checkpoint"),
+    )
+    return S.hourly_gmv(store)
+
+
+def streaming_seller_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = stream_folder(spark, data_dir, "seller_daily_revenue")
+    store = TableStore(spark, os.path.join(root, "tables"))
+    S.seller_daily_revenue_stream(
+        S.stream_table(spark, data_dir, "order_items"),
+        S.static_orders(spark, data_dir),
+        store,
+        os.path.join(root, "checkpoint"),
+    )
+    return S.seller_daily_revenue(store)
+
+
+def streaming_review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = stream_folder(spark, data_dir, "review_upsert")
+    store = TableStore(spark, os.path.join(root, "tables"))
+    S.review_upsert_stream(S.stream_table(spark, data_dir, "order_reviews"), store, os.path.join(root, "checkpoint"))
+    return store.read("dim_reviews")
+
+
+def streaming_late_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = stream_folder(spark, data_dir, "late_delivery_alerts")
+    sink = os.path.join(root, "alerts")
+    S.late_delivery_alert_stream(S.stream_table(spark, data_dir, "order_headers"), sink, os.path.join(root, "checkpoint"))
+    return S.read_alerts(spark, sink)

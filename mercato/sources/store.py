@@ -27,6 +27,7 @@ import os
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,13 @@ _PART = "__part"
 _PART_COPY = "__part_value"
 
 
+def _match_keys(rows: DataFrame, updates: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join of ``rows`` with the distinct keys of ``updates``, NULL equal to NULL."""
+    probe = updates.select(*[F.col(k).alias(f"__k_{k}") for k in keys]).distinct()
+    cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(probe[f"__k_{k}"]) for k in keys])
+    return rows.join(probe, cond, how)
+
+
 class TableStore:
     """Named tables under ``root`` with snapshot writes and commit records."""
 
@@ -150,11 +158,7 @@ class TableStore:
         tagged_updates = updates.withColumn(_PART_COPY, partition.cast("string"))
         if manifest:
             current = self._read_folders(sorted(manifest.values()), keep_part=True)
-            moved = (
-                current.select(*keys, _PART_COPY)
-                .join(tagged_updates.select(*keys).distinct(), list(keys), "left_semi")
-                .select(_PART_COPY)
-            )
+            moved = _match_keys(current.select(*keys, _PART_COPY), updates, keys, "left_semi").select(_PART_COPY)
             touched_rows = tagged_updates.select(_PART_COPY).union(moved).distinct().collect()
             touched = sorted({str(r[0]) for r in touched_rows})
             old_folders = [manifest[p] for p in touched if p in manifest]
@@ -163,7 +167,7 @@ class TableStore:
             touched = sorted({str(r[0]) for r in tagged_updates.select(_PART_COPY).distinct().collect()})
             old = None
         if resolve is None:
-            kept = None if old is None else old.join(updates.select(*keys).distinct(), list(keys), "left_anti")
+            kept = None if old is None else _match_keys(old, updates, keys, "left_anti")
             merged = updates if kept is None else kept.unionByName(updates)
         else:
             merged = resolve(updates if old is None else old.unionByName(updates))
