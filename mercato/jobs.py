@@ -18,6 +18,7 @@ from mercato.operators.checks import require_key
 from mercato.plans import analyses as A
 from mercato.plans import estimates as E
 from mercato.plans import insights as I
+from mercato.plans import models as ML
 from mercato.plans import networks as N
 from mercato.plans import quality as Q
 from mercato.plans import refresh, reports
@@ -420,3 +421,48 @@ def streaming_late_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFr
     sink = os.path.join(root, "alerts")
     S.late_delivery_alert_stream(S.stream_table(spark, data_dir, "order_headers"), sink, os.path.join(root, "checkpoint"))
     return S.read_alerts(spark, sink)
+
+
+# --- models -----------------------------------------------------------------------------------------
+
+
+def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    return refresh.new_run_folder(os.path.join(dataset_store_root(spark, data_dir), "models", name), "fit")
+
+
+def _basket(layers: Layers) -> DataFrame:
+    raw = layers.raw
+    return ML.basket_features(raw["order_items"], raw["sellers"], raw["products"])
+
+
+def review_detractor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return ML.review_detractor_model(
+        layers.fact_orders,
+        latest_review_per_order(layers.dim_reviews),
+        _model_path(spark, data_dir, "review_detractor"),
+    )
+
+
+def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return ML.late_delivery_model(layers.fact_orders, _basket(layers), _model_path(spark, data_dir, "late_delivery"))
+
+
+def delivery_days_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return ML.delivery_days_regression(
+        layers.fact_orders, _basket(layers), _model_path(spark, data_dir, "delivery_days")
+    )
+
+
+def review_text_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return ML.review_text_score_model(layers.dim_reviews, _model_path(spark, data_dir, "review_text"))
+
+
+def buyer_zone_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return ML.buyer_zone_clustering(
+        layers.fact_orders, layers.dim_geolocation, model_path=_model_path(spark, data_dir, "buyer_zones")
+    )
