@@ -32,6 +32,9 @@ def load_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     Review text carries quoted commas, doubled quotes and line breaks, so the
     review file is read in multi-line mode (which cannot split one file across
     tasks); the others are split freely.  Malformed records fail the read.
+    Spark's CSV parser turns a CR LF inside a quoted field into LF; exports
+    that must keep such text byte for byte should be converted to Parquet at
+    the source.
     """
     reader = (
         spark.read.schema(RAW_SCHEMAS[name])
