@@ -112,11 +112,11 @@ def order_metrics_one_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.top_categories(_layers(spark, data_dir).order_metrics)
+    return A.top_categories(_layers(spark, data_dir).order_metrics_lean)
 
 
 def top_categories_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.top_categories_per_order(_layers(spark, data_dir).order_metrics_one_review)
+    return A.top_categories_per_order(_layers(spark, data_dir).order_metrics_one_review_lean)
 
 
 def delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,11 +128,11 @@ def delivery_by_state_worst(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.monthly_sales(_layers(spark, data_dir).order_metrics)
+    return A.monthly_sales(_layers(spark, data_dir).order_metrics_lean)
 
 
 def speed_vs_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.speed_vs_review(_layers(spark, data_dir).order_metrics)
+    return A.speed_vs_review(_layers(spark, data_dir).order_metrics_lean)
 
 
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def freight_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.freight_ratio(_layers(spark, data_dir).order_metrics)
+    return A.freight_ratio(_layers(spark, data_dir).order_metrics_lean)
 
 
 def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +158,7 @@ def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_delivery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.late_delivery_rate(_layers(spark, data_dir).order_metrics)
+    return A.late_delivery_rate(_layers(spark, data_dir).order_metrics_lean)
 
 
 def logistics_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +176,7 @@ def seller_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.purchase_heatmap(_layers(spark, data_dir).order_metrics)
+    return A.purchase_heatmap(_layers(spark, data_dir).order_metrics_lean)
 
 
 # --- further warehouse tables ----------------------------------------------------------
@@ -216,11 +216,11 @@ def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = _layers(spark, data_dir)
-    return I.category_monthly_trend(layers.fact_orders, layers.primary_category)
+    return I.category_monthly_trend(layers.fact_orders_measures, layers.primary_category)
 
 
 def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.monthly_sales_growth(_layers(spark, data_dir).fact_orders)
+    return I.monthly_sales_growth(_layers(spark, data_dir).fact_orders_measures)
 
 
 def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:

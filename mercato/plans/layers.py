@@ -73,6 +73,13 @@ class Layers:
             lambda: W.fact_orders(self.raw["order_headers"], self.raw["customers"], self.raw["order_items"]),
         )
 
+    @cached_property
+    def fact_orders_measures(self) -> DataFrame:
+        """The order fact without buyer place (stored fact when available)."""
+        if "fact_orders" in self._stored:
+            return self._stored["fact_orders"].drop("customer_city", "customer_state", "customer_zip")
+        return W.fact_orders_measures(self.raw["order_headers"], self.raw["order_items"])
+
     @cached_property
     def fact_order_items(self) -> DataFrame:
         return self._pick("fact_order_items", lambda: W.fact_order_items(self.raw["order_items"]))
@@ -88,3 +95,12 @@ class Layers:
     @cached_property
     def order_metrics_one_review(self) -> DataFrame:
         return M.order_metrics_one_review(self.fact_orders, self.primary_category, self.dim_reviews)
+
+    @cached_property
+    def order_metrics_lean(self) -> DataFrame:
+        """The view without buyer city and state, for analyses that ignore place."""
+        return M.order_metrics(self.fact_orders_measures, self.primary_category, self.dim_reviews)
+
+    @cached_property
+    def order_metrics_one_review_lean(self) -> DataFrame:
+        return M.order_metrics_one_review(self.fact_orders_measures, self.primary_category, self.dim_reviews)

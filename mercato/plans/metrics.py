@@ -6,7 +6,10 @@ by it (the category is an aggregate per order, the reviews are keyed rows),
 so Spark shuffles the order fact once and reuses that partitioning for both.
 The buyer's city and state are taken from the order fact, which carries them
 from the same buyer-account rows the customer dimension copies, which saves
-a shuffle of the whole fact on ``customer_id``.
+a shuffle of the whole fact on ``customer_id``.  Built from the fact without
+buyer place (``fact_orders_measures``), the view simply has no
+``customer_city`` / ``customer_state`` columns: that lean variant serves the
+analyses that never group by place.
 """
 
 from __future__ import annotations
@@ -61,6 +64,7 @@ def primary_category(items: DataFrame, products_dim: DataFrame) -> DataFrame:
 def _metrics_rows(orders_fact: DataFrame, categories: DataFrame, reviews: DataFrame) -> DataFrame:
     f = orders_fact
     joined = f.join(categories, "order_id", "left").join(reviews, "order_id", "left")
+    place = [c for c in ("customer_city", "customer_state") if c in f.columns]
     return joined.select(
         "order_id",
         "customer_id",
@@ -71,8 +75,7 @@ def _metrics_rows(orders_fact: DataFrame, categories: DataFrame, reviews: DataFr
         F.col("order_delivered_carrier_date").alias("carrier_ts"),
         F.col("order_delivered_customer_date").alias("delivered_ts"),
         F.col("order_estimated_delivery_date").alias("estimated_ts"),
-        "customer_city",
-        "customer_state",
+        *place,
         "category_name",
         F.col("total_order_value").alias("gmv"),
         "total_freight",

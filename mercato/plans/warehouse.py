@@ -154,14 +154,8 @@ def order_financials(items: DataFrame) -> DataFrame:
     )
 
 
-def order_fact_from(orders: DataFrame, customers: DataFrame, financials: DataFrame) -> DataFrame:
-    """Order fact rows from headers, buyer accounts and per-order item totals."""
-    buyer = customers.select(
-        "customer_id",
-        F.col("customer_city").alias("__city"),
-        F.col("customer_state").alias("__state"),
-        F.col("customer_zip_code_prefix").alias("__zip"),
-    )
+def order_measures(orders: DataFrame, financials: DataFrame) -> DataFrame:
+    """Order headers with item totals, delivery measures and flags (no buyer place)."""
     purchase = F.col("order_purchase_timestamp")
     delivered = F.col("order_delivered_customer_date")
     estimate = F.col("order_estimated_delivery_date")
@@ -170,7 +164,6 @@ def order_fact_from(orders: DataFrame, customers: DataFrame, financials: DataFra
     return (
         orders.select(*ORDER_COLUMNS)
         .join(financials, "order_id", "left")
-        .join(buyer, "customer_id", "left")
         .select(
             *ORDER_COLUMNS,
             F.coalesce("total_order_value", zero).alias("total_order_value"),
@@ -183,13 +176,37 @@ def order_fact_from(orders: DataFrame, customers: DataFrame, financials: DataFra
             F.when(status == "delivered", 1).otherwise(0).alias("is_delivered"),
             F.when(status.isin("canceled", "unavailable"), 1).otherwise(0).alias("is_canceled"),
             F.when(delivered > estimate, 1).otherwise(0).alias("is_late_delivery"),
-            F.col("__city").alias("customer_city"),
-            F.col("__state").alias("customer_state"),
-            F.col("__zip").alias("customer_zip"),
         )
     )
 
 
+def with_buyer_place(measures: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the buyer account's city, state and zip prefix (NULL when unmatched)."""
+    buyer = customers.select(
+        "customer_id",
+        F.col("customer_city").alias("customer_city"),
+        F.col("customer_state").alias("customer_state"),
+        F.col("customer_zip_code_prefix").alias("customer_zip"),
+    )
+    return measures.join(buyer, "customer_id", "left").select(
+        *measures.columns, "customer_city", "customer_state", "customer_zip"
+    )
+
+
+def order_fact_from(orders: DataFrame, customers: DataFrame, financials: DataFrame) -> DataFrame:
+    """Order fact rows from headers, buyer accounts and per-order item totals."""
+    return with_buyer_place(order_measures(orders, financials), customers)
+
+
+def fact_orders_measures(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The order fact without the buyer's place.
+
+    Analyses that never look at where the buyer lives read this, which spares
+    a shuffle of the whole fact by ``customer_id`` for the buyer lookup.
+    """
+    return order_measures(orders, order_financials(items))
+
+
 def fact_orders(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """Every order with item totals, delivery measures, flags and buyer place.
 
