@@ -227,6 +227,9 @@ def customer_360(
     """Per person: accounts, orders, delivered orders, spend, first and last purchase, mean score.
 
     ``latest_scores`` holds one review score per order (the latest review).
+    Order ids are unique in the headers and every join here is a lookup, so
+    each order is one row: orders are counted directly and only accounts
+    need a distinct count (one distinct aggregate plans without an expand).
     """
     per_order = (
         orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
@@ -236,8 +239,8 @@ def customer_360(
     )
     return per_order.groupBy("customer_unique_id").agg(
         F.countDistinct("customer_id").alias("accounts"),
-        F.countDistinct("order_id").alias("orders"),
-        F.countDistinct(F.when(F.col("order_status") == "delivered", F.col("order_id"))).alias("delivered_orders"),
+        F.count("order_id").alias("orders"),
+        F.count_if(F.col("order_status") == "delivered").alias("delivered_orders"),
         F.sum("total_order_value").cast(MONEY_SUM).alias("gmv"),
         F.min("order_purchase_timestamp").alias("first_purchase"),
         F.max("order_purchase_timestamp").alias("last_purchase"),

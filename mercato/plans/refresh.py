@@ -50,14 +50,17 @@ WAREHOUSE_KEYS: tuple[tuple[str, str, tuple[str, ...]], ...] = (
 def load_raw_tables(raw: RawTables, store: TableStore) -> DataFrame:
     """Check and store the nine raw tables; return the load audit.
 
-    Every width and key rule is checked on the inputs first, so a bad value
+    Each input is read once, into an uncommitted snapshot.  Width and key
+    rules are then checked on the snapshots (reading only the columns they
+    need); only if every table passes are all nine committed, so a bad value
     anywhere stores nothing.  The audit counts the stored tables.
     """
-    for name in RAW_TABLES:
-        require_widths(raw[name], name, COLUMN_WIDTHS.get(name, {}))
-    for name, keys in RAW_KEYS.items():
-        require_key(raw[name], name, keys)
-    stored = {name: store.write(name, raw[name]) for name in RAW_TABLES}
+    staged = {name: store.stage(name, raw[name]) for name in RAW_TABLES}
+    for name, (_, _, snap) in staged.items():
+        require_widths(snap, name, COLUMN_WIDTHS.get(name, {}))
+        if name in RAW_KEYS:
+            require_key(snap, name, RAW_KEYS[name])
+    stored = {name: store.commit_staged(name, handle) for name, handle in staged.items()}
     return load_audit(stored)
 
 
@@ -98,7 +101,7 @@ def rebuild(raw: RawTables, raw_store: TableStore, warehouse: TableStore) -> Dat
 ITEM_BUCKETS = 64
 
 
-def _order_month(df: DataFrame):
+def _order_month():
     return F.coalesce(month_key("order_purchase_timestamp"), F.lit("none"))
 
 
@@ -114,7 +117,7 @@ def build_order_facts(store: TableStore, orders: DataFrame, customers: DataFrame
         "fact_orders",
         fact,
         validate=lambda df: require_key(df, "fact_orders", ("order_id",)),
-        partition=_order_month(fact),
+        partition=_order_month(),
     )
 
 
@@ -158,9 +161,13 @@ def merge_order_batch(store: TableStore, orders: DataFrame, customers: DataFrame
     ).unionByName(old_buyers)
     financials = W.order_financials(items_all.join(affected, "order_id", "left_semi"))
     updates = W.order_fact_from(headers, buyers, financials)
-    merged = store.upsert("fact_orders", updates, ("order_id",), _order_month(updates))
-    require_key(merged, "fact_orders", ("order_id",))
-    return merged
+    return store.upsert(
+        "fact_orders",
+        updates,
+        ("order_id",),
+        _order_month(),
+        validate=lambda df: require_key(df, "fact_orders", ("order_id",)),
+    )
 
 
 # --- report pack ----------------------------------------------------------------------

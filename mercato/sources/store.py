@@ -8,7 +8,8 @@ folders give neither when overwritten in place, so each table here is:
     <root>/<table>/_commits/<id>/    one small record per successful write
 
 A write goes to a fresh snapshot folder, is read back and validated, and only
-then gets its commit record.  Readers take the snapshot of the newest commit.
+then gets its commit record.  Readers take the snapshot of the newest commit (found by listing the commit
+folders, so only one small record is read however many versions exist).
 A run that stops part way leaves at most a snapshot without a commit, which
 no reader ever sees; rerunning simply writes and commits a new snapshot.
 Nothing is deleted, so the previous version stays readable for rollback;
@@ -55,16 +56,30 @@ class TableStore:
     def _table_dir(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def _commit_glob(self, name: str) -> str:
-        return os.path.join(self._table_dir(name), "_commits", "*", "*.json")
+    def _commit_names(self, name: str) -> list[str]:
+        """Names of the finished commit folders of ``name`` (listing only, no reads)."""
+        sc = self.spark.sparkContext
+        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(os.path.join(self._table_dir(name), "_commits"))
+        fs = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
+        if not fs.exists(hadoop_path):
+            return []
+        names = []
+        for status in fs.listStatus(hadoop_path):
+            if status.isDirectory() and fs.exists(sc._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                names.append(status.getPath().getName())
+        return names
 
     def _newest_commit(self, name: str):
+        """The newest commit record; only that one record is read."""
+        names = self._commit_names(name)
+        if not names:
+            return None
+        folder = os.path.join(self._table_dir(name), "_commits", max(names))
         try:
-            commits = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commit_glob(name))
+            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(folder).collect()
         except AnalysisException:
             return None
-        newest = commits.orderBy(F.col("committed").desc()).limit(1).collect()
-        return newest[0] if newest else None
+        return rows[0] if rows else None
 
     def current_snapshot(self, name: str) -> str | None:
         """Folder of the newest committed snapshot of ``name``, if any."""
@@ -136,6 +151,22 @@ class TableStore:
         self._commit(name, stamp, snap, rows, parts)
         return stored
 
+    def stage(self, name: str, df: DataFrame) -> tuple[str, str, DataFrame]:
+        """Write ``df`` as a snapshot of ``name`` without committing it.
+
+        Returns a handle for :meth:`commit_staged`.  Several tables can be
+        staged, checked together and committed only if all pass.
+        """
+        stamp, snap = self._new_snapshot(name)
+        df.write.mode("errorifexists").parquet(snap)
+        return stamp, snap, self.spark.read.parquet(snap)
+
+    def commit_staged(self, name: str, handle: tuple[str, str, DataFrame]) -> DataFrame:
+        """Make a staged snapshot the current version of ``name``."""
+        stamp, snap, stored = handle
+        self._commit(name, stamp, snap, stored.count(), None)
+        return stored
+
     def upsert(
         self,
         name: str,
@@ -143,6 +174,7 @@ class TableStore:
         keys: Sequence[str],
         partition: Column,
         resolve: Callable[[DataFrame], DataFrame] | None = None,
+        validate: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Merge ``updates`` into partitioned table ``name`` by ``keys``.
 
@@ -152,7 +184,8 @@ class TableStore:
         version per key whatever the arrival order).  Partitions are touched when an update lands in them or when
         a stored row with an updated key lives there, so a key that moves to
         another partition leaves no stale copy.  Only key columns and the
-        partition tag are scanned to find those partitions.
+        partition tag are scanned to find those partitions.  ``validate`` runs
+        on the merged table before it is committed.
         """
         manifest = self._manifest(name) or {}
         tagged_updates = updates.withColumn(_PART_COPY, partition.cast("string"))
@@ -178,5 +211,7 @@ class TableStore:
         new_manifest = {p: f for p, f in manifest.items() if p not in touched}
         new_manifest.update({p: os.path.join(snap, f"{_PART}={p}") for p in written})
         stored = self._read_folders(sorted(new_manifest.values()))
+        if validate is not None:
+            validate(stored)
         self._commit(name, stamp, snap, stored.count(), new_manifest)
         return stored
