@@ -172,7 +172,7 @@ def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = _layers(spark, data_dir)
-    return A.seller_matrix(layers.dim_sellers, layers.fact_order_items, layers.dim_reviews)
+    return A.seller_matrix(layers.dim_sellers, layers.fact_order_items, layers.review_scores)
 
 
 def purchase_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +238,7 @@ def order_status_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller scorecard, also published as the temporary view ``seller_scorecard``."""
     layers = _layers(spark, data_dir)
-    view = I.seller_scorecard(layers.dim_sellers, layers.fact_order_items, layers.fact_orders, layers.dim_reviews)
+    view = I.seller_scorecard(layers.dim_sellers, layers.fact_order_items, layers.fact_orders, layers.review_scores)
     view.createOrReplaceTempView("seller_scorecard")
     return view
 
@@ -248,7 +248,7 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = _layers(spark, data_dir)
     raw = layers.raw
     view = I.customer_360(
-        raw["customers"], raw["order_headers"], layers.fact_orders, latest_review_per_order(layers.dim_reviews)
+        raw["customers"], raw["order_headers"], layers.fact_orders, latest_review_per_order(layers.review_scores)
     )
     view.createOrReplaceTempView("customer_360")
     return view
@@ -439,7 +439,7 @@ def review_detractor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = _layers(spark, data_dir)
     return ML.review_detractor_model(
         layers.fact_orders,
-        latest_review_per_order(layers.dim_reviews),
+        latest_review_per_order(layers.review_scores),
         _model_path(spark, data_dir, "review_detractor"),
     )
 

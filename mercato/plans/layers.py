@@ -58,6 +58,15 @@ class Layers:
     def dim_reviews(self) -> DataFrame:
         return self._pick("dim_reviews", lambda: W.dim_reviews(self.raw["order_reviews"]))
 
+    @cached_property
+    def review_scores(self) -> DataFrame:
+        """Surviving review versions without comment text (for the view and seller scores)."""
+        if "dim_reviews" in self._stored:
+            return self._stored["dim_reviews"].select(
+                "review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp"
+            )
+        return M.surviving_review_scores(self.raw["order_reviews"])
+
     @cached_property
     def dim_customer(self) -> DataFrame:
         return self._pick("dim_customer", lambda: W.dim_customer(self.raw["customers"]))
@@ -90,17 +99,17 @@ class Layers:
 
     @cached_property
     def order_metrics(self) -> DataFrame:
-        return M.order_metrics(self.fact_orders, self.primary_category, self.dim_reviews)
+        return M.order_metrics(self.fact_orders, self.primary_category, self.review_scores)
 
     @cached_property
     def order_metrics_one_review(self) -> DataFrame:
-        return M.order_metrics_one_review(self.fact_orders, self.primary_category, self.dim_reviews)
+        return M.order_metrics_one_review(self.fact_orders, self.primary_category, self.review_scores)
 
     @cached_property
     def order_metrics_lean(self) -> DataFrame:
         """The view without buyer city and state, for analyses that ignore place."""
-        return M.order_metrics(self.fact_orders_measures, self.primary_category, self.dim_reviews)
+        return M.order_metrics(self.fact_orders_measures, self.primary_category, self.review_scores)
 
     @cached_property
     def order_metrics_one_review_lean(self) -> DataFrame:
-        return M.order_metrics_one_review(self.fact_orders_measures, self.primary_category, self.dim_reviews)
+        return M.order_metrics_one_review(self.fact_orders_measures, self.primary_category, self.review_scores)

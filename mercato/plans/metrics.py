@@ -48,17 +48,17 @@ def primary_category(items: DataFrame, products_dim: DataFrame) -> DataFrame:
     """Category of each order's most expensive item that has a product row.
 
     NULL prices rank last and equal prices go to the smaller item number.
-    Orders whose items all lack a product row get no row.
+    Orders whose items all lack a product row get no row.  Written as a
+    grouped ``min_by`` rather than a window: it combines map-side, and
+    because its output is visibly one row per order, Catalyst drops the
+    whole lookup (items, products, translation) from any view query that
+    does not read ``category_name``.
     """
     priced = items.select("order_id", "order_item_id", "product_id", "price").join(
         products_dim.select("product_id", "category_name"), "product_id"
     )
-    top = first_per_key(
-        priced,
-        ["order_id"],
-        [F.col("price").desc_nulls_last(), F.col("order_item_id").asc_nulls_last()],
-    )
-    return top.select("order_id", "category_name")
+    rank = F.struct(F.col("price").isNull(), -F.col("price"), F.col("order_item_id"))
+    return priced.groupBy("order_id").agg(F.min_by("category_name", rank).alias("category_name"))
 
 
 def _metrics_rows(orders_fact: DataFrame, categories: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -88,6 +88,28 @@ def _metrics_rows(orders_fact: DataFrame, categories: DataFrame, reviews: DataFr
     )
 
 
+def surviving_review_scores(reviews: DataFrame) -> DataFrame:
+    """The (review_id, order_id, score, times) of each review id's surviving version.
+
+    The review dimension keeps, per review id, the latest version, then the
+    smaller order id and the higher score, and only then compares the comment
+    text.  Versions still tied at that point share order and score, so the
+    view can pick among them without reading the (long) comment columns.
+    """
+    light = reviews.select(
+        "review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp"
+    )
+    return first_per_key(
+        light,
+        ["review_id"],
+        [
+            F.coalesce("review_answer_timestamp", "review_creation_date").desc_nulls_last(),
+            F.col("order_id").asc_nulls_first(),
+            F.col("review_score").desc_nulls_last(),
+        ],
+    )
+
+
 def order_metrics(orders_fact: DataFrame, categories: DataFrame, reviews_dim: DataFrame) -> DataFrame:
     """One row per order and surviving review; an unreviewed order appears once.
 

@@ -197,7 +197,7 @@ def business_report_pack(layers: Layers, out_dir: str) -> DataFrame:
         "late_delivery_rate": A.late_delivery_rate(view),
         "logistics_breakdown": A.logistics_breakdown(view),
         "product_affinity": A.product_affinity(layers.fact_order_items, layers.dim_products),
-        "seller_matrix": A.seller_matrix(layers.dim_sellers, layers.fact_order_items, layers.dim_reviews),
+        "seller_matrix": A.seller_matrix(layers.dim_sellers, layers.fact_order_items, layers.review_scores),
         "purchase_heatmap": A.purchase_heatmap(view),
     }
     summary = []
