@@ -112,11 +112,11 @@ def order_metrics_one_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.top_categories(_layers(spark, data_dir).order_metrics_lean)
+    return A.top_categories(_layers(spark, data_dir).order_metrics_categorised)
 
 
 def top_categories_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.top_categories_per_order(_layers(spark, data_dir).order_metrics_one_review_lean)
+    return A.top_categories_per_order(_layers(spark, data_dir).order_metrics_one_review_categorised)
 
 
 def delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def freight_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.freight_ratio(_layers(spark, data_dir).order_metrics_lean)
+    return A.freight_ratio(_layers(spark, data_dir).order_metrics_categorised)
 
 
 def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +216,8 @@ def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = _layers(spark, data_dir)
-    return I.category_monthly_trend(layers.fact_orders_measures, layers.primary_category)
+    measures, categories = layers.categorised_measures
+    return I.category_monthly_trend(measures, categories)
 
 
 def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,12 +101,21 @@ def seller_customer_distance(
     )
 
 
-def category_monthly_trend(orders_fact: DataFrame, categories: DataFrame) -> DataFrame:
-    """Delivered revenue per (purchase month, primary category) and its share of the month."""
+def category_monthly_trend(orders_fact: DataFrame, categories: DataFrame | None) -> DataFrame:
+    """Delivered revenue per (purchase month, primary category) and its share of the month.
+
+    ``categories`` gives each order's primary category; pass None when the
+    order rows already carry ``category_name``.
+    """
+    delivered = orders_fact.where(F.col("is_delivered") == 1)
+    if categories is None:
+        rows = delivered.select("order_id", "order_purchase_timestamp", "total_order_value", "category_name")
+    else:
+        rows = delivered.select("order_id", "order_purchase_timestamp", "total_order_value").join(
+            categories, "order_id", "left"
+        )
     per_cell = (
-        orders_fact.where(F.col("is_delivered") == 1)
-        .select("order_id", "order_purchase_timestamp", "total_order_value")
-        .join(categories, "order_id", "left")
+        rows
         .groupBy(month_key("order_purchase_timestamp").alias("month"), "category_name")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_order_value").cast(MONEY_SUM).alias("gmv"))
     )

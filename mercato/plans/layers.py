@@ -105,6 +105,30 @@ class Layers:
     def order_metrics_one_review(self) -> DataFrame:
         return M.order_metrics_one_review(self.fact_orders, self.primary_category, self.review_scores)
 
+    @cached_property
+    def categorised_measures(self) -> tuple[DataFrame, DataFrame | None]:
+        """Order measures carrying the primary category, and the categories to join (if any).
+
+        From raw tables, totals and category come from one aggregation over
+        the items (one scan and one shuffle of the largest table).  From a
+        stored fact, the stored totals are used and the category is looked up.
+        """
+        if "fact_orders" in self._stored:
+            return self.fact_orders_measures, self.primary_category
+        summary = M.order_item_summary(self.fact_order_items, self.dim_products)
+        return W.order_measures(self.raw["order_headers"], summary), None
+
+    @cached_property
+    def order_metrics_categorised(self) -> DataFrame:
+        """The view without buyer place, for analyses that group by category."""
+        measures, categories = self.categorised_measures
+        return M.order_metrics(measures, categories, self.review_scores)
+
+    @cached_property
+    def order_metrics_one_review_categorised(self) -> DataFrame:
+        measures, categories = self.categorised_measures
+        return M.order_metrics_one_review(measures, categories, self.review_scores)
+
     @cached_property
     def order_metrics_lean(self) -> DataFrame:
         """The view without buyer city and state, for analyses that ignore place."""

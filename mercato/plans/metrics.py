@@ -61,9 +61,10 @@ def primary_category(items: DataFrame, products_dim: DataFrame) -> DataFrame:
     return priced.groupBy("order_id").agg(F.min_by("category_name", rank).alias("category_name"))
 
 
-def _metrics_rows(orders_fact: DataFrame, categories: DataFrame, reviews: DataFrame) -> DataFrame:
+def _metrics_rows(orders_fact: DataFrame, categories: DataFrame | None, reviews: DataFrame) -> DataFrame:
     f = orders_fact
-    joined = f.join(categories, "order_id", "left").join(reviews, "order_id", "left")
+    with_category = f if categories is None else f.join(categories, "order_id", "left")
+    joined = with_category.join(reviews, "order_id", "left")
     place = [c for c in ("customer_city", "customer_state") if c in f.columns]
     return joined.select(
         "order_id",
@@ -88,6 +89,27 @@ def _metrics_rows(orders_fact: DataFrame, categories: DataFrame, reviews: DataFr
     )
 
 
+def order_item_summary(items: DataFrame, products_dim: DataFrame) -> DataFrame:
+    """Per order, in one pass over the items: totals, item rows and primary category.
+
+    Same values as ``order_financials`` plus ``primary_category``, but the
+    largest table is read and shuffled once instead of twice.  Items without
+    a product row count in the totals and are ignored for the category.
+    """
+    joined = items.select("order_id", "order_item_id", "product_id", "price", "freight_value").join(
+        products_dim.select("product_id", F.col("category_name"), F.lit(True).alias("__known")), "product_id", "left"
+    )
+    rank = F.when(
+        F.col("__known"), F.struct(F.col("price").isNull(), -F.col("price"), F.col("order_item_id"))
+    )
+    return joined.groupBy("order_id").agg(
+        F.sum("price").cast("decimal(20,2)").alias("total_order_value"),
+        F.sum("freight_value").cast("decimal(20,2)").alias("total_freight"),
+        F.count(F.lit(1)).alias("items_count"),
+        F.min_by("category_name", rank).alias("category_name"),
+    )
+
+
 def surviving_review_scores(reviews: DataFrame) -> DataFrame:
     """The (review_id, order_id, score, times) of each review id's surviving version.
 
@@ -110,9 +132,12 @@ def surviving_review_scores(reviews: DataFrame) -> DataFrame:
     )
 
 
-def order_metrics(orders_fact: DataFrame, categories: DataFrame, reviews_dim: DataFrame) -> DataFrame:
+def order_metrics(orders_fact: DataFrame, categories: DataFrame | None, reviews_dim: DataFrame) -> DataFrame:
     """One row per order and surviving review; an unreviewed order appears once.
 
+    ``categories`` gives each order's primary category; pass None when the
+    order rows already carry ``category_name``.
+
     An order with two surviving review ids appears twice and repeats its
     money, exactly as the published view does; see
     :func:`order_metrics_one_review` for one row per order.
@@ -133,6 +158,8 @@ def latest_review_per_order(reviews_dim: DataFrame) -> DataFrame:
     ).select("order_id", "review_score")
 
 
-def order_metrics_one_review(orders_fact: DataFrame, categories: DataFrame, reviews_dim: DataFrame) -> DataFrame:
+def order_metrics_one_review(
+    orders_fact: DataFrame, categories: DataFrame | None, reviews_dim: DataFrame
+) -> DataFrame:
     """The order-metrics view with exactly one row per order (latest review)."""
     return _metrics_rows(orders_fact, categories, latest_review_per_order(reviews_dim))

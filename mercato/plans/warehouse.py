@@ -155,7 +155,11 @@ def order_financials(items: DataFrame) -> DataFrame:
 
 
 def order_measures(orders: DataFrame, financials: DataFrame) -> DataFrame:
-    """Order headers with item totals, delivery measures and flags (no buyer place)."""
+    """Order headers with item totals, delivery measures and flags (no buyer place).
+
+    Columns of ``financials`` beyond the three totals (such as a per-order
+    category computed in the same pass over the items) are carried along.
+    """
     purchase = F.col("order_purchase_timestamp")
     delivered = F.col("order_delivered_customer_date")
     estimate = F.col("order_estimated_delivery_date")
@@ -176,6 +180,7 @@ def order_measures(orders: DataFrame, financials: DataFrame) -> DataFrame:
             F.when(status == "delivered", 1).otherwise(0).alias("is_delivered"),
             F.when(status.isin("canceled", "unavailable"), 1).otherwise(0).alias("is_canceled"),
             F.when(delivered > estimate, 1).otherwise(0).alias("is_late_delivery"),
+            *[c for c in financials.columns if c not in ("order_id", "total_order_value", "total_freight", "items_count")],
         )
     )
 
