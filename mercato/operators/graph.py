@@ -24,7 +24,7 @@ def weighted_pagerank(
     damping: float = 0.85,
     tol: float = 1e-12,
     max_iter: int = 300,
-    check_every: int = 5,
+    check_every: int = 10,
 ) -> DataFrame:
     """PageRank on an undirected weighted graph: (node, rank, degree).
 
