@@ -467,3 +467,20 @@ def buyer_zone_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return ML.buyer_zone_clustering(
         layers.fact_orders, layers.dim_geolocation, model_path=_model_path(spark, data_dir, "buyer_zones")
     )
+
+
+# --- further analyses of our own ------------------------------------------------------------
+
+
+def route_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return I.route_lateness(layers.fact_order_items, layers.dim_sellers, layers.fact_orders)
+
+
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return I.repeat_purchase_interval(raw["customers"], raw["order_headers"])
+
+
+def review_score_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.review_score_by_category(_layers(spark, data_dir).order_metrics_one_review_categorised)

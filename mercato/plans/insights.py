@@ -25,6 +25,7 @@ from mercato.functions.columns import (
     safe_ratio,
     seconds_between,
 )
+from mercato.functions.exact import mean_round_half_up
 from mercato.operators.tiles import equal_count_tiles, grouped_median
 from mercato.plans.analyses import review_scores_per_order, seller_segment
 
@@ -337,3 +338,91 @@ def late_alert_rows(orders: DataFrame) -> DataFrame:
         estimate.alias("estimated_at"),
         days_between(estimate, delivered).alias("days_late"),
     )
+
+
+def route_lateness(items: DataFrame, sellers_dim: DataFrame, orders_fact: DataFrame) -> DataFrame:
+    """Late-delivery share and delay per (seller state, buyer state) route.
+
+    Over delivered orders with a delivery time; an order shipped from two
+    seller states counts on both routes, once each.  days_late is the mean
+    calendar days past the estimate among the late orders.
+    """
+    delivered = orders_fact.where(
+        (F.col("is_delivered") == 1) & F.col("order_delivered_customer_date").isNotNull()
+    ).select(
+        "order_id",
+        "customer_state",
+        "is_late_delivery",
+        days_between("order_estimated_delivery_date", "order_delivered_customer_date").alias("__late_days"),
+    )
+    routes = (
+        items.select("order_id", "seller_id")
+        .join(sellers_dim.select("seller_id", "seller_state"), "seller_id", "left")
+        .select("order_id", "seller_state")
+        .distinct()
+    )
+    per_route = routes.join(delivered, "order_id")
+    late = F.col("is_late_delivery") == 1
+    return per_route.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(late).alias("late_orders"),
+        safe_ratio(F.count_if(late), F.count(F.lit(1))).alias("late_share"),
+        F.avg(F.when(late, F.col("__late_days").cast("double"))).alias("mean_days_late"),
+    )
+
+
+def repeat_purchase_interval(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Days from a person's first to second order, summarised per first-purchase month.
+
+    Persons are buyer ids with at least two orders that have a purchase time
+    (all statuses); orders placed at the same moment are taken in order-id
+    order.  Per cohort month: persons who came back, and the mean and exact
+    median of the calendar days between their first and second order.  The
+    first and second orders are grouped minima (combined map-side), so a
+    person with very many orders is no hot spot.
+    """
+    placed = (
+        orders.where(F.col("order_purchase_timestamp").isNotNull())
+        .select("order_id", "customer_id", "order_purchase_timestamp")
+        .join(
+            customers.where(F.col("customer_unique_id").isNotNull()).select("customer_id", "customer_unique_id"),
+            "customer_id",
+        )
+        .select("customer_unique_id", F.struct("order_purchase_timestamp", "order_id").alias("__o"))
+    )
+    firsts = placed.groupBy("customer_unique_id").agg(F.min("__o").alias("__first"))
+    seconds = (
+        placed.join(firsts, "customer_unique_id")
+        .where(F.col("__o") > F.col("__first"))
+        .groupBy("customer_unique_id", "__first")
+        .agg(F.min("__o").alias("__second"))
+    )
+    gaps = seconds.select(
+        month_key("__first.order_purchase_timestamp").alias("cohort_month"),
+        days_between("__first.order_purchase_timestamp", "__second.order_purchase_timestamp").alias("days"),
+    )
+    stats = gaps.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("repeat_persons"), F.avg(F.col("days").cast("double")).alias("mean_days")
+    )
+    medians = grouped_median(gaps, ["cohort_month"], "days", "median_days")
+    return stats.join(medians, "cohort_month").select("cohort_month", "repeat_persons", "mean_days", "median_days")
+
+
+def review_score_by_category(orders_one_review: DataFrame) -> DataFrame:
+    """Review quality per primary category, each order counted once with its latest review.
+
+    Over orders with a review score: reviewed orders, the exact mean score
+    rounded half up to cents, the detractor (1-2) and promoter (4-5) shares,
+    and their difference as a net promoter score in points.
+    """
+    scored = orders_one_review.where(F.col("review_score").isNotNull())
+    n = F.count(F.lit(1))
+    detractors = F.count_if(F.col("review_score") <= 2)
+    promoters = F.count_if(F.col("review_score") >= 4)
+    return scored.groupBy("category_name").agg(
+        n.alias("reviewed_orders"),
+        mean_round_half_up("review_score", 2).cast("decimal(3,2)").alias("mean_score"),
+        safe_ratio(detractors, n).alias("detractor_share"),
+        safe_ratio(promoters, n).alias("promoter_share"),
+        ((promoters - detractors) * 100.0 / n).alias("nps"),
+    )
