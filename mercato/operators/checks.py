@@ -130,3 +130,31 @@ def load_audit(counts: Mapping[str, DataFrame], schema_name: str = "raw") -> Dat
     return audit.withColumn(
         "Status", F.when(F.col("Row_Count") == 0, "EMPTY - CHECK IMPORT").otherwise("OK")
     ).orderBy(F.col("Row_Count").desc(), F.col("Table_Name").asc())
+
+
+def type_violations(text: DataFrame, table: str, schema) -> DataFrame:
+    """Values that do not fit their declared type, per column of a text-typed table.
+
+    ``text`` holds the raw values as strings (for example a CSV read with
+    every column as text).  A value violates when it is not empty and
+    ``try_cast`` to the declared type gives NULL.  One pass over the table.
+    """
+    aggs = []
+    checked = [f for f in schema.fields if f.dataType.simpleString() != "string"]
+    for f in checked:
+        raw = F.col(f.name)
+        bad = raw.isNotNull() & (F.trim(raw) != "") & raw.try_cast(f.dataType).isNull()
+        aggs.append(F.count_if(bad).alias(f"bad__{f.name}"))
+    if not aggs:
+        return text.sparkSession.createDataFrame([], "table_name string, column_name string, declared_type string, bad_rows bigint")
+    stats = text.agg(*aggs)
+    rows = [
+        stats.select(
+            F.lit(table).alias("table_name"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("declared_type"),
+            F.col(f"bad__{f.name}").alias("bad_rows"),
+        )
+        for f in checked
+    ]
+    return reduce(DataFrame.unionByName, rows).where(F.col("bad_rows") > 0)

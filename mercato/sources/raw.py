@@ -12,6 +12,7 @@ import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from mercato.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
@@ -83,3 +84,57 @@ class RawTables:
         merged = dict(self._frames)
         merged.update(frames)
         return RawTables(self.spark, self.data_dir, merged)
+
+
+def load_customers(spark: SparkSession, path: str) -> DataFrame:
+    """Buyer accounts export: five columns keyed on ``customer_id``."""
+    return load_csv(spark, path, "customers")
+
+
+def load_geolocation(spark: SparkSession, path: str) -> DataFrame:
+    """Zip-code coordinates export: many rows per zip prefix."""
+    return load_csv(spark, path, "geolocation")
+
+
+def load_sellers(spark: SparkSession, path: str) -> DataFrame:
+    """Sellers export keyed on ``seller_id``."""
+    return load_csv(spark, path, "sellers")
+
+
+def load_products(spark: SparkSession, path: str) -> DataFrame:
+    """Products export keyed on ``product_id``."""
+    return load_csv(spark, path, "products")
+
+
+def load_order_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Orders export: status and five event times, keyed on ``order_id``."""
+    return load_csv(spark, path, "order_headers")
+
+
+def load_order_items(spark: SparkSession, path: str) -> DataFrame:
+    """Order items export: one row per unit sold."""
+    return load_csv(spark, path, "order_items")
+
+
+def load_order_payments(spark: SparkSession, path: str) -> DataFrame:
+    """Payments export: one row per payment of an order."""
+    return load_csv(spark, path, "order_payments")
+
+
+def load_order_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """Reviews export with free text (read in multi-line mode)."""
+    return load_csv(spark, path, "order_reviews")
+
+
+def load_category_translation(spark: SparkSession, path: str) -> DataFrame:
+    """Source category name to English name."""
+    return load_csv(spark, path, "category_translation")
+
+
+def load_csv_as_text(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read an export with every column as a string, for type checks before loading."""
+    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in RAW_SCHEMAS[name].fields])
+    reader = spark.read.schema(text_schema).option("header", True).option("quote", '"').option("escape", '"')
+    if name == "order_reviews":
+        reader = reader.option("multiLine", True)
+    return reader.csv(path)

@@ -228,3 +228,25 @@ def load_csv_like(spark, folder):
     return (
         spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(folder)
     )
+
+
+def test_type_violations_and_catalog_names(spark, scratch):
+    from mercato.operators.checks import type_violations
+    from mercato.sources.catalog import register_table
+    from mercato.sources.raw import load_csv_as_text
+    from mercato.sources.schemas import RAW_SCHEMAS
+
+    folder = tempfile.mkdtemp(prefix="types-", dir=scratch)
+    path = os.path.join(folder, "items.csv")
+    with open(path, "w", newline="") as fh:
+        fh.write("order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\n")
+        fh.write("o1,1,p,s,2023-01-01 10:00:00,10.50,1.00\n")
+        fh.write("o1,x,p,s,not a time,12345678901.00,\n")
+    text = load_csv_as_text(spark, path, "order_items")
+    got = {r.column_name: r.bad_rows for r in type_violations(text, "order_items", RAW_SCHEMAS["order_items"]).collect()}
+    assert got == {"order_item_id": 1, "shipping_limit_date": 1, "price": 1}
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="cat-", dir=scratch))
+    store.write("t", spark.createDataFrame([("a", 1)], "k string, v int"))
+    name = register_table(spark, store, "t", "dwh_test")
+    assert spark.table(name).collect()[0].k == "a"
