@@ -59,15 +59,18 @@ def top_categories_per_order(m_one: DataFrame, n: int = 10) -> DataFrame:
     return top_categories(m_one, n=n, exact_avg=True)
 
 
-def _state_delivery(m: DataFrame, min_rows: int) -> DataFrame:
+def _state_delivery(m: DataFrame, min_rows: int, exact_avg: bool = False) -> DataFrame:
     late = F.count_if(F.col("is_late_delivery") == 1)
     rows = F.count(F.lit(1))
+    days = (
+        mean_round_half_up("actual_lead_time_days", 1) if exact_avg else int_avg("actual_lead_time_days")
+    ).cast(T.DecimalType(4, 1))
     return (
         _delivered(m)
         .groupBy("customer_state")
         .agg(
             F.countDistinct("order_id").alias("Orders"),
-            int_avg("actual_lead_time_days").cast(T.DecimalType(4, 1)).alias("Avg_Days_To_Deliver"),
+            days.alias("Avg_Days_To_Deliver"),
             (late / rows).alias("Late_Rate"),
             late.alias("__late"),
             rows.alias("__rows"),
@@ -76,14 +79,17 @@ def _state_delivery(m: DataFrame, min_rows: int) -> DataFrame:
     )
 
 
-def delivery_by_state(m: DataFrame, n: int = 5, min_rows: int = 100, numeric_sort: bool = False) -> DataFrame:
+def delivery_by_state(
+    m: DataFrame, n: int = 5, min_rows: int = 100, numeric_sort: bool = False, exact_avg: bool = False
+) -> DataFrame:
     """Delivered orders, truncated mean delivery days and late share per buyer state.
 
     By default states rank by the rate's display text, descending ('9.76%'
     above '23.00%'), as the published report does; ``numeric_sort`` ranks by
     the number.  The text is built from the exact late/rows fraction.
+    ``exact_avg`` shows the true mean days rounded to one decimal.
     """
-    g = _state_delivery(m, min_rows)
+    g = _state_delivery(m, min_rows, exact_avg)
     if numeric_sort:
         key = F.col("Late_Rate").desc_nulls_last()
     else:
@@ -116,8 +122,11 @@ def monthly_sales(m: DataFrame, since: str = "2017-01-01") -> DataFrame:
 SPEED_BANDS = ("0-5 Days (Fast)", "6-10 Days (Normal)", "11-20 Days (Slow)", "20+ Days (Critical)")
 
 
-def speed_vs_review(m: DataFrame, edges: tuple[int, int, int] = (5, 10, 20)) -> DataFrame:
-    """Rows and truncated mean score per delivery-time band (inclusive upper edges)."""
+def speed_vs_review(m: DataFrame, edges: tuple[int, int, int] = (5, 10, 20), exact_avg: bool = False) -> DataFrame:
+    """Rows and truncated mean score per delivery-time band (inclusive upper edges).
+
+    ``exact_avg`` shows the true mean score rounded to cents instead.
+    """
     lead = F.col("actual_lead_time_days")
     band = (
         F.when(lead <= edges[0], SPEED_BANDS[0])
@@ -129,7 +138,7 @@ def speed_vs_review(m: DataFrame, edges: tuple[int, int, int] = (5, 10, 20)) ->
         _delivered(m)
         .where(lead.isNotNull())
         .groupBy(band.alias("Delivery_Speed_Bucket"))
-        .agg(F.count(F.lit(1)).alias("Orders"), int_avg("review_score").cast(RATING).alias("Avg_Review_Score"))
+        .agg(F.count(F.lit(1)).alias("Orders"), _score(exact_avg).alias("Avg_Review_Score"))
         .orderBy(F.col("Avg_Review_Score").desc_nulls_last(), F.col("Delivery_Speed_Bucket").asc())
     )
 
@@ -246,15 +255,19 @@ def late_delivery_rate(m: DataFrame) -> DataFrame:
     )
 
 
-def logistics_breakdown(m: DataFrame, n: int = 5) -> DataFrame:
+def logistics_breakdown(m: DataFrame, n: int = 5, exact_avg: bool = False) -> DataFrame:
     """Mean days in approval, packing and transit per buyer state, slowest transit first.
 
     Each leg counts hour boundaries crossed; the per-state mean of hours is
     truncated to a whole number, then divided by 24 and cut to 6 decimals.
+    ``exact_avg`` divides the true mean of hours by 24 instead.
     """
 
     def leg(start: str, end: str, name: str):
-        return hours_to_days(int_avg(hours_between(start, end))).alias(name)
+        hours = hours_between(start, end)
+        if exact_avg:
+            return (F.avg(hours) / 24.0).cast(T.DecimalType(38, 6)).alias(name)
+        return hours_to_days(int_avg(hours)).alias(name)
 
     return (
         _delivered(m)

@@ -224,3 +224,17 @@ def test_seller_segments_at_the_edges(spark):
     assert got == {"risk": "RISK", "edge": "Normal", "star": "STAR"}
     got = {r.seller_id: r.Seller_Segment for r in A.seller_matrix(sellers, items, reviews, star=5.0).collect()}
     assert got["star"] == "Normal"
+
+
+def test_exact_average_variants(spark):
+    rows = [("o1", "delivered", "SP", 0, 4, 4, None, None, None, None), ("o2", "delivered", "SP", 0, 5, 5, None, None, None, None)]
+    m = spark.createDataFrame(
+        rows,
+        "order_id string, order_status string, customer_state string, is_late_delivery int, "
+        "actual_lead_time_days int, review_score int, purchase_ts timestamp_ntz, approved_ts timestamp_ntz, "
+        "carrier_ts timestamp_ntz, delivered_ts timestamp_ntz",
+    )
+    assert A.delivery_by_state(m, min_rows=0).first().Avg_Days_To_Deliver == Decimal("4.0")
+    assert A.delivery_by_state(m, min_rows=0, exact_avg=True).first().Avg_Days_To_Deliver == Decimal("4.5")
+    assert A.speed_vs_review(m).first().Avg_Review_Score == Decimal("4.00")
+    assert A.speed_vs_review(m, exact_avg=True).first().Avg_Review_Score == Decimal("4.50")
