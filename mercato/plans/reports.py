@@ -45,8 +45,9 @@ def export_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as one CSV file with a header line to the new folder ``path``.
 
     Fields holding commas, quotes or line breaks are quoted and inner quotes
-    doubled.  Reports are small (one row per group), so one output file is
-    written; the folder must not exist yet.
+    doubled; leading and trailing blanks are kept (Spark's CSV writer trims
+    them unless told otherwise).  Reports are small (one row per group), so
+    one output file is written; the folder must not exist yet.
     """
     (
         df.coalesce(1)
@@ -55,6 +56,8 @@ def export_csv(df: DataFrame, path: str) -> str:
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path

@@ -211,9 +211,9 @@ def test_csv_round_trip_with_awkward_text(spark, scratch):
     assert rows["r1"].review_comment_message == 'Ótimo, "muito" bom\nchegou cedo'
     assert rows["r1"].review_comment_title is None and rows["r2"].review_score is None
     out = os.path.join(folder, "export")
-    export_csv(df.select("review_id", "review_comment_message"), out)
+    export_csv(df.select("review_id", "review_comment_message").union(spark.createDataFrame([("r3", " padded ")], "a string, b string")), out)
     back = {r.review_id: r.review_comment_message for r in load_csv_like(spark, out).collect()}
-    assert back == {"r1": 'Ótimo, "muito" bom\nchegou cedo', "r2": "ok"}
+    assert back == {"r1": 'Ótimo, "muito" bom\nchegou cedo', "r2": "ok", "r3": " padded "}
 
     zips = os.path.join(folder, "customers.csv")
     with open(zips, "w", newline="") as fh:
