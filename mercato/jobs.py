@@ -484,3 +484,22 @@ def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_score_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.review_score_by_category(_layers(spark, data_dir).order_metrics_one_review_categorised)
+
+
+def freight_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    raw = layers.raw
+    return I.freight_by_distance_band(
+        raw["order_items"], raw["sellers"], raw["customers"], raw["order_headers"], layers.dim_geolocation
+    )
+
+
+def payment_gap_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    financials = W.fact_order_financials(raw["order_headers"], raw["order_items"], raw["order_payments"])
+    return I.payment_gap_orders(financials, raw["order_payments"])
+
+
+def seller_response_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return I.seller_response_quality(layers.fact_order_items, layers.dim_sellers, layers.dim_reviews)

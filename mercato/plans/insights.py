@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from mercato.functions.columns import (
     days_between,
     haversine_km,
+    is_blank,
     month_index,
     month_key,
     safe_ratio,
@@ -426,3 +427,96 @@ def review_score_by_category(orders_one_review: DataFrame) -> DataFrame:
         safe_ratio(promoters, n).alias("promoter_share"),
         ((promoters - detractors) * 100.0 / n).alias("nps"),
     )
+
+
+DISTANCE_BANDS_KM = (100.0, 300.0, 700.0, 1500.0)
+
+
+def freight_by_distance_band(
+    items: DataFrame,
+    sellers: DataFrame,
+    customers: DataFrame,
+    orders: DataFrame,
+    zips_dim: DataFrame,
+    edges_km: tuple[float, ...] = DISTANCE_BANDS_KM,
+) -> DataFrame:
+    """Freight per item and freight share of price by seller-to-buyer distance band.
+
+    Distances are great-circle between zip centroids, as in
+    :func:`seller_customer_distance`, and item rows are first summed per zip
+    pair.  Band i covers distances up to edges_km[i] (inclusive) above the
+    previous edge; the last band is open.  Items whose zips have no centroid
+    are skipped.
+    """
+    seller_side = items.select("order_id", "seller_id", "price", "freight_value").join(
+        sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("s_zip")), "seller_id"
+    )
+    buyer_side = orders.select("order_id", "customer_id").join(
+        customers.select("customer_id", F.col("customer_zip_code_prefix").alias("c_zip")), "customer_id"
+    )
+    pairs = (
+        seller_side.join(buyer_side, "order_id")
+        .groupBy("s_zip", "c_zip")
+        .agg(
+            F.count(F.lit(1)).alias("__rows"),
+            F.sum("freight_value").alias("__freight"),
+            F.count("freight_value").alias("__freight_n"),
+            F.sum("price").alias("__price"),
+        )
+    )
+    s_geo = zips_dim.select(F.col("zip_code").alias("s_zip"), F.col("avg_lat").alias("s_lat"), F.col("avg_lng").alias("s_lng"))
+    c_geo = zips_dim.select(F.col("zip_code").alias("c_zip"), F.col("avg_lat").alias("c_lat"), F.col("avg_lng").alias("c_lng"))
+    km = haversine_km("s_lat", "s_lng", "c_lat", "c_lng")
+    band = F.lit(len(edges_km))
+    for i in reversed(range(len(edges_km))):
+        band = F.when(km <= edges_km[i], i).otherwise(band)
+    lower = F.element_at(F.array(*[F.lit(e) for e in (0.0, *edges_km)]), band + 1)
+    located = pairs.join(s_geo, "s_zip").join(c_geo, "c_zip").select("*", km.alias("__km"), band.alias("band"))
+    return located.groupBy("band").agg(
+        F.first(lower).alias("from_km"),
+        F.sum("__rows").alias("item_rows"),
+        (F.sum(F.col("__km") * F.col("__rows")) / F.sum("__rows")).alias("mean_distance_km"),
+        safe_ratio(F.sum("__freight"), F.sum("__freight_n")).alias("mean_freight"),
+        safe_ratio(F.sum("__freight"), F.sum("__price")).alias("freight_share_of_price"),
+    ).select(F.col("band").cast("int").alias("band"), "from_km", "item_rows", "mean_distance_km", "mean_freight", "freight_share_of_price")
+
+
+def payment_gap_orders(financials: DataFrame, payments: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """Orders whose payments differ from item value plus freight by more than ``tolerance``.
+
+    ``financials`` is the order financials fact (one row per order, with the
+    balance).  The payment types an order used are listed alphabetically; an
+    order has at most a handful, so collecting them per order is bounded.
+    """
+    types = payments.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.concat_ws(",", F.array_sort(F.collect_set("payment_type"))).alias("payment_types")
+    )
+    gaps = financials.where(F.abs(F.col("balance")) > F.lit(tolerance))
+    return gaps.join(types, "order_id", "left").select(
+        "order_id", "order_status", "gmv", "total_freight", "payments_total", "balance", "payment_types"
+    )
+
+
+def seller_response_quality(items: DataFrame, sellers_dim: DataFrame, reviews_dim: DataFrame) -> DataFrame:
+    """Per seller: reviews of its orders, share with a written comment, mean hours to answer.
+
+    Each (seller, order) pair meets the order's surviving reviews once, so a
+    seller is not weighted by how many items an order held.
+    """
+    pairs = (
+        items.where(F.col("seller_id").isNotNull())
+        .join(sellers_dim.select("seller_id"), "seller_id", "left_semi")
+        .select("seller_id", "order_id")
+        .distinct()
+    )
+    reviews = reviews_dim.where(F.col("order_id").isNotNull()).select(
+        "order_id",
+        F.when(is_blank("review_comment_message"), 0).otherwise(1).alias("__commented"),
+        (seconds_between("review_creation_date", "review_answer_timestamp") / 3600.0).alias("__hours"),
+    )
+    joined = pairs.join(reviews, "order_id")
+    return joined.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg(F.col("__commented").cast("double")).alias("commented_share"),
+        F.avg("__hours").alias("mean_answer_hours"),
+    )
