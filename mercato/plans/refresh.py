@@ -47,6 +47,17 @@ WAREHOUSE_KEYS: tuple[tuple[str, str, tuple[str, ...]], ...] = (
 )
 
 
+ITEM_BUCKETS = 64
+
+
+def _order_month():
+    return F.coalesce(month_key("order_purchase_timestamp"), F.lit("none"))
+
+
+def _item_bucket():
+    return F.pmod(F.xxhash64("order_id"), F.lit(ITEM_BUCKETS))
+
+
 def load_raw_tables(raw: RawTables, store: TableStore) -> DataFrame:
     """Check and store the nine raw tables; return the load audit.
 
@@ -74,12 +85,18 @@ def build_warehouse(raw: RawTables, store: TableStore) -> DataFrame:
 
     A table whose key check fails raises :class:`DataCheckError` and keeps
     its previous version; tables stored before it keep their new version.
+    The order fact is stored by purchase month and the item fact in buckets
+    of order ids, the layout :func:`merge_order_batch` upserts into, so a
+    full build can be followed by incremental batches.
     """
     layers = Layers(raw)
+    layout = {"fact_orders": _order_month(), "fact_order_items": _item_bucket()}
     counts = []
     for name, label, keys in WAREHOUSE_KEYS:
         built = getattr(layers, name)
-        stored = store.write(name, built, validate=lambda df, n=name, k=keys: require_key(df, n, k))
+        stored = store.write(
+            name, built, validate=lambda df, n=name, k=keys: require_key(df, n, k), partition=layout.get(name)
+        )
         counts.append(stored.agg(F.count(F.lit(1)).alias("Rows")).select(F.lit(label).alias("TableName"), "Rows"))
     return reduce(DataFrame.unionByName, counts)
 
@@ -98,17 +115,6 @@ def rebuild(raw: RawTables, raw_store: TableStore, warehouse: TableStore) -> Dat
 
 # --- incremental order fact ------------------------------------------------------
 
-ITEM_BUCKETS = 64
-
-
-def _order_month():
-    return F.coalesce(month_key("order_purchase_timestamp"), F.lit("none"))
-
-
-def _item_bucket():
-    return F.pmod(F.xxhash64("order_id"), F.lit(ITEM_BUCKETS))
-
-
 def build_order_facts(store: TableStore, orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """Store the item fact (bucketed by order) and the order fact (by purchase month)."""
     store.write("fact_order_items", W.fact_order_items(items), partition=_item_bucket())
