@@ -43,7 +43,9 @@ def warehouse_store(spark: SparkSession, data_dir: str) -> TableStore:
 def _store_keyed(spark: SparkSession, data_dir: str, name: str, df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Store ``df`` as warehouse table ``name`` once its key is non-NULL and unique."""
     store = warehouse_store(spark, data_dir)
-    return store.write(name, df, validate=lambda stored: require_key(stored, name, keys))
+    return store.write(
+        name, df, validate=lambda stored: require_key(stored, name, keys), partition=refresh.storage_partition(name)
+    )
 
 
 # --- zip places, dimensions and facts ------------------------------------------

@@ -58,6 +58,15 @@ def _item_bucket():
     return F.pmod(F.xxhash64("order_id"), F.lit(ITEM_BUCKETS))
 
 
+def storage_partition(name: str):
+    """How warehouse table ``name`` is laid out in the store (None: one folder)."""
+    if name == "fact_orders":
+        return _order_month()
+    if name == "fact_order_items":
+        return _item_bucket()
+    return None
+
+
 def load_raw_tables(raw: RawTables, store: TableStore) -> DataFrame:
     """Check and store the nine raw tables; return the load audit.
 
@@ -90,12 +99,11 @@ def build_warehouse(raw: RawTables, store: TableStore) -> DataFrame:
     full build can be followed by incremental batches.
     """
     layers = Layers(raw)
-    layout = {"fact_orders": _order_month(), "fact_order_items": _item_bucket()}
     counts = []
     for name, label, keys in WAREHOUSE_KEYS:
         built = getattr(layers, name)
         stored = store.write(
-            name, built, validate=lambda df, n=name, k=keys: require_key(df, n, k), partition=layout.get(name)
+            name, built, validate=lambda df, n=name, k=keys: require_key(df, n, k), partition=storage_partition(name)
         )
         counts.append(stored.agg(F.count(F.lit(1)).alias("Rows")).select(F.lit(label).alias("TableName"), "Rows"))
     return reduce(DataFrame.unionByName, counts)
