@@ -251,7 +251,10 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = _layers(spark, data_dir)
     raw = layers.raw
     view = I.customer_360(
-        raw["customers"], raw["order_headers"], layers.fact_orders, latest_review_per_order(layers.review_scores)
+        raw["customers"],
+        raw["order_headers"],
+        layers.fact_orders_measures,
+        latest_review_per_order(layers.review_scores),
     )
     view.createOrReplaceTempView("customer_360")
     return view
@@ -260,7 +263,7 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = _layers(spark, data_dir)
     raw = layers.raw
-    return I.customer_rfm_segments(raw["customers"], raw["order_headers"], layers.fact_orders)
+    return I.customer_rfm_segments(raw["customers"], raw["order_headers"], layers.fact_orders_measures)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
