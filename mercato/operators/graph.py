@@ -24,14 +24,15 @@ def weighted_pagerank(
     damping: float = 0.85,
     tol: float = 1e-12,
     max_iter: int = 300,
-    check_every: int = 10,
+    check_every: int = 1,
 ) -> DataFrame:
     """PageRank on an undirected weighted graph: (node, rank, degree).
 
     rank(v) = (1 - damping) / N + damping * sum over neighbours u of
     rank(u) * w(u, v) / W(u), iterated from the uniform vector until the
     largest change is below ``tol``.  Every node has an edge, so ranks keep
-    summing to 1.
+    summing to 1.  Each round is checkpointed and checked (``check_every``):
+    the plans stay one round deep, which costs less than the extra check.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
