@@ -56,25 +56,32 @@ class TableStore:
     def _table_dir(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def _commit_names(self, name: str) -> list[str]:
-        """Names of the finished commit folders of ``name`` (listing only, no reads)."""
+    def _newest_commit_folder(self, name: str) -> str | None:
+        """The newest finished commit folder of ``name``, found by listing only.
+
+        Commit folders are named by time, so they are walked newest first and
+        the walk stops at the first finished one (its part file sits in the
+        folder itself; a write that stopped leaves files only under
+        ``_temporary``).  Normally only the newest folder is opened.
+        """
         sc = self.spark.sparkContext
-        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(os.path.join(self._table_dir(name), "_commits"))
-        fs = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
-        if not fs.exists(hadoop_path):
-            return []
-        names = []
-        for status in fs.listStatus(hadoop_path):
-            if status.isDirectory() and fs.exists(sc._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                names.append(status.getPath().getName())
-        return names
+        jpath = sc._jvm.org.apache.hadoop.fs.Path
+        commits = jpath(os.path.join(self._table_dir(name), "_commits"))
+        fs = commits.getFileSystem(sc._jsc.hadoopConfiguration())
+        if not fs.exists(commits):
+            return None
+        folders = sorted((st.getPath().getName() for st in fs.listStatus(commits) if st.isDirectory()), reverse=True)
+        for folder in folders:
+            children = fs.listStatus(jpath(commits, folder))
+            if any(c.isFile() and c.getPath().getName().startswith("part-") for c in children):
+                return os.path.join(self._table_dir(name), "_commits", folder)
+        return None
 
     def _newest_commit(self, name: str):
         """The newest commit record; only that one record is read."""
-        names = self._commit_names(name)
-        if not names:
+        folder = self._newest_commit_folder(name)
+        if folder is None:
             return None
-        folder = os.path.join(self._table_dir(name), "_commits", max(names))
         try:
             rows = self.spark.read.schema(_COMMIT_SCHEMA).json(folder).collect()
         except AnalysisException:
