@@ -3,7 +3,7 @@
 Parquet tables enforce neither primary keys nor NOT NULL, so the rules the
 source schema declares are checked by aggregations.  Each check returns the
 violations as a DataFrame (empty when clean); ``require_*`` turns a non-empty
-result into an exception, reading at most one violating row to the driver.
+result into an exception, reading at most one violating row to the Spark driver.
 """
 
 from __future__ import annotations

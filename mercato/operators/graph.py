@@ -5,7 +5,7 @@ grouped aggregate, so the work is spread over executors like any other
 shuffle.  Node values are checkpointed (reliably, in the session's
 checkpoint folder) every few rounds to keep the plan short and to let a lost
 executor restart from the last checkpoint instead of the first round.  Only
-one number per round (the largest change) comes back to the driver.
+one number per round (the largest change) comes back to the Spark driver.
 """
 
 from __future__ import annotations

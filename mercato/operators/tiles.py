@@ -3,7 +3,7 @@
 ``ntile(k).over(Window.orderBy(...))`` moves every row into one task.  Here the
 rows are range-partitioned on the ordering, numbered within each partition,
 and offset by the row counts of the partitions before them.  Only one small
-table with one row per partition meets on the driver side; the rows
+table with one row per partition is broadcast back to the tasks; the rows
 themselves never leave their partitions.  The numbered rows are checkpointed
 (materialised in the session's checkpoint folder) so that the counts and the
 row numbers come from the same partitioning, and a lost executor recomputes
