@@ -289,11 +289,14 @@ def category_pair_counts(items: DataFrame, products_dim: DataFrame) -> DataFrame
     categories of an order, not its item rows: the work per order is bounded
     by the square of its distinct categories however large the basket.  Two
     A rows and three B rows add 6.  Categories equal ignoring case are not
-    paired; the one whose lower-case form sorts first is Category_A.
+    paired; the one whose lower-case form sorts first is Category_A.  The
+    rows are hash-partitioned by order once; the per-category counts and the
+    self-join both run on that partitioning without further shuffles.
     """
     per_order = (
         items.select("order_id", "product_id")
         .join(products_dim.select("product_id", "category_name"), "product_id")
+        .repartition("order_id")
         .groupBy("order_id", "category_name")
         .agg(F.count(F.lit(1)).alias("n"))
     )
