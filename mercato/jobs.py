@@ -52,48 +52,59 @@ def _store_keyed(spark: SparkSession, data_dir: str, name: str, df: DataFrame, k
 
 
 def zip_modal_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city and state pair each zip prefix's location rows name most often."""
     return W.zip_modal_place(RawTables(spark, data_dir)["geolocation"])
 
 
 def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean coordinates of each zip prefix over all its location rows."""
     return W.zip_centroids(RawTables(spark, data_dir)["geolocation"])
 
 
 def dim_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the zip dimension: one place and one centroid per zip prefix."""
     return _store_keyed(spark, data_dir, "dim_geolocation", _layers(spark, data_dir).dim_geolocation, ("zip_code",))
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the product dimension with English category names."""
     return _store_keyed(spark, data_dir, "dim_products", _layers(spark, data_dir).dim_products, ("product_id",))
 
 
 def dim_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the review dimension: the latest version of each review id."""
     return _store_keyed(spark, data_dir, "dim_reviews", _layers(spark, data_dir).dim_reviews, ("review_id",))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the buyer-account dimension (account id and person id)."""
     return _store_keyed(spark, data_dir, "dim_customer", _layers(spark, data_dir).dim_customer, ("customer_id",))
 
 
 def dim_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the seller dimension."""
     return _store_keyed(spark, data_dir, "dim_sellers", _layers(spark, data_dir).dim_sellers, ("seller_id",))
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the order fact: totals, delivery measures, flags, buyer place."""
     return _store_keyed(spark, data_dir, "fact_orders", _layers(spark, data_dir).fact_orders, ("order_id",))
 
 
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the item fact keyed on (order, item number)."""
     return _store_keyed(
         spark, data_dir, "fact_order_items", _layers(spark, data_dir).fact_order_items, ("order_id", "order_item_id")
     )
 
 
 def order_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item value, freight and item rows per order id of the items."""
     return W.order_financials(RawTables(spark, data_dir)["order_items"])
 
 
 def primary_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's category, taken from its most expensive item."""
     return _layers(spark, data_dir).primary_category
 
 
@@ -105,6 +116,7 @@ def order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_metrics_one_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-metrics view with one row per order, also published as a temporary view."""
     view = _layers(spark, data_dir).order_metrics_one_review
     view.createOrReplaceTempView("order_metrics_one_review")
     return view
@@ -114,70 +126,86 @@ def order_metrics_one_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary categories of delivered orders ranked by revenue, with orders and rating."""
     return A.top_categories(_layers(spark, data_dir).order_metrics_categorised)
 
 
 def top_categories_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top categories with each order counted once and an exact mean score."""
     return A.top_categories_per_order(_layers(spark, data_dir).order_metrics_one_review_categorised)
 
 
 def delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders, mean delivery days and late share per buyer state, ranked by the rate's text."""
     return A.delivery_by_state(_layers(spark, data_dir).order_metrics)
 
 
 def delivery_by_state_worst(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyer states with the highest numeric late-delivery rate."""
     return A.delivery_by_state_worst(_layers(spark, data_dir).order_metrics)
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered revenue per purchase month, newest first."""
     return A.monthly_sales(_layers(spark, data_dir).order_metrics_lean)
 
 
 def speed_vs_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review scores across delivery-time bands, to show what slow delivery costs."""
     return A.speed_vs_review(_layers(spark, data_dir).order_metrics_lean)
 
 
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-time against repeat buyers (persons), with counts and shares."""
     raw = RawTables(spark, data_dir)
     return A.customer_retention(raw["customers"], raw["order_headers"])
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid value and share of orders per payment type."""
     raw = RawTables(spark, data_dir)
     return A.payment_mix(raw["order_payments"], raw["order_headers"])
 
 
 def freight_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories where freight weighs most against item price."""
     return A.freight_ratio(_layers(spark, data_dir).order_metrics_categorised)
 
 
 def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and share of each tenth of sellers ranked by revenue."""
     return A.seller_concentration(RawTables(spark, data_dir)["order_items"])
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per status, to size cancellations and stuck orders."""
     return A.status_counts(RawTables(spark, data_dir)["order_headers"])
 
 
 def late_delivery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of delivered order rows that arrived after their estimate."""
     return A.late_delivery_rate(_layers(spark, data_dir).order_metrics_lean)
 
 
 def logistics_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days in approval, packing and transit per buyer state, slowest transit first."""
     return A.logistics_breakdown(_layers(spark, data_dir).order_metrics)
 
 
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category pairs most often bought in the same order."""
     layers = _layers(spark, data_dir)
     return A.product_affinity(layers.fact_order_items, layers.dim_products)
 
 
 def seller_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest sellers with order count, rating and a risk or star segment."""
     layers = _layers(spark, data_dir)
     return A.seller_matrix(layers.dim_sellers, layers.fact_order_items, layers.review_scores)
 
 
 def purchase_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows per weekday and hour of purchase, for timing campaigns."""
     return A.purchase_heatmap(_layers(spark, data_dir).order_metrics_lean)
 
 
@@ -185,17 +213,20 @@ def purchase_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_order_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store per-order item value, freight, payments and their balance."""
     raw = RawTables(spark, data_dir)
     built = W.fact_order_financials(raw["order_headers"], raw["order_items"], raw["order_payments"])
     return _store_keyed(spark, data_dir, "fact_order_financials", built, ("order_id",))
 
 
 def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store one review per order (the latest) with sentiment and a comment flag."""
     built = W.fact_reviews(RawTables(spark, data_dir)["order_reviews"])
     return warehouse_store(spark, data_dir).write("fact_reviews", built)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the calendar from the first to the last purchase date."""
     built = W.dim_date(RawTables(spark, data_dir)["order_headers"])
     return _store_keyed(spark, data_dir, "dim_date", built, ("date_key",))
 
@@ -204,11 +235,13 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items, revenue, freight, orders and lead time per seller-state to buyer-state flow."""
     layers = _layers(spark, data_dir)
     return I.state_flow_matrix(layers.fact_order_items, layers.dim_sellers, layers.fact_orders)
 
 
 def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seller-to-buyer distance and freight per state pair."""
     layers = _layers(spark, data_dir)
     raw = layers.raw
     return I.seller_customer_distance(
@@ -217,24 +250,29 @@ def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered revenue per category and month, with the category's share of the month."""
     layers = _layers(spark, data_dir)
     measures, categories = layers.categorised_measures
     return I.category_monthly_trend(measures, categories)
 
 
 def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered revenue per calendar month with month-over-month growth."""
     return I.monthly_sales_growth(_layers(spark, data_dir).fact_orders_measures)
 
 
 def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long reviews wait for an answer, per score."""
     return I.review_response_time(_layers(spark, data_dir).dim_reviews)
 
 
 def payment_installments_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments, orders and value per payment type and installment count."""
     return I.payment_installments_profile(RawTables(spark, data_dir)["order_payments"])
 
 
 def order_status_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per purchase month and status, with each status's share of the month."""
     return I.order_status_by_month(RawTables(spark, data_dir)["order_headers"])
 
 
@@ -261,12 +299,14 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and money scores (1-5) per buying person."""
     layers = _layers(spark, data_dir)
     raw = layers.raw
     return I.customer_rfm_segments(raw["customers"], raw["order_headers"], layers.fact_orders_measures)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly buyer cohorts and the share of each still buying in later months."""
     raw = RawTables(spark, data_dir)
     return I.cohort_retention(raw["customers"], raw["order_headers"])
 
@@ -284,14 +324,17 @@ def payment_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL or repeated values of the declared keys in the raw tables."""
     return Q.all_key_violations(RawTables(spark, data_dir))
 
 
 def column_width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values longer than the declared widths of the raw schema."""
     return Q.all_width_violations(RawTables(spark, data_dir))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per parent reference that find no parent row."""
     return Q.all_orphan_references(RawTables(spark, data_dir))
 
 
@@ -315,18 +358,22 @@ def _quarantine(spark: SparkSession, data_dir: str) -> TableStore:
 
 
 def approx_distinct_buyers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct persons per buyer state (HyperLogLog++)."""
     return E.approx_distinct_buyers_by_state(RawTables(spark, data_dir)["customers"])
 
 
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery days per buyer state."""
     return E.approx_lead_time_quantiles(I.lead_time_rows(_layers(spark, data_dir).fact_orders))
 
 
 def approx_heavy_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers holding at least 1% of all item rows, with exact counts."""
     return E.heavy_sellers(RawTables(spark, data_dir)["order_items"])
 
 
 def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 1% sample of orders from every status, at least one each."""
     return E.stratified_order_sample(RawTables(spark, data_dir)["order_headers"])
 
 
@@ -334,11 +381,13 @@ def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centrality of categories in the co-purchase graph."""
     layers = _layers(spark, data_dir)
     return N.category_pagerank(layers.fact_order_items, layers.dim_products)
 
 
 def seller_buyer_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of sellers and persons linked by purchases."""
     raw = RawTables(spark, data_dir)
     return N.seller_buyer_components(raw["customers"], raw["order_headers"], raw["order_items"])
 
@@ -352,10 +401,12 @@ def raw_store(spark: SparkSession, data_dir: str) -> TableStore:
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check and store the nine raw tables; report the load audit."""
     return refresh.load_raw_tables(RawTables(spark, data_dir), raw_store(spark, data_dir))
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and store the seven warehouse tables; report their row counts."""
     return refresh.build_warehouse(RawTables(spark, data_dir), warehouse_store(spark, data_dir))
 
 
@@ -385,6 +436,7 @@ def stream_folder(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def streaming_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running order counts per status as order rows stream in."""
     root = stream_folder(spark, data_dir, "status_counts")
     store = TableStore(spark, os.path.join(root, "tables"))
     S.status_counts_stream(S.stream_table(spark, data_dir, "order_headers"), store, os.path.join(root, "checkpoint"))
@@ -392,6 +444,7 @@ def streaming_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_hourly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item revenue per purchase hour as item rows stream in and join their orders."""
     root = stream_folder(spark, data_dir, "hourly_gmv")
     store = TableStore(spark, os.path.join(root, "tables"))
     S.hourly_gmv_stream(
@@ -404,6 +457,7 @@ def streaming_hourly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_seller_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running item revenue per seller and purchase day as item rows stream in."""
     root = stream_folder(spark, data_dir, "seller_daily_revenue")
     store = TableStore(spark, os.path.join(root, "tables"))
     S.seller_daily_revenue_stream(
@@ -416,6 +470,7 @@ def streaming_seller_daily_revenue(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def streaming_review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the review dimension current as review rows stream in."""
     root = stream_folder(spark, data_dir, "review_upsert")
     store = TableStore(spark, os.path.join(root, "tables"))
     S.review_upsert_stream(S.stream_table(spark, data_dir, "order_reviews"), store, os.path.join(root, "checkpoint"))
@@ -423,9 +478,12 @@ def streaming_review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_late_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per late delivered order as order rows stream in."""
     root = stream_folder(spark, data_dir, "late_delivery_alerts")
     sink = os.path.join(root, "alerts")
-    S.late_delivery_alert_stream(S.stream_table(spark, data_dir, "order_headers"), sink, os.path.join(root, "checkpoint"))
+    S.late_delivery_alert_stream(
+        S.stream_table(spark, data_dir, "order_headers"), sink, os.path.join(root, "checkpoint")
+    )
     return S.read_alerts(spark, sink)
 
 
@@ -442,6 +500,7 @@ def _basket(layers: Layers) -> DataFrame:
 
 
 def review_detractor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict detractor reviews from the delivery experience (trained on earlier orders)."""
     layers = _layers(spark, data_dir)
     return ML.review_detractor_model(
         layers.fact_orders,
@@ -451,11 +510,13 @@ def review_detractor_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict at purchase time whether a delivery will be late."""
     layers = _layers(spark, data_dir)
     return ML.late_delivery_model(layers.fact_orders, _basket(layers), _model_path(spark, data_dir, "late_delivery"))
 
 
 def delivery_days_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict delivery days from where an order ships and goes."""
     layers = _layers(spark, data_dir)
     return ML.delivery_days_regression(
         layers.fact_orders, _basket(layers), _model_path(spark, data_dir, "delivery_days")
@@ -463,11 +524,13 @@ def delivery_days_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_text_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify review text into low, mid and high score bands."""
     layers = _layers(spark, data_dir)
     return ML.review_text_score_model(layers.dim_reviews, _model_path(spark, data_dir, "review_text"))
 
 
 def buyer_zone_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery zones from buyer zip centroids weighted by orders."""
     layers = _layers(spark, data_dir)
     return ML.buyer_zone_clustering(
         layers.fact_orders, layers.dim_geolocation, model_path=_model_path(spark, data_dir, "buyer_zones")
@@ -478,20 +541,24 @@ def buyer_zone_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share and delay per seller-state to buyer-state route."""
     layers = _layers(spark, data_dir)
     return I.route_lateness(layers.fact_order_items, layers.dim_sellers, layers.fact_orders)
 
 
 def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from first to second order per cohort month."""
     raw = RawTables(spark, data_dir)
     return I.repeat_purchase_interval(raw["customers"], raw["order_headers"])
 
 
 def review_score_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review quality per primary category, each order once."""
     return I.review_score_by_category(_layers(spark, data_dir).order_metrics_one_review_categorised)
 
 
 def freight_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight per item and share of price by shipping distance band."""
     layers = _layers(spark, data_dir)
     raw = layers.raw
     return I.freight_by_distance_band(
@@ -500,11 +567,13 @@ def freight_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_gap_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose payments differ from value plus freight, for reconciliation."""
     raw = RawTables(spark, data_dir)
     financials = W.fact_order_financials(raw["order_headers"], raw["order_items"], raw["order_payments"])
     return I.payment_gap_orders(financials, raw["order_payments"])
 
 
 def seller_response_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: reviews, share with comments and hours to answer."""
     layers = _layers(spark, data_dir)
     return I.seller_response_quality(layers.fact_order_items, layers.dim_sellers, layers.dim_reviews)
