@@ -290,15 +290,16 @@ def category_pair_counts(items: DataFrame, products_dim: DataFrame) -> DataFrame
     by the square of its distinct categories however large the basket.  Two
     A rows and three B rows add 6.  Categories equal ignoring case are not
     paired; the one whose lower-case form sorts first is Category_A.  The
-    rows are hash-partitioned by order once; the per-category counts and the
-    self-join both run on that partitioning without further shuffles.
+    counts are combined map-side first (an order with a huge basket shrinks
+    to one row per category before it moves), then hash-partitioned by order
+    once; both sides of the self-join reuse that shuffle.
     """
     per_order = (
         items.select("order_id", "product_id")
         .join(products_dim.select("product_id", "category_name"), "product_id")
-        .repartition("order_id")
         .groupBy("order_id", "category_name")
         .agg(F.count(F.lit(1)).alias("n"))
+        .repartition("order_id")
     )
     a = per_order.select("order_id", F.col("category_name").alias("Category_A"), F.col("n").alias("n_a"))
     b = per_order.select("order_id", F.col("category_name").alias("Category_B"), F.col("n").alias("n_b"))
