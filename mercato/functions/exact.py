@@ -55,6 +55,18 @@ def mean_round_half_up(c: ColumnOrName, places: int) -> Column:
     return scale_down(ratio_round_half_up(F.sum(c), F.count(c), places), places)
 
 
+def unscaled(c: ColumnOrName, scale: int) -> Column:
+    """A decimal of scale ``scale`` as the whole number of its smallest units, decimal(38,0)."""
+    return (_col(c) * F.lit(10**scale)).cast(T.DecimalType(38, 0))
+
+
+def mean_from_unscaled_sum(total: ColumnOrName, n: ColumnOrName, scale: int) -> Column:
+    """Exact mean total / n of unscaled values, rounded half away from zero; NULL when n is 0."""
+    total, n = _col(total), _col(n)
+    q = idiv(F.abs(total) * 2 + n, n * 2)
+    return F.when(n > 0, scale_down(F.signum(total).cast("long") * q, scale, 18 + scale))
+
+
 def decimal_mean_round_half_up(c: ColumnOrName, scale: int) -> Column:
     """Aggregate: exact mean of a decimal column of scale ``scale``.
 
@@ -63,8 +75,4 @@ def decimal_mean_round_half_up(c: ColumnOrName, scale: int) -> Column:
     numbers in decimal(38,0), so nothing is lost however many rows a group has.
     """
     c = _col(c)
-    unscaled = (c * F.lit(10**scale)).cast(T.DecimalType(38, 0))
-    total = F.sum(unscaled)
-    n = F.count(c)
-    q = idiv(F.abs(total) * 2 + n, n * 2)
-    return F.when(n > 0, scale_down(F.signum(total).cast("long") * q, scale, 18 + scale))
+    return mean_from_unscaled_sum(F.sum(unscaled(c, scale)), F.count(c), scale)

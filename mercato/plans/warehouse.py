@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.functions.columns import days_between, is_blank, nps_bucket, weekday_name
-from mercato.functions.exact import decimal_mean_round_half_up
+from mercato.functions.exact import decimal_mean_round_half_up, mean_from_unscaled_sum, unscaled
 from mercato.operators.first_row import first_per_key
 
 MONEY_SUM = T.DecimalType(20, 2)
@@ -74,10 +74,41 @@ def zip_centroids(geo: DataFrame) -> DataFrame:
 
 
 def dim_geolocation(geo: DataFrame) -> DataFrame:
-    """One place and one centroid per non-NULL zip prefix."""
+    """One place and one centroid per non-NULL zip prefix, in one pass.
+
+    Rows are first counted per (zip, city, state) together with exact
+    unscaled coordinate sums; a second, much smaller aggregate per zip adds
+    the sums up (the centroid, as ``zip_centroids`` computes it) and picks
+    the most frequent pair with ``min_by`` (as ``zip_modal_place`` does).  No
+    window and no join: both aggregates combine map-side, so a zip holding a
+    large share of the rows is no hot spot.
+    """
     located = geo.where(F.col("geolocation_zip_code_prefix").isNotNull())
-    return zip_centroids(located).join(zip_modal_place(located), "zip_code").select(
-        "zip_code", "avg_lat", "avg_lng", "city", "state"
+    pairs = located.groupBy(
+        F.col("geolocation_zip_code_prefix").alias("zip_code"),
+        F.col("geolocation_city").alias("city"),
+        F.col("geolocation_state").alias("state"),
+    ).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        F.sum(unscaled("geolocation_lat", 15)).alias("__lat"),
+        F.count("geolocation_lat").alias("__lat_n"),
+        F.sum(unscaled("geolocation_lng", 15)).alias("__lng"),
+        F.count("geolocation_lng").alias("__lng_n"),
+    )
+    place = F.struct(F.col("city"), F.col("state"))
+    zips = pairs.groupBy("zip_code").agg(
+        F.sum("__lat").alias("__lat"),
+        F.sum("__lat_n").alias("__lat_n"),
+        F.sum("__lng").alias("__lng"),
+        F.sum("__lng_n").alias("__lng_n"),
+        F.min_by(place, F.struct(-F.col("__rows"), F.col("city"), F.col("state"))).alias("__place"),
+    )
+    return zips.select(
+        "zip_code",
+        mean_from_unscaled_sum("__lat", "__lat_n", 15).cast(COORD).alias("avg_lat"),
+        mean_from_unscaled_sum("__lng", "__lng_n", 15).cast(COORD).alias("avg_lng"),
+        F.col("__place.city").alias("city"),
+        F.col("__place.state").alias("state"),
     )
 
 
