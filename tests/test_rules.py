@@ -238,3 +238,32 @@ def test_exact_average_variants(spark):
     assert A.delivery_by_state(m, min_rows=0, exact_avg=True).first().Avg_Days_To_Deliver == Decimal("4.5")
     assert A.speed_vs_review(m).first().Avg_Review_Score == Decimal("4.00")
     assert A.speed_vs_review(m, exact_avg=True).first().Avg_Review_Score == Decimal("4.50")
+
+
+def test_double_translation_fails_the_product_key(spark):
+    import pytest
+
+    from mercato.operators.checks import DataCheckError, require_key
+
+    products = table(spark, "products", [{"product_id": "p1", "product_category_name": "cama"}])
+    tr = table(
+        spark,
+        "category_translation",
+        [
+            {"product_category_name": "cama", "product_category_name_english": "bed"},
+            {"product_category_name": "cama", "product_category_name_english": "bedding"},
+        ],
+    )
+    with pytest.raises(DataCheckError):
+        require_key(W.dim_products(products, tr), "dim_products", ["product_id"])
+
+
+def test_empty_table_still_has_an_audit_row(spark):
+    from mercato.operators.checks import load_audit
+
+    tables = {
+        "order_items": table(spark, "order_items", [{"order_id": "o", "order_item_id": 1}]),
+        "order_payments": table(spark, "order_payments", []),
+    }
+    got = [(r.Table_Name, r.Row_Count, r.Status) for r in load_audit(tables).collect()]
+    assert got == [("order_items", 1, "OK"), ("order_payments", 0, "EMPTY - CHECK IMPORT")]
