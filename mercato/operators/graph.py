@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.session import ensure_checkpoint_dir
+from mercato.session import ensure_checkpoint_dir, stored
 
 
 def weighted_pagerank(
@@ -67,35 +67,54 @@ def weighted_pagerank(
             ).first()[0]
             ranks = new
             if delta is not None and delta < tol:
-                break
+                return ranks.join(nodes.select(F.col("u").alias("node"), "degree"), "node")
         else:
             ranks = new
-    return ranks.join(nodes.select(F.col("u").alias("node"), "degree"), "node")
+    raise ValueError(f"PageRank did not reach a tolerance of {tol} in {max_iter} rounds")
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_iter: int = 1000) -> DataFrame:
-    """Connected components of a bipartite graph, labelled by their smallest left node.
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Connected components of an undirected graph: (node, component) for every node on an edge.
 
-    Returns (left node, component) for every left node on an edge.  Each
-    round sends every left node's label to its right neighbours and back
-    (the smallest label wins); it stops when no label changes.
+    ``component`` is the component's smallest node.  Each round every group
+    joins its smallest neighbouring group if that is smaller; following these
+    choices to their ends (doubling the distance each time) merges whole
+    chains at once, and edges within a group are dropped.  It runs until no
+    edge is left, and the rounds needed grow with the logarithm of the graph's size.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
-    labels = e.select("l").distinct().select("l", F.col("l").alias("label")).checkpoint()
-    for _ in range(max_iter):
-        right_min = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
-        left_min = e.join(right_min, "r").groupBy("l").agg(F.min("label").alias("__cand"))
-        new = (
-            labels.join(left_min, "l", "left")
-            .select("l", F.least("label", F.coalesce("__cand", "label")).alias("label"))
-            .checkpoint()
+    pairs = edges.select(F.col(a).alias("a"), F.col(b).alias("b"))
+    both = stored(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = stored(both.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")))
+    while not (both := both.where(F.col("a") != F.col("b"))).isEmpty():
+        chosen = stored(both.groupBy("a").agg(F.min("b").alias("to")).select("a", F.least("a", "to").alias("to")))
+        ends = _followed(chosen).select(F.col("a").alias("from"), F.col("to").alias("root"))
+        labels = stored(
+            labels.join(ends, F.col("component") == F.col("from"), "left").select("node", F.coalesce("root", "component").alias("component"))
         )
-        changed = new.join(labels.withColumnRenamed("label", "__old"), "l").where(
-            F.col("label") != F.col("__old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("l").alias(left), F.col("label").alias("component"))
+        both = both.join(ends, F.col("a") == F.col("from")).select(F.col("root").alias("a"), "b")
+        both = stored(both.join(ends, F.col("b") == F.col("from")).select("a", F.col("root").alias("b")).distinct())
+    return labels
+
+
+def _followed(chosen: DataFrame) -> DataFrame:
+    """Each node's last node along ``to``; a node that points to itself ends a chain."""
+    while True:
+        further = chosen.select(F.col("a").alias("via"), F.col("to").alias("next"))
+        moved = (F.col("next") != F.col("to")).alias("moved")
+        longer = stored(chosen.join(further, F.col("to") == F.col("via")).select("a", F.col("next").alias("to"), moved))
+        chosen = longer.select("a", "to")
+        if longer.where("moved").isEmpty():
+            return chosen
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of a bipartite graph, labelled by their smallest left node.
+
+    Returns (left node, component) for every left node on an edge.
+    """
+    sides = edges.select(
+        F.struct(F.lit(0).alias("side"), F.col(left).alias("id")).alias("l"),
+        F.struct(F.lit(1).alias("side"), F.col(right).alias("id")).alias("r"),
+    )
+    labels = connected_components(sides, "l", "r").where("node.side = 0")
+    return labels.select(F.col("node.id").alias(left), F.col("component.id").alias("component"))

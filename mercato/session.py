@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,6 +55,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return target
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder as a table and read back.
+
+    It cuts the lineage as ``checkpoint()`` does, takes less room, and Spark
+    knows the table's true size: the sizes it estimates for checkpointed joins
+    multiply from round to round.  Like checkpoints, these tables are scratch
+    that the owner of the folder clears.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def store_root(spark: SparkSession) -> str:
     """Root folder for stored tables: ``spark.mercato.store.root`` or the warehouse dir."""
     root = spark.conf.get(STORE_ROOT_CONF, None)
