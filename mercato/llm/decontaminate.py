@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.llm.text import prefix_sums, range_hash, read_table, shingle_hashes, slices, text_bytes, words
+from mercato.llm.text import HashSet, prefix_sums, range_hash, read_table, shingle_hashes, slices, text_bytes, words
 
 WINDOW = 10
 SHINGLE = 3
@@ -33,22 +33,6 @@ PAIRS_AT_ONCE = 1 << 20
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
-class HashSet:
-    """Sorted distinct hashes; ``find`` gives the positions that hold one of them, and which."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = np.unique(hashes)
-        self.seen = np.zeros(1 << 20, bool)
-        self.seen[self.hashes & np.uint64((1 << 20) - 1)] = True
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.flatnonzero(self.seen[hashes & np.uint64((1 << 20) - 1)])
-        which = np.searchsorted(self.hashes, hashes[at])
-        which[which == len(self.hashes)] = 0
-        same = self.hashes[which] == hashes[at] if len(self.hashes) else np.zeros(0, bool)
-        return at[same], which[same]
-
-
 @dataclass
 class Passages:
     """Distinct runs of a block of items, with the shingles of each and the items that hold it."""

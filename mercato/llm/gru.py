@@ -18,8 +18,11 @@ def init_gru(rng: np.random.Generator, symbols: int, units: int) -> dict[str, np
     }
 
 
-def gru_states(p: dict[str, np.ndarray], symbols: np.ndarray, h: np.ndarray) -> np.ndarray:
-    """States after each of the (steps, rows) ``symbols``, from ``h``; for use without training."""
+def gru_states(p: dict[str, np.ndarray], symbols: np.ndarray, h: np.ndarray, fresh: int = -1) -> np.ndarray:
+    """States after each of the (steps, rows) ``symbols``, from ``h``; for use without training.
+
+    Where the symbol is ``fresh``, the state before it counts as zero.
+    """
     units = len(h)
     half = np.repeat(np.float32([0.5, 1]), [2 * units, units])[:, None]  # sigmoid(x) = (tanh(x / 2) + 1) / 2
     w, u = p["W"] * half, p["U"] * half
@@ -27,6 +30,8 @@ def gru_states(p: dict[str, np.ndarray], symbols: np.ndarray, h: np.ndarray) ->
     a, m = np.empty((3 * units, h.shape[1]), np.float32), np.empty((3 * units, h.shape[1]), np.float32)
     gates, cand = a[: 2 * units], a[2 * units :]
     for t, row in enumerate(symbols):
+        if fresh >= 0:
+            h = h * (row != fresh)
         np.take(w, row, axis=1, out=a, mode="clip")
         np.matmul(u, h, out=m)
         gates += m[: 2 * units]
@@ -43,10 +48,11 @@ def gru_states(p: dict[str, np.ndarray], symbols: np.ndarray, h: np.ndarray) ->
     return out
 
 
-def gru_forward(p: dict[str, np.ndarray], symbols: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, list]:
+def gru_forward(p: dict[str, np.ndarray], symbols: np.ndarray, h: np.ndarray, fresh: int = -1) -> tuple[np.ndarray, list]:
     """States after each step, and what ``gru_backward`` needs."""
     units, states, kept = len(h), [], []
     for row in symbols:
+        h = h * (row != fresh)
         a, m = p["W"][:, row], p["U"] @ h
         gates = 0.5 * np.tanh(0.5 * (a[: 2 * units] + m[: 2 * units])) + 0.5
         z, r = gates[:units], gates[units:]
@@ -57,11 +63,11 @@ def gru_forward(p: dict[str, np.ndarray], symbols: np.ndarray, h: np.ndarray) ->
     return np.stack(states), kept
 
 
-def gru_backward(p: dict[str, np.ndarray], d_states: np.ndarray, kept: list) -> dict[str, np.ndarray]:
+def gru_backward(p: dict[str, np.ndarray], d_states: np.ndarray, kept: list, fresh: int = -1) -> dict[str, np.ndarray]:
     """Gradients of ``W`` and ``U`` from the loss gradients at every step's state."""
     grad_u = np.zeros_like(p["U"])
     d_h, d_inputs = np.zeros_like(d_states[0]), []
-    for d_state, (_, before, z, r, n, m) in zip(d_states[::-1], reversed(kept), strict=True):
+    for d_state, (symbol, before, z, r, n, m) in zip(d_states[::-1], reversed(kept), strict=True):
         d_h = d_h + d_state
         d_n = d_h * (1 - z) * (1 - n * n)
         d_z = d_h * (before - n) * z * (1 - z)
@@ -69,7 +75,7 @@ def gru_backward(p: dict[str, np.ndarray], d_states: np.ndarray, kept: list) ->
         d_inputs.append(np.concatenate([d_z, d_r, d_n]))
         d_m = np.concatenate([d_z, d_r, d_n * r])
         grad_u += d_m @ before.T
-        d_h = d_h * z + p["U"].T @ d_m
+        d_h = (d_h * z + p["U"].T @ d_m) * (symbol != fresh)
     symbols = np.concatenate([k[0] for k in reversed(kept)])
     return {"W": sum_by_symbol(np.concatenate(d_inputs, axis=1), symbols, p["W"].shape[1]), "U": grad_u}
 

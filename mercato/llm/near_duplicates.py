@@ -20,9 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.decontaminate import HashSet
 from mercato.llm.lines import regrouped
-from mercato.llm.text import mix, prefix_sums, range_hash, read_table, shingle_hashes, slices, text_bytes, words
+from mercato.llm.text import ALNUM, HashSet, distinct_in_text, mix, prefix_sums, range_hash, read_table, shingle_hashes, slices, text_bytes, word_counts, words
 from mercato.operators.graph import connected_components
 from mercato.session import stored
 
@@ -53,45 +52,18 @@ class WordWeights:
         return out
 
 
-def distinct_in_text(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First position and count of each distinct (text, hash) pair, texts in order."""
-    keys = mix(hashes + mix(text.astype(np.uint64)))
-    _, first, count = np.unique(keys, return_index=True, return_counts=True)
-    order = np.argsort(first)
-    return first[order], count[order]
-
-
 def word_weights(documents: DataFrame) -> WordWeights:
     """Weights of all words in at least one of ``RARE`` documents.
 
     At most ``RARE`` times a document's mean number of distinct words pass that
     bar, whatever the number of documents.
     """
-
-    def count(batches):
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-        for part in slices(batches):
-            hashes, bounds = words(*text_bytes(part.column("text")))
-            first, _ = distinct_in_text(hashes, np.repeat(np.arange(part.num_rows), np.diff(bounds)))
-            found.append(np.unique(hashes[first], return_counts=True))
-            if len(found) == 32:
-                found = [_summed(found)]
-        if found:
-            word, n = _summed(found)
-            for at in range(0, len(word), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(word[at : at + 100_000].view(np.int64)), pa.array(n[at : at + 100_000])], names=["word", "n"])
-
     total = max(documents.count(), 1)
-    counts = documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = word_counts(documents, ALNUM, per_document=True)
     common = counts.where(F.col("n") * RARE >= total).toPandas()
     return WordWeights(common.word.to_numpy(np.int64).view(np.uint64), common.n.to_numpy(np.float64) / total)
 
 
-def _summed(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    word, which = np.unique(np.concatenate([w for w, _ in found]), return_inverse=True)
-    return word, np.bincount(which, np.concatenate([n for _, n in found]), len(word)).astype(np.int64)
-
-
 def weighted_shingles(hashes: np.ndarray, bounds: np.ndarray, weights: WordWeights) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, hash and weight of each text's distinct shingles."""
     shingles, first_word = shingle_hashes(hashes, bounds, SHINGLE)

@@ -140,3 +140,54 @@ def shingle_hashes(
     ends = np.repeat(bounds[1:], np.diff(bounds))
     starts = np.flatnonzero(np.arange(len(hashes)) + size <= ends)
     return range_hash(prefix_sums(hashes) if sums is None else sums, starts, starts + size), starts
+
+
+class HashSet:
+    """Sorted distinct hashes; ``find`` gives the positions that hold one of them, and which."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.unique(hashes)
+        self.seen = np.zeros(1 << 20, bool)
+        self.seen[self.hashes & np.uint64((1 << 20) - 1)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.flatnonzero(self.seen[hashes & np.uint64((1 << 20) - 1)])
+        which = np.searchsorted(self.hashes, hashes[at])
+        which[which == len(self.hashes)] = 0
+        same = self.hashes[which] == hashes[at] if len(self.hashes) else np.zeros(0, bool)
+        return at[same], which[same]
+
+
+def distinct_in_text(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First position and count of each distinct (text, hash) pair, texts in order."""
+    keys = mix(hashes + mix(text.astype(np.uint64)))
+    _, first, count = np.unique(keys, return_index=True, return_counts=True)
+    order = np.argsort(first)
+    return first[order], count[order]
+
+
+def summed_counts(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One sorted list of distinct words with their counts from several."""
+    word, which = np.unique(np.concatenate([w for w, _ in found]), return_inverse=True)
+    return word, np.bincount(which, np.concatenate([n for _, n in found]), len(word)).astype(np.int64)
+
+
+def word_counts(documents: DataFrame, table: np.ndarray, per_document: bool) -> DataFrame:
+    """How often each word (its hash) occurs in ``text``, or in how many documents: ``word``, ``n``."""
+
+    def count(batches):
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        for part in slices(batches):
+            hashes, bounds = words(*text_bytes(part.column("text")), table)
+            if per_document:
+                hashes = hashes[distinct_in_text(hashes, np.repeat(np.arange(part.num_rows), np.diff(bounds)))[0]]
+            found.append(np.unique(hashes, return_counts=True))
+            if len(found) == 32:
+                found = [summed_counts(found)]
+        if found:
+            word, n = summed_counts(found)
+            for at in range(0, len(word), 100_000):
+                own = slice(at, at + 100_000)
+                yield pa.RecordBatch.from_arrays([pa.array(word[own].view(np.int64)), pa.array(n[own])], names=["word", "n"])
+
+    return documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
