@@ -25,6 +25,8 @@ from mercato.llm.text import ALNUM, HashSet, distinct_in_text, mix, prefix_sums,
 from mercato.operators.graph import connected_components
 from mercato.session import stored
 
+#: A text without such a character has no words.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, DRAWS = 11, 4
@@ -145,7 +147,7 @@ def similar_pairs(pairs: DataFrame, weights: WordWeights, similarity: float) ->
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Class of every document: ``doc_id``, ``text_id`` (hash of its text) and ``class_id``.
+    """Class of every document: ``doc_id``, ``text_id`` (hash of its text), ``class_key`` and ``class_id``.
 
     ``class_id`` is the smallest ``doc_id`` of the class.  Documents are of
     one class if their words are equal, or if links of at least the given
@@ -172,9 +174,25 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         "digest", F.coalesce("component", "digest").alias("component"), F.col("place.doc_id").alias("first_id")
     )
     names = named.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    of_text = named.join(regrouped(names), "component").select("digest", "class_id")
+    of_text = named.join(regrouped(names), "component").select("digest", F.col("component").alias("class_key"), "class_id")
     joined = signed.join(regrouped(of_text), "digest", "left")
-    return joined.select("doc_id", "text_id", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"))
+    return joined.select("doc_id", "text_id", "class_key", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"))
+
+
+def keep_one_of_each_class(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``documents`` with one row of each near-duplicate class: the first by ``doc_id``, rows without one last.
+
+    Texts without words are no duplicates of one another and all stay.
+    """
+    classes = near_duplicate_classes(documents, similarity)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
+    first = classes.where(F.col("class_key").isNotNull()).groupBy("class_key").agg(F.min(place).alias("place"))
+    kept = first.select(F.col("place.doc_id").alias("kept_id"), F.col("place.text_id").alias("kept_text"))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"), F.xxhash64("text").alias("text_id"))
+    same = F.col("document.doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_id") == F.col("kept_text"))
+    nth = F.row_number().over(Window.partitionBy("text_id", "document.doc_id").orderBy("text_id"))  # repeated rows
+    chosen = rows.join(kept, same).withColumn("nth", nth).where("nth = 1").select("document.*")
+    return chosen.unionByName(documents.where(F.col("text").isNull() | ~F.col("text").rlike(WORD)))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
