@@ -30,7 +30,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut runs of lines that earlier documents have; drop documents of which nothing is left."""
     kept = drop_repeated_lines(docs)
-    return kept.where((F.col("n_removed") == 0) | (F.trim("document.text") != "")).select("document.*")
+    left = kept.where((F.col("n_removed") == 0) | (F.trim("document.text") != "")).select("document.*")
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Licence notices in documents, by the Dice coefficient over word bigrams.
 
-Texts and templates are normalised alike: lower case, punctuation and white
-space as single blanks.  A notice may stand in a line of its own or fill a
+Texts and templates are normalised alike: words between white space, in lower
+case and without punctuation.  A notice may stand in a line of its own or fill a
 paragraph, so both are compared.  Two sets of bigrams can only reach the
 wanted coefficient if their sizes (counted with repeats) are close; that check
 comes first and leaves few templates, mostly none, to intersect.
@@ -35,13 +35,16 @@ TEMPLATES = (
 )
 
 
-def normalised(text: Column, keep: str = "") -> Column:
-    """Lower case, with every run of characters that are no letters or digits as one blank."""
-    return F.regexp_replace(F.lower(text), rf"[^\p{{L}}\p{{N}}{keep}]+", " ")
+def _words(text: Column) -> Column:
+    """Words between white space, in lower case, without their punctuation."""
+    pieces = F.split(F.trim(F.regexp_replace(F.lower(text), r"\s+", " ")), " ")
+    return F.transform(pieces, lambda w: F.regexp_replace(w, r"[^\p{L}\p{N}]+", ""))
 
 
-def _words(text: Column) -> Column:
-    return F.split(F.trim(text), " ")
+def _short(unit: Column, most: int) -> Column:
+    """False for units with over ``most`` words, found by counting blanks; the rare units with wider gaps pass."""
+    blanks = F.length(unit) - F.length(F.replace(unit, F.lit(" "), F.lit("")))
+    return (blanks <= most) | F.contains(unit, F.lit("  ")) | unit.startswith(" ") | unit.endswith(" ")
 
 
 def _bigrams(words: Column) -> Column:
@@ -58,7 +61,7 @@ def _with(value: Column, use) -> Column:
 def template_bigrams(spark: SparkSession, templates: list[tuple[str, str]]) -> list[tuple[str, int, list[str]]]:
     """Each template's licence, number of word pairs and distinct bigrams."""
     table = spark.createDataFrame(templates, "licence string, text string")
-    table = table.select("licence", _words(normalised(F.col("text"))).alias("words")).where(F.size("words") > 1)
+    table = table.select("licence", _words(F.col("text")).alias("words")).where(F.size("words") > 1)
     return [tuple(r) for r in table.select("licence", F.size("words") - 1, _bigrams(F.col("words"))).collect()]
 
 
@@ -71,9 +74,10 @@ def find_licences(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
     by name.  NULL, empty and other texts without a notice have an empty list;
     repeated rows are treated alike.
     """
+    template_sizes = template_bigrams(documents.sparkSession, list(templates))
     known = [
         F.struct(F.lit(licence).alias("licence"), F.lit(n).alias("n"), F.array(*map(F.lit, grams)).alias("bigrams"))
-        for licence, n, grams in template_bigrams(documents.sparkSession, list(templates))
+        for licence, n, grams in template_sizes
     ]
     kept = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
     none = F.array().cast("array<struct<licence:string,score:double,notice:string>>")
@@ -94,10 +98,10 @@ def find_licences(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
         top = _with(F.filter(F.array(*known), lambda t: (n >= t["n"] * ratio) & (n * ratio <= t["n"])), compared)
         return _with(top, lambda x: F.struct(x["licence"].alias("licence"), (-x["order"]).alias("score"), F.array_join(words, " ").alias("notice")))
 
-    text = normalised(F.col("text"), keep=r"\n")
-    lines = F.split(text, r"\n")
-    paragraphs = F.transform(F.split(text, r"\n *\n"), lambda p: F.replace(p, F.lit("\n"), F.lit(" ")))
-    units = F.array_distinct(F.concat(lines, paragraphs))
+    most = int(max(n for _, n, _ in template_sizes) / ratio) + 1
+    lines = F.filter(F.split("text", "\n"), lambda u: _short(u, most))
+    paragraphs = F.transform(F.split("text", r"\n\s*\n"), lambda p: F.replace(p, F.lit("\n"), F.lit(" ")))
+    units = F.array_distinct(F.concat(lines, F.filter(paragraphs, lambda u: _short(u, most))))
     notices = F.filter(F.transform(F.transform(units, _words), best), lambda n: n["score"] >= similarity)
     return documents.select(kept, F.coalesce(notices, none).alias("notices"))
 
