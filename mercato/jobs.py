@@ -279,18 +279,27 @@ def order_status_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller scorecard, also published as the temporary view ``seller_scorecard``."""
     layers = _layers(spark, data_dir)
-    view = I.seller_scorecard(layers.dim_sellers, layers.fact_order_items, layers.fact_orders, layers.review_scores)
+    view = I.seller_scorecard(layers.dim_sellers, layers.fact_order_items, layers.fact_orders_measures, layers.review_scores)
     view.createOrReplaceTempView("seller_scorecard")
     return view
 
 
+def delivery_estimate_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of delivered orders that arrived within their estimate, per buyer state and estimate length."""
+    return I.delivery_estimate_calibration(_layers(spark, data_dir).fact_orders)
+
+
+def category_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item rows, revenue and review scores per category and price band."""
+    layers = _layers(spark, data_dir)
+    return I.category_price_bands(layers.raw["order_items"], layers.dim_products, latest_review_per_order(layers.review_scores))
+
+
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-person profile, also published as the temporary view ``customer_360``."""
     layers = _layers(spark, data_dir)
-    raw = layers.raw
     view = I.customer_360(
-        raw["customers"],
-        raw["order_headers"],
+        layers.raw["customers"],
         layers.fact_orders_measures,
         latest_review_per_order(layers.review_scores),
     )
@@ -301,8 +310,7 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and money scores (1-5) per buying person."""
     layers = _layers(spark, data_dir)
-    raw = layers.raw
-    return I.customer_rfm_segments(raw["customers"], raw["order_headers"], layers.fact_orders_measures)
+    return I.customer_rfm_segments(layers.raw["customers"], layers.fact_orders_measures)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -503,7 +511,7 @@ def review_detractor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict detractor reviews from the delivery experience (trained on earlier orders)."""
     layers = _layers(spark, data_dir)
     return ML.review_detractor_model(
-        layers.fact_orders,
+        layers.fact_orders_measures,
         latest_review_per_order(layers.review_scores),
         _model_path(spark, data_dir, "review_detractor"),
     )

@@ -111,11 +111,15 @@ def rank_within_groups(
 def grouped_median(df: DataFrame, keys: Sequence[str], value: str, out_col: str = "median") -> DataFrame:
     """Exact median of ``value`` per key (mean of the two middle values for even counts).
 
-    NULL values are left out.  Built on :func:`rank_within_groups`, so no
-    group's values are ever gathered into one task.
+    NULL values are left out.  Equal values are counted first, so the running
+    counts that find the middle see one row per distinct value of a key; it is
+    meant for whole days or hours, of which even a key with most rows has few.
     """
-    ranked = rank_within_groups(df.where(F.col(value).isNotNull()), keys, [F.col(value).asc()], "__r", "__n")
-    lo = idiv(F.col("__n") + 1, F.lit(2))
-    hi = idiv(F.col("__n"), F.lit(2)) + 1
-    middle = ranked.where((F.col("__r") == lo) | (F.col("__r") == hi))
-    return middle.groupBy(*keys).agg(F.avg(F.col(value).cast("double")).alias(out_col))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+    group = Window.partitionBy(*keys)
+    up_to = F.sum("__n").over(group.orderBy("__v"))
+    placed = counts.withColumn("__last", up_to).withColumn("__total", F.sum("__n").over(group))
+    holds = lambda rank: (rank > F.col("__last") - F.col("__n")) & (rank <= F.col("__last"))
+    lower, upper = holds(idiv(F.col("__total") + 1, F.lit(2))), holds(idiv(F.col("__total"), F.lit(2)) + 1)
+    middle = placed.where(lower | upper)
+    return middle.groupBy(*keys).agg(F.avg(F.col("__v").cast("double")).alias(out_col))

@@ -2,17 +2,13 @@
 
 Sketches keep per-group state bounded however many rows a group has:
 HyperLogLog++ for distinct persons, a quantile summary for lead times.  Heavy
-sellers are found without counting every seller: each partition nominates
-the sellers that hold the threshold share of its own rows (any seller above
-the threshold overall must do so in at least one partition), and only those
-few candidates are counted, exactly.
+sellers come from one exact count per seller.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,40 +46,16 @@ def approx_lead_time_quantiles(lead_rows: DataFrame, accuracy: int = 10000) -> D
     )
 
 
-def _local_heavy(min_share: float):
-    """Per partition: the keys holding at least ``min_share`` of the partition's rows."""
-
-    def nominate(batches):
-        counts = None
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            vc = pdf["key"].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or rows == 0:
-            return
-        heavy = counts[counts >= min_share * rows]
-        yield pd.DataFrame({"key": pd.Series(heavy.index, dtype="object")})
-
-    return nominate
-
-
 def heavy_sellers(items: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Sellers holding at least ``min_share`` of all item rows, with exact row counts.
 
-    Candidates come from a per-partition count (at most one over
-    ``min_share`` of them per partition, so the candidate list has a proven
-    size bound and is broadcast); the item rows of the candidates are then
-    counted exactly.  No per-seller shuffle of the whole table happens.
-    A NULL seller id counts as one seller.
+    Rows are counted per seller map-side before the shuffle, so a heavy seller
+    costs one row per input partition.  A NULL seller id counts as one seller.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must lie in (0, 1]")
     total = items.agg(F.count(F.lit(1))).scalar()
-    keys = items.select(F.col("seller_id").alias("key"))
-    candidates = keys.mapInPandas(_local_heavy(min_share), "key string").distinct()
-    matched = keys.join(F.broadcast(candidates.withColumnRenamed("key", "cand")), F.col("key").eqNullSafe(F.col("cand")))
-    counts = matched.groupBy(F.col("cand").alias("seller_id")).agg(F.count(F.lit(1)).alias("item_rows_estimate"))
+    counts = items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("item_rows_estimate"))
     return counts.where(F.col("item_rows_estimate") >= total * F.lit(min_share))
 
 

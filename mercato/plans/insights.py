@@ -232,20 +232,65 @@ def seller_scorecard(
     )
 
 
-def customer_360(
-    customers: DataFrame, orders: DataFrame, orders_fact: DataFrame, latest_scores: DataFrame
-) -> DataFrame:
+def delivery_estimate_calibration(orders_fact: DataFrame) -> DataFrame:
+    """Delivered orders per buyer state and length of the estimate: how many arrived within it, to tune estimates.
+
+    ``mean_gap_days`` (positive is early) shows how far an estimate could move.
+    """
+    times = ("order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
+    known = orders_fact.where(F.col("is_delivered") == 1).dropna(subset=list(times))
+    days = F.datediff(F.to_date("order_estimated_delivery_date"), F.to_date("order_purchase_timestamp"))
+    groups = known.groupBy("customer_state", days.alias("estimate_days")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("is_late_delivery") == 0).alias("on_time_orders"),
+        F.avg(F.col("delivery_gap_days").cast("double")).alias("mean_gap_days"),
+    )
+    return groups.select(
+        "customer_state", "estimate_days", "orders", "on_time_orders", (F.col("on_time_orders") / F.col("orders")).alias("on_time_share"), "mean_gap_days"
+    )
+
+
+PRICE_BANDS = (50, 100, 250, 500)
+
+
+def category_price_bands(items: DataFrame, products_dim: DataFrame, latest_scores: DataFrame) -> DataFrame:
+    """Item rows, revenue and reviews per category and price band, to see which price levels draw complaints.
+
+    ``latest_scores`` holds one review score per order.  An order counts once
+    per category and band, however many of its items fall there.
+    """
+    band = F.when(F.col("price") > PRICE_BANDS[-1], f"over {PRICE_BANDS[-1]}")
+    for limit in reversed(PRICE_BANDS):
+        band = F.when(F.col("price") <= limit, f"up to {limit}").otherwise(band)
+    cell = ["category_name", "price_band", "order_id"]
+    per_order = (
+        items.select("order_id", "product_id", "price", band.alias("price_band"))
+        .join(products_dim.select("product_id", "category_name"), "product_id", "left")
+        .groupBy(*cell)
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("total"))
+    )
+    scored = per_order.join(latest_scores.select("order_id", "review_score"), "order_id", "left")
+    reviewed = F.count("review_score")
+    return scored.groupBy("category_name", "price_band").agg(
+        F.sum("n").alias("item_rows"),
+        F.sum("total").cast(MONEY_SUM).alias("revenue"),
+        reviewed.alias("reviewed_orders"),
+        F.avg(F.col("review_score").cast("double")).alias("mean_score"),
+        F.when(reviewed > 0, F.count_if(F.col("review_score") <= 2) / reviewed).alias("detractor_share"),
+    )
+
+
+def customer_360(customers: DataFrame, orders_fact: DataFrame, latest_scores: DataFrame) -> DataFrame:
     """Per person: accounts, orders, delivered orders, spend, first and last purchase, mean score.
 
     ``latest_scores`` holds one review score per order (the latest review).
-    Order ids are unique in the headers and every join here is a lookup, so
+    Order ids are unique in the fact and every join here is a lookup, so
     each order is one row: orders are counted directly and only accounts
     need a distinct count (one distinct aggregate plans without an expand).
     """
     per_order = (
-        orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
+        orders_fact.select("order_id", "customer_id", "order_status", "order_purchase_timestamp", "total_order_value")
         .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
-        .join(orders_fact.select("order_id", "total_order_value"), "order_id", "left")
         .join(latest_scores, "order_id", "left")
     )
     return per_order.groupBy("customer_unique_id").agg(
@@ -259,18 +304,17 @@ def customer_360(
     )
 
 
-def customer_rfm_segments(customers: DataFrame, orders: DataFrame, orders_fact: DataFrame, tiles: int = 5) -> DataFrame:
+def customer_rfm_segments(customers: DataFrame, orders_fact: DataFrame, tiles: int = 5) -> DataFrame:
     """Recency, frequency and money scores 1..tiles per buying person (delivered orders).
 
     Each score cuts all persons into equal-count tiles (earlier tiles take
     the remainder), computed with a distributed global rank.
     """
-    reference_date = orders.agg(F.max(F.to_date("order_purchase_timestamp"))).scalar()
+    reference_date = orders_fact.agg(F.max(F.to_date("order_purchase_timestamp"))).scalar()
     delivered = (
-        orders.where(F.col("order_status") == "delivered")
-        .select("order_id", "customer_id", "order_purchase_timestamp")
+        orders_fact.where(F.col("order_status") == "delivered")
+        .select("order_id", "customer_id", "order_purchase_timestamp", "total_order_value")
         .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
-        .join(orders_fact.select("order_id", "total_order_value"), "order_id", "left")
     )
     persons = delivered.groupBy("customer_unique_id").agg(
         F.datediff(reference_date, F.max(F.to_date("order_purchase_timestamp"))).alias("recency_days"),

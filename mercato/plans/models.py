@@ -32,6 +32,7 @@ from pyspark.ml.feature import (
     RegexTokenizer,
     SQLTransformer,
     StringIndexer,
+    TargetEncoder,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
@@ -107,15 +108,23 @@ def purchase_features(orders_fact: DataFrame, basket: DataFrame) -> DataFrame:
     ).fillna(0.0, subset=[c for c in PURCHASE_NUMERIC if c.startswith("basket_")])
 
 
-def _purchase_stages():
-    indexers = [
-        StringIndexer(inputCol="customer_state", outputCol="buyer_state_ix", handleInvalid="keep"),
-        StringIndexer(inputCol="main_seller_state", outputCol="seller_state_ix", handleInvalid="keep"),
-    ]
-    assemble = VectorAssembler(
-        inputCols=[*PURCHASE_NUMERIC, "buyer_state_ix", "seller_state_ix"], outputCol="features", handleInvalid="keep"
+def _category_stages(columns: dict[str, str], target: str) -> list:
+    """Each category as the smoothed mean label of its training rows, so that trees take any number of categories.
+
+    ``columns`` maps text columns to feature names; unseen values get the overall mean.
+    """
+    numbers = [f"{name}_ix" for name in columns.values()]
+    index = StringIndexer(inputCols=list(columns), outputCols=numbers, handleInvalid="keep")
+    encode = TargetEncoder(
+        inputCols=numbers, outputCols=list(columns.values()), labelCol="label", targetType=target, smoothing=20.0, handleInvalid="keep"
     )
-    return [*indexers, assemble]
+    return [index, encode]
+
+
+def _purchase_stages(target: str) -> list:
+    states = {"customer_state": "buyer_state", "main_seller_state": "seller_state"}
+    assemble = VectorAssembler(inputCols=[*PURCHASE_NUMERIC, *states.values()], outputCol="features", handleInvalid="keep")
+    return [*_category_stages(states, target), assemble]
 
 
 # --- detractor reviews --------------------------------------------------------------
@@ -160,13 +169,13 @@ def review_detractor_model(
         .withColumn("label", (F.col("review_score") <= 2).cast("double"))
     )
     stages = [
-        StringIndexer(inputCol="order_status", outputCol="status_ix", handleInvalid="keep"),
-        VectorAssembler(inputCols=[*DELIVERY_NUMERIC, "status_ix"], outputCol="features", handleInvalid="keep"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, maxBins=128, seed=7),
+        *_category_stages({"order_status": "status"}, "binary"),
+        VectorAssembler(inputCols=[*DELIVERY_NUMERIC, "status"], outputCol="features", handleInvalid="keep"),
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=7),
     ]
     train = labelled.where(_before("order_purchase_timestamp", cutoff))
     model = _save(Pipeline(stages=stages).fit(train), model_path)
-    later = labelled.where(~F.coalesce(_before("order_purchase_timestamp", cutoff), F.lit(False)))
+    later = labelled.where(~_before("order_purchase_timestamp", cutoff))
     return _probability_of_one(model.transform(later), "p_detractor").select("order_id", "p_detractor")
 
 
@@ -180,9 +189,9 @@ def late_delivery_model(
     labelled = purchase_features(
         orders_fact.where((F.col("is_delivered") == 1) & F.col("order_delivered_customer_date").isNotNull()), basket
     ).withColumn("label", F.col("is_late_delivery").cast("double"))
-    stages = [*_purchase_stages(), GBTClassifier(labelCol="label", maxIter=60, maxDepth=4, maxBins=128, seed=7)]
+    stages = [*_purchase_stages("binary"), GBTClassifier(labelCol="label", maxIter=60, maxDepth=4, seed=7)]
     model = _save(Pipeline(stages=stages).fit(labelled.where(_before("order_purchase_timestamp", cutoff))), model_path)
-    later = labelled.where(~F.coalesce(_before("order_purchase_timestamp", cutoff), F.lit(False)))
+    later = labelled.where(~_before("order_purchase_timestamp", cutoff))
     return _probability_of_one(model.transform(later), "p_late").select("order_id", "p_late")
 
 
@@ -194,11 +203,11 @@ def delivery_days_regression(
         orders_fact.where((F.col("is_delivered") == 1) & F.col("actual_lead_time_days").isNotNull()), basket
     ).withColumn("label", F.col("actual_lead_time_days").cast("double"))
     stages = [
-        *_purchase_stages(),
-        GBTRegressor(labelCol="label", lossType="absolute", maxIter=60, maxDepth=5, maxBins=128, seed=7),
+        *_purchase_stages("continuous"),
+        GBTRegressor(labelCol="label", lossType="absolute", maxIter=60, maxDepth=5, seed=7),
     ]
     model = _save(Pipeline(stages=stages).fit(labelled.where(_before("order_purchase_timestamp", cutoff))), model_path)
-    later = labelled.where(~F.coalesce(_before("order_purchase_timestamp", cutoff), F.lit(False)))
+    later = labelled.where(~_before("order_purchase_timestamp", cutoff))
     return model.transform(later).select("order_id", F.col("prediction").alias("predicted_days"))
 
 
@@ -240,7 +249,7 @@ def review_text_score_model(
     train = labelled.where(_before("review_creation_date", cutoff))
     model = _save(Pipeline(stages=stages).fit(train), model_path)
     labels = model.stages[0].labels
-    later = labelled.where(~F.coalesce(_before("review_creation_date", cutoff), F.lit(False)))
+    later = labelled.where(~_before("review_creation_date", cutoff))
     scored = IndexToString(inputCol="prediction", outputCol="predicted_band", labels=labels).transform(
         model.transform(later)
     )

@@ -118,14 +118,14 @@ def dim_geolocation(geo: DataFrame) -> DataFrame:
 def dim_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Products with the English category name, else the source name, else 'Unknown'.
 
-    The translation holds one row per source category (a fixed list, not
-    growing with the orders), so it is broadcast.
+    The translation holds one row per source category; Spark broadcasts it
+    while it is small.
     """
     t = translation.select(
         F.col("product_category_name").alias("__src"),
         F.col("product_category_name_english").alias("__english"),
     )
-    joined = products.join(F.broadcast(t), products["product_category_name"] == t["__src"], "left")
+    joined = products.join(t, products["product_category_name"] == t["__src"], "left")
     return joined.select(
         "product_id",
         F.coalesce("__english", "product_category_name", F.lit("Unknown")).alias("category_name"),

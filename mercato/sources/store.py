@@ -126,6 +126,21 @@ class TableStore:
         )
         record.coalesce(1).write.mode("errorifexists").json(os.path.join(self._table_dir(name), "_commits", stamp))
 
+    def _write_parts(self, df: DataFrame, partition: Column, snap: str) -> dict[str, str]:
+        """Write ``df`` one folder per value of ``partition``; returns the folders.
+
+        Rows are gathered by value first, so a value gets few files however
+        many tasks held its rows.  An empty table gets one folder with an empty file.
+        """
+        tagged = df.withColumn(_PART, partition.cast("string")).withColumn(_PART_COPY, F.col(_PART))
+        tagged.hint("rebalance", _PART).write.mode("errorifexists").partitionBy(_PART).parquet(snap)
+        schema = tagged.drop(_PART).schema
+        values = [r[0] for r in self.spark.read.schema(schema).parquet(snap).select(_PART_COPY).distinct().collect()]
+        if values:
+            return {str(v): os.path.join(snap, f"{_PART}={v}") for v in values}
+        self.spark.createDataFrame([], schema).coalesce(1).write.parquet(os.path.join(snap, "empty"))
+        return {"": os.path.join(snap, "empty")}
+
     def write(
         self,
         name: str,
@@ -147,11 +162,8 @@ class TableStore:
             stored = self.spark.read.parquet(snap)
             parts = None
         else:
-            tagged = df.withColumn(_PART, partition.cast("string")).withColumn(_PART_COPY, F.col(_PART))
-            tagged.write.mode("errorifexists").partitionBy(_PART).parquet(snap)
-            values = [r[0] for r in self.spark.read.parquet(snap).select(_PART_COPY).distinct().collect()]
-            parts = {str(v): os.path.join(snap, f"{_PART}={v}") for v in values}
-            stored = self._read_folders(sorted(parts.values())) if parts else df.limit(0)
+            parts = self._write_parts(df, partition, snap)
+            stored = self._read_folders(sorted(parts.values()))
         if validate is not None:
             validate(stored)
         rows = stored.count()
@@ -212,11 +224,7 @@ class TableStore:
         else:
             merged = resolve(updates if old is None else old.unionByName(updates))
         stamp, snap = self._new_snapshot(name)
-        tagged = merged.withColumn(_PART, partition.cast("string")).withColumn(_PART_COPY, F.col(_PART))
-        tagged.write.mode("errorifexists").partitionBy(_PART).parquet(snap)
-        written = {str(r[0]) for r in self.spark.read.parquet(snap).select(_PART_COPY).distinct().collect()}
-        new_manifest = {p: f for p, f in manifest.items() if p not in touched}
-        new_manifest.update({p: os.path.join(snap, f"{_PART}={p}") for p in written})
+        new_manifest = {p: f for p, f in manifest.items() if p not in touched} | self._write_parts(merged, partition, snap)
         stored = self._read_folders(sorted(new_manifest.values()))
         if validate is not None:
             validate(stored)

@@ -27,7 +27,7 @@ def _auc(scored, labels, score_col):
 
 
 def _later(df, col):
-    return df.where(~F.coalesce(F.col(col) < F.lit(CUTOFF).cast("timestamp_ntz"), F.lit(False)))
+    return df.where(F.col(col) >= F.lit(CUTOFF).cast("timestamp_ntz"))
 
 
 def test_detractor_model_auc(spark, layers):
