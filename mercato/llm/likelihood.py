@@ -251,7 +251,7 @@ def _by_counts(found: tuple, counts: Counts, log_n: np.ndarray) -> tuple:
     outside = np.append(counts.symbol, RARE)[common] == RARE
     rare = np.flatnonzero(common < 0)
     first, times = distinct_in_text(hashes[rare], text[rare])
-    sums = [np.bincount(text, own, n), np.bincount(text[outside], own[outside], n), np.bincount(text[outside], minlength=n)]
+    sums = [np.bincount(text, own, n) + 0.0, np.bincount(text[outside], own[outside], n) + 0.0, np.bincount(text[outside], minlength=n)]
     return np.bincount(text[common >= 0], minlength=n), *sums, np.bincount(text[rare][first], minlength=n), hashes[rare][first].view(np.int64), times
 
 

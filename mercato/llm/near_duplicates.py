@@ -1,7 +1,7 @@
 """Near-duplicate classes by consistent weighted sampling of TF-IDF shingles.
 
 A text is a weighted set of five-word shingles: a shingle weighs its count
-times the mean inverse document frequency of its words.  Improved consistent
+times the mean inverse document frequency (1 + log N / n) of its words.  Improved consistent
 weighted sampling draws one shingle per hash function so that two texts agree
 with the probability of their weighted Jaccard similarity; four draws make a
 band, and texts that share a band meet in a bucket.
@@ -30,8 +30,9 @@ WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, DRAWS = 11, 4
-#: Words in fewer than one of so many documents all weigh the same, which bounds the list of weights.
-RARE = 1000
+#: Words in fewer than one of so many documents all weigh the same.  It bounds the list of weights, and keeps the
+#: words of a large group of copies from weighing much less than the edits between them.
+RARE = 20
 
 _RNG = np.random.default_rng(11)
 _GAMMA = -np.log(1 - _RNG.random((2, 2, 1 << 16))).sum(axis=1).astype(np.float32)
@@ -45,10 +46,10 @@ class WordWeights:
     def __init__(self, hashes: np.ndarray, share: np.ndarray):
         order = np.argsort(hashes)
         self.common = HashSet(hashes[order])
-        self.weights = np.maximum(-np.log(share[order]), 0.05).astype(np.float32)
+        self.weights = (1 - np.log(share[order])).astype(np.float32)
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
-        out = np.full(len(hashes), np.log(RARE), np.float32)
+        out = np.full(len(hashes), 1 + np.log(RARE), np.float32)
         at, which = self.common.find(hashes)
         out[at] = self.weights[which]
         return out
