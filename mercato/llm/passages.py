@@ -22,7 +22,7 @@ from mercato.llm.text import byte_sums, range_hash, read_table, slices, text_byt
 from mercato.session import stored
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 24
 
 
 def units(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
