@@ -6,11 +6,14 @@ weighted sampling draws one shingle per hash function so that two texts agree
 with the probability of their weighted Jaccard similarity; four draws make a
 band, and texts that share a band meet in a bucket.
 
-Equal texts are reduced to one first.  In a bucket, texts are not compared
-pairwise but each with the bucket's most central one (whose other buckets are
-the fullest): edited copies differ more from each other than from their common
-original.  Each comparison reads both whole texts; similar ones are linked, and
-linked texts, whatever the bucket, form a class.
+Equal texts are reduced to one first.  In a bucket, each text is first compared
+with the most central one (whose other buckets are the fullest): edited copies
+differ more from each other than from their common original, so this joins most
+of a group at a cost that grows with its size only.  Texts of a bucket that are
+still apart are then matched by their draws, in blocks of bounded size, and
+those whose draws allow the wanted similarity are compared too.  Each
+comparison reads both whole texts; similar ones are linked, and linked texts,
+whatever the bucket, form a class.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ BANDS, DRAWS = 11, 4
 #: Words in fewer than one of so many documents all weigh the same.  It bounds the list of weights, and keeps the
 #: words of a large group of copies from weighing much less than the edits between them.
 RARE = 20
+#: Texts of a bucket whose draws are matched at once with those of another block.
+BLOCK = 2048
 
 _RNG = np.random.default_rng(11)
 _GAMMA = -np.log(1 - _RNG.random((2, 2, 1 << 16))).sum(axis=1).astype(np.float32)
@@ -78,7 +83,7 @@ def weighted_shingles(hashes: np.ndarray, bounds: np.ndarray, weights: WordWeigh
 
 
 def bands(text: np.ndarray, shingles: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts that have shingles, and (texts, BANDS) hashes of what was drawn for them."""
+    """The texts that have shingles, and (texts, BANDS) numbers that each hold 16 bits of every draw of a band."""
     own, starts = np.unique(text, return_index=True)
     log_weight, low = np.log(weights), np.uint64(0xFFFF)
     drawn = np.zeros((BANDS, len(own)), np.uint64)
@@ -92,7 +97,7 @@ def bands(text: np.ndarray, shingles: np.ndarray, weights: np.ndarray) -> tuple[
         bits = np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31)).astype(np.uint64)
         which = (u + step.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B1)) & np.uint64(0xFFFFFFFF)
         least = np.minimum.reduceat((bits << np.uint64(32)) | which, starts) & np.uint64(0xFFFFFFFF)
-        drawn[k // DRAWS] = mix(drawn[k // DRAWS] + least + np.uint64(1))
+        drawn[k // DRAWS] = drawn[k // DRAWS] << np.uint64(16) | mix(least) & low
     return own, drawn.T
 
 
@@ -116,17 +121,61 @@ def signatures(documents: DataFrame, weights: WordWeights) -> DataFrame:
     return rows.mapInArrow(sign, f"doc_id {kind}, text_id long, digest long, bands array<long>")
 
 
-def central_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (``hub``, ``digest``) to compare: each text with the most central one of each of its buckets."""
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """Buckets of more than one text: ``bucket``, ``digest`` and the text's ``place`` by how central it is."""
     keys = texts.select("digest", F.posexplode("place.bands").alias("band", "key")).select("digest", F.xxhash64("band", "key").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     keyed = keys.join(regrouped(shared), "bucket")
     central = F.sum(F.log("n")).over(Window.partitionBy("digest"))
-    keyed = stored(keyed.select("bucket", "digest", F.struct((-F.round(central, 6)).alias("rank"), "digest").alias("place")))
+    return keyed.select("bucket", "digest", F.struct((-F.round(central, 6)).alias("rank"), "digest").alias("place"))
+
+
+def central_pairs(keyed: DataFrame) -> DataFrame:
+    """Pairs (``hub``, ``digest``) to compare: each text with the most central one of each of its buckets."""
     hubs = keyed.groupBy("bucket").agg(F.min("place").alias("hub")).select("bucket", F.col("hub.digest").alias("hub"))
     return keyed.join(regrouped(hubs), "bucket").where("hub != digest").select("hub", "digest").distinct()
 
 
+def remaining_pairs(keyed: DataFrame, texts: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (``hub``, ``digest``) of a bucket's texts in different ``classes`` whose draws allow ``similarity``.
+
+    Draws agree as often as texts are similar; pairs pass from four standard
+    deviations below.  A large bucket is split into blocks by hash, and every two
+    blocks meet in a task of their own, so no task holds more than two blocks.
+    """
+    draws = BANDS * DRAWS
+    least = draws * (similarity - 4 * (similarity * (1 - similarity) / draws) ** 0.5)
+
+    def matched(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        digest, component, side = (group.column(c).to_numpy() for c in ("digest", "component", "side"))
+        drawn = group.column("bands").combine_chunks().flatten().to_numpy().view(np.uint16).reshape(-1, draws).T.copy()
+        across = len(np.unique(side)) > 1
+        hubs, others = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i in range(len(digest) - 1):
+            same = np.zeros(len(digest) - i - 1, np.uint8)
+            for draw in drawn:
+                same += draw[i + 1 :] == draw[i]
+            near = (same >= least) & (component[i + 1 :] != component[i])
+            found = i + 1 + np.flatnonzero(near & (side[i + 1 :] != side[i]) if across else near)
+            hubs.append(np.full(len(found), digest[i]))
+            others.append(digest[found])
+        a, b = np.concatenate(hubs), np.concatenate(others)
+        return pa.table({"hub": np.minimum(a, b), "digest": np.maximum(a, b)})
+
+    named = keyed.select("bucket", "digest").join(regrouped(classes), F.col("digest") == F.col("node"), "left")
+    named = stored(named.select("bucket", "digest", F.coalesce("component", "digest").alias("component")))
+    apart = named.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    members = named.join(regrouped(apart.select("bucket", blocks.alias("blocks"))), "bucket")
+    members = members.withColumn("side", F.pmod(F.xxhash64("digest"), "blocks").cast("int"))
+    members = members.join(regrouped(texts.select("digest", "place.bands")), "digest")
+    tiled = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tiled = tiled.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
+    pairs = tiled.select("bucket", "low", "high", "side", "digest", "component", "bands").groupBy("bucket", "low", "high")
+    return pairs.applyInArrow(matched, "hub long, digest long").distinct()
+
+
 def similar_pairs(pairs: DataFrame, weights: WordWeights, similarity: float) -> DataFrame:
     """Those of ``pairs`` whose texts (``hub_text``, ``text``) have at least the given weighted Jaccard similarity."""
 
@@ -147,6 +196,19 @@ def similar_pairs(pairs: DataFrame, weights: WordWeights, similarity: float) ->
     return pairs.select("hub", "digest", "hub_text", "text").mapInArrow(compare, "hub long, digest long")
 
 
+def links(pairs: DataFrame, documents: DataFrame, texts: DataFrame, weights: WordWeights, similarity: float) -> DataFrame:
+    """Those of ``pairs`` whose whole texts, fetched from ``documents``, are similar."""
+    pairs = stored(pairs)
+    needed = pairs.select("digest").union(pairs.select("hub")).distinct()
+    places = texts.join(regrouped(needed), "digest").select("digest", "place.doc_id", "place.text_id")
+    bodies = documents.withColumn("text_id", F.xxhash64("text")).alias("d").join(
+        regrouped(places).alias("p"), (F.col("d.text_id") == F.col("p.text_id")) & F.col("d.doc_id").eqNullSafe(F.col("p.doc_id"))
+    )
+    bodies = stored(bodies.select("digest", "text"))
+    compared = pairs.join(bodies, "digest").join(bodies.select(F.col("digest").alias("hub"), F.col("text").alias("hub_text")), "hub")
+    return stored(similar_pairs(compared, weights, similarity))
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Class of every document: ``doc_id``, ``text_id`` (hash of its text), ``class_key`` and ``class_id``.
 
@@ -161,16 +223,12 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     weights = word_weights(documents)
     signed = stored(signatures(documents, weights))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id", "bands")
-    texts = signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min(place).alias("place"))
-    pairs = stored(central_pairs(texts.where(F.col("place.bands").isNotNull())))
-    needed = pairs.select("digest").union(pairs.select("hub")).distinct()
-    places = texts.join(regrouped(needed), "digest").select("digest", "place.doc_id", "place.text_id")
-    bodies = documents.withColumn("text_id", F.xxhash64("text")).alias("d").join(
-        regrouped(places).alias("p"), (F.col("d.text_id") == F.col("p.text_id")) & F.col("d.doc_id").eqNullSafe(F.col("p.doc_id"))
-    )
-    bodies = stored(bodies.select("digest", "text"))
-    compared = pairs.join(bodies, "digest").join(bodies.select(F.col("digest").alias("hub"), F.col("text").alias("hub_text")), "hub")
-    classes = connected_components(similar_pairs(compared, weights, similarity), "hub", "digest")
+    texts = stored(signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min(place).alias("place")))
+    keyed = stored(shared_buckets(texts.where(F.col("place.bands").isNotNull())))
+    linked = links(central_pairs(keyed), documents, texts, weights, similarity)
+    apart = remaining_pairs(keyed, texts, connected_components(linked, "hub", "digest"), similarity)
+    linked = linked.union(links(apart, documents, texts, weights, similarity))
+    classes = connected_components(linked, "hub", "digest")
     named = texts.join(regrouped(classes), F.col("digest") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "digest").alias("component"), F.col("place.doc_id").alias("first_id")
     )

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from mercato.llm import likelihood
+from mercato.llm import likelihood, near_duplicates
 from mercato.llm.decontaminate import find_passages
 from mercato.llm.language import fit_language_model, label_languages
 from mercato.llm.licences import find_licences
@@ -187,3 +187,16 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 0.95 * 5 * len(got)
     assert [got[0][k] for k in range(1, 6)] == [600, 601, 602, 603, 604]
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("block", [2048, 16])
+def test_near_duplicates_meet_among_texts_with_a_common_passage(spark, monkeypatch, block):
+    """Sixty texts share half of their words, so buckets hold many different ones; each has one edited copy."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    passage = " ".join(f"common{i}" for i in range(120))
+    rows = []
+    for n in range(60):
+        own = [f"own{n}x{i}" for i in range(60)]
+        rows += [(2 * n, f"{passage} {' '.join(own)}"), (2 * n + 1, f"{passage} {' '.join(own[:-2])} edited{n}")]
+    classes = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in classes.collect()} == {i: i - i % 2 for i in range(120)}
