@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from mercato.operators.checks import DataCheckError
 from mercato.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
 
@@ -23,8 +24,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``data_dir`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read raw table ``name`` from ``data_dir`` with its declared schema.
+
+    A table that lacks a declared column is rejected: Spark would read the
+    column as all NULL.
+    """
+    path = table_path(data_dir, name)
+    present = {c.lower() for c in spark.read.parquet(path).columns}
+    missing = [c for c in RAW_SCHEMAS[name].names if c.lower() not in present]
+    if missing:
+        raise DataCheckError(f"{name}: missing columns {', '.join(missing)}")
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
 def load_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
