@@ -6,6 +6,9 @@ line.  Fingerprints that occur once are dropped at little cost; the positions
 of the others are extended by the lines before and after them to whole
 windows, and each window that an earlier document (or an earlier line) has too
 is deleted.  Overlapping windows join into runs of any length.
+
+A passage may also stand in fewer lines, as a paragraph does that is one line:
+one or two lines with ``min_words`` words or more are a window of their own.
 """
 
 from __future__ import annotations
@@ -16,6 +19,9 @@ from pyspark.sql import functions as F
 from mercato.llm.text import read_table
 
 MIN_LINES = 3
+MIN_WORDS = 50
+#: A word between blanks; longer stretches, as in scripts without blanks, count once for every 16 characters.
+WORD = r"\S{1,16}"
 
 
 def regrouped(df: DataFrame) -> DataFrame:
@@ -47,8 +53,29 @@ def _fingerprints(lines: Column, min_lines: int) -> Column:
     return F.when(last >= 0, F.element_at(F.transform(F.array(hashed), selected), 1))
 
 
-def repeated_windows(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """First lines of the windows that stood earlier: ``doc_id``, ``digest`` of the text, ``starts``."""
+def _wordy_windows(lines: Column, min_words: int) -> Column:
+    """Single lines and pairs of lines with at least ``min_words`` words: hash, first line and number of lines."""
+
+    def windows(counted: Column) -> Column:
+        def of(size: int) -> Column:
+            starts = F.filter(
+                F.sequence(F.lit(1), F.size(counted)),
+                lambda i: (i + size - 1 <= F.size(counted))
+                & (F.aggregate(F.slice(counted, i, F.lit(size)), F.lit(0), lambda n, x: n + x["words"]) >= min_words),
+            )
+            return F.transform(
+                starts,
+                lambda i: F.struct(F.xxhash64(F.slice(counted, i, F.lit(size))["hash"]).alias("window"), (i - 1).alias("start"), F.lit(size).alias("size")),
+            )
+
+        return F.concat(of(1), of(2))
+
+    counted = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("hash"), F.regexp_count(x, F.lit(WORD)).alias("words")))
+    return F.element_at(F.transform(F.array(counted), windows), 1)
+
+
+def repeated_windows(documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """Windows that stood earlier: ``doc_id``, ``digest`` of the text, ``found`` (``start`` and ``size`` in lines)."""
     prints = documents.select(
         "doc_id", F.xxhash64("text").alias("digest"), F.explode(_fingerprints(F.split("text", "\n"), min_lines)).alias("p")
     ).select("doc_id", "digest", "p.*")
@@ -56,16 +83,19 @@ def repeated_windows(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     windows = (
         prints.join(regrouped(shared), "fingerprint")
         .select("doc_id", "digest", "first", "around", F.explode(F.sequence(F.lit(0), F.size("around") - min_lines)).alias("i"))
-        .select(F.struct("doc_id", "digest", (F.col("first") + F.col("i")).alias("start")).alias("place"), F.xxhash64(F.slice("around", F.col("i") + 1, F.lit(min_lines))).alias("window"))
+        .select(F.struct("doc_id", "digest", (F.col("first") + F.col("i")).alias("start")).alias("place"), F.xxhash64(F.slice("around", F.col("i") + 1, F.lit(min_lines))).alias("window"), F.lit(min_lines).alias("size"))
     )
+    wordy = documents.select("doc_id", F.xxhash64("text").alias("digest"), F.explode(_wordy_windows(F.split("text", "\n"), min_words)).alias("w")).select("doc_id", "digest", "w.*")
+    again = wordy.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    windows = windows.unionByName(wordy.join(regrouped(again), "window").select(F.struct("doc_id", "digest", "start").alias("place"), "window", "size"))
     earliest = windows.groupBy("window").agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
     earliest = earliest.where(~F.col("earliest").eqNullSafe(F.col("latest"))).drop("latest")
     later = windows.join(regrouped(earliest), "window").where(~F.col("place").eqNullSafe(F.col("earliest")))
-    return later.groupBy("place.doc_id", "place.digest").agg(F.collect_set("place.start").alias("starts"))
+    return later.groupBy("place.doc_id", "place.digest").agg(F.collect_set(F.struct("place.start", "size")).alias("found"))
 
 
-def drop_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Delete every line within a run of ``min_lines`` or more lines that stood earlier.
+def drop_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """Delete every line within a run that stood earlier and has ``min_lines`` lines or ``min_words`` words.
 
     Earlier means in a document with a smaller ``doc_id`` (NULL first), or
     further up in the same one.  Returns ``document`` (a struct of all columns,
@@ -73,12 +103,12 @@ def drop_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> Dat
     stays NULL and has no lines; empty text is one empty line.  Rows with both
     the same id and the same text count as one document and are cut alike.
     """
-    cut = regrouped(repeated_windows(documents, min_lines)).select(F.col("doc_id").alias("cut_id"), "digest", "starts")
+    cut = regrouped(repeated_windows(documents, min_lines, min_words)).select(F.col("doc_id").alias("cut_id"), "digest", "found")
     columns = [F.col(f"`{c}`") for c in documents.columns]
     rows = documents.select(F.struct(*columns).alias("document"), F.xxhash64("text").alias("text_digest"))
     joined = rows.join(cut, F.col("document.doc_id").eqNullSafe(F.col("cut_id")) & (F.col("text_digest") == F.col("digest")), "left")
     lines = F.split("document.text", "\n")
-    removed = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + min_lines - 1))))
+    removed = F.array_distinct(F.flatten(F.transform("found", lambda w: F.sequence(w["start"], w["start"] + w["size"] - 1))))
     marked = joined.withColumn("removed", removed).withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
     left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("removed", i)), "\n")
     text = F.when(F.col("removed").isNull(), F.col("document.text")).otherwise(left)

@@ -84,6 +84,20 @@ def test_line_runs_of_earlier_documents_are_removed(spark, odd):
     assert drop_repeated_lines(odd.limit(0)).count() == 0
 
 
+def test_long_passages_in_one_or_two_lines_are_removed(spark):
+    whole, half, other = " ".join(prose(57, 20)), " ".join(prose(30, 21)), " ".join(prose(30, 22))
+    dense = "日本語の文" * 170  # a script without blanks
+    short = " ".join(prose(49, 23))
+    texts = {
+        1: f"a\n{whole}\nb", 2: f"c\n{whole}\nd", 3: whole, 4: f"e\n{half}\n{other}\nf", 5: f"{half}\n{other}", 6: f"{half}\ng",
+        7: dense, 8: f"h\n{dense}", 9: f"i\n{short}\nj", 10: f"k\n{short}\nl", 11: f"m\n{whole.upper()}\n{whole.upper()}",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.document.doc_id: (r.document.text, r.n_removed) for r in drop_repeated_lines(docs).collect()}
+    cut = {2: ("c\nd", 1), 3: ("", 1), 5: ("", 2), 8: ("h", 1), 11: (f"m\n{whole.upper()}", 1)}
+    assert got == {k: cut.get(k, (text, 0)) for k, text in texts.items()}
+
+
 def test_passages_match_a_plain_search(spark, odd):
     items = [(1, " ".join(prose(25, 2))), (2, "two words"), (3, None), (4, ""), (5, " ".join(prose(25, 2)))]
     docs = [(k, " ".join(prose(40, 100 + k))) for k in range(20)]
