@@ -3,7 +3,8 @@
 The network reads word after word and predicts the next in two steps, first
 its class and then the word within the class, so that no step weighs the whole
 vocabulary.  Documents run side by side in lanes; a lane's state is carried
-from window to window until its document ends.  Words outside the model's
+from window to window until its document ends.  Training reads all documents
+whole, in many tasks whose weights are averaged.  Words outside the model's
 vocabulary form one class, in which they are as likely as they are frequent in
 the training documents.
 
@@ -37,7 +38,12 @@ LANES = 512
 TOKENS_AT_ONCE = 2_000_000
 COMMON = 1_000_000
 SMOOTHING = 0.1
-SAMPLE_DOCUMENTS = 2000
+ROUNDS = 4  # of training; the weights are averaged after each
+TRAINING_LANES = 128
+TASK_TOKENS = 500_000  # a task with fewer learns too little before the weights are averaged
+LEAST_STEPS = 700  # of training on a small table, over all rounds
+WARM_UP = 20
+COMBINED = 16  # copies of the weights that are averaged in one place
 
 
 @dataclass
@@ -128,43 +134,104 @@ def predict(out: dict[str, np.ndarray], states: np.ndarray, targets: np.ndarray,
     return (score, g, d_states) if grads else score
 
 
-def fit_model(texts: pa.Array, counts: Counts, steps: int = 700, width: int = 96, seed: int = 3) -> tuple[dict, dict]:
-    """Train on ``texts`` by truncated backpropagation through time; returns the layer's and the output's weights."""
+def first_weights(counts: Counts, seed: int = 3) -> tuple[dict, dict]:
+    """Random weights of the layer, and of the output, which starts from the words' frequencies."""
     rng = np.random.default_rng(seed)
     n_classes = 2 + MODEL_WORDS // CLASS_WORDS
     layer = init_gru(rng, MODEL_WORDS + 2, UNITS)
     out = {"C": rng.normal(0, 0.1, (n_classes, UNITS)), "c": np.zeros((n_classes, 1)), "V": rng.normal(0, 0.1, (MODEL_WORDS, UNITS)), "v": np.zeros((MODEL_WORDS, 1))}
     out = {k: v.astype(np.float32) for k, v in out.items()}
     own = counts.symbol > RARE
-    out["v"][counts.symbol[own] - 2, 0] = np.log(counts.n[own])  # from the words' frequencies on
-    if not len(texts):
-        return layer, out
-    symbols, bounds, _ = model_symbols(texts, counts)
-    laid, owner = lanes(symbols, bounds, width)
-    adams = [Adam(layer), Adam(out)]
-    state, at = np.zeros((UNITS, laid.shape[1]), np.float32), 0
+    out["v"][counts.symbol[own] - 2, 0] = np.log(counts.n[own])
+    return layer, out
+
+
+def train(layer: dict, out: dict, adams: list[Adam], symbols: np.ndarray, bounds: np.ndarray, rate: float, least: int) -> None:
+    """Truncated backpropagation through time over whole texts, again from their start until ``least`` steps are made."""
+    laid, owner = lanes(symbols, bounds, TRAINING_LANES)
     inputs = np.vstack([np.full((1, laid.shape[1]), END), laid[:-1]])
-    for step in range(steps):
-        if at >= len(laid):
-            at = 0
-        seen, wanted, real = inputs[at : at + WINDOW], laid[at : at + WINDOW], owner[at : at + WINDOW].ravel() >= 0
-        at += WINDOW
-        states, kept = gru_forward(layer, seen, state, END)
-        state = states[-1]
-        flat = states.transpose(1, 0, 2).reshape(UNITS, -1)
-        if not real.any():
-            continue
-        _, g_out, d_flat = predict(out, flat[:, real], wanted.ravel()[real], grads=True)
-        d_states = np.zeros_like(flat)
-        d_states[:, real] = d_flat
-        scale = np.float32(1 / real.sum())
-        d_states = d_states.reshape(UNITS, len(seen), -1).transpose(1, 0, 2) * scale
-        rate = 0.015 * (1 - step / steps) + 0.0005
-        adams[0].step(gru_backward(layer, d_states, kept, END), rate)
-        adams[1].step({k: v * scale for k, v in g_out.items()}, rate)
+    while True:
+        state = np.zeros((UNITS, laid.shape[1]), np.float32)
+        for at in range(0, len(laid), WINDOW):
+            seen, wanted, real = inputs[at : at + WINDOW], laid[at : at + WINDOW], owner[at : at + WINDOW].ravel() >= 0
+            states, kept = gru_forward(layer, seen, state, END)
+            state = states[-1]
+            flat = states.transpose(1, 0, 2).reshape(UNITS, -1)
+            _, g_out, d_flat = predict(out, flat[:, real], wanted.ravel()[real], grads=True)
+            d_states = np.zeros_like(flat)
+            d_states[:, real] = d_flat
+            scale = np.float32(1 / real.sum())
+            d_states = d_states.reshape(UNITS, len(seen), -1).transpose(1, 0, 2) * scale
+            now = rate * min(1.0, (adams[0].steps + 1) / WARM_UP)
+            adams[0].step(gru_backward(layer, d_states, kept, END), now)
+            adams[1].step({k: v * scale for k, v in g_out.items()}, now)
+        if adams[0].steps >= least:
+            return
+
+
+def fit_model(training: DataFrame, counts: Counts) -> tuple[dict, dict]:
+    """Weights of the layer and the output, learnt from every whole ``text`` of ``training``.
+
+    In each round, tasks train copies of the weights on their own texts, and the
+    copies are averaged by their tokens.  The rounds share out a large table
+    between them; a small one is read whole in each.
+    """
+    layer, out = first_weights(counts)
+    if not counts.tokens:
+        return layer, out
+    shares = ROUNDS if counts.tokens >= ROUNDS * TASK_TOKENS else 1
+    tasks = max(1, counts.tokens // shares // TASK_TOKENS)
+
+    for turn in range(ROUNDS):
+        rate = 0.015 * (1 - turn / ROUNDS) + 0.0005
+
+        def trained(batches, layer=layer, out=out, rate=rate):
+            layer, out = ({k: v.copy() for k, v in w.items()} for w in (layer, out))
+            adams, tokens, waiting = [Adam(layer), Adam(out)], 0, []
+
+            def learn():
+                symbols, sizes = (np.concatenate(x) for x in zip(*waiting, strict=True))
+                waiting.clear()
+                train(layer, out, adams, symbols, np.concatenate([[0], np.cumsum(sizes)]), rate, LEAST_STEPS // ROUNDS)
+                return len(symbols)
+
+            for part in slices(batches):
+                symbols, bounds, _ = model_symbols(part.column("text"), counts)
+                waiting.append((symbols, np.diff(bounds)))
+                if sum(len(w[0]) for w in waiting) >= TOKENS_AT_ONCE:
+                    tokens += learn()
+            if waiting:
+                tokens += learn()
+            if tokens:
+                yield _weights_row(tokens, np.concatenate([v.ravel() for v in (*layer.values(), *out.values())]))
+
+        share = training.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == turn % shares).select("text").coalesce(tasks)
+        copies = share.mapInArrow(trained, "tokens long, weights binary")
+        if tasks > COMBINED:
+            copies = copies.repartition(COMBINED).mapInArrow(_averaged, "tokens long, weights binary")
+        for batch in _averaged(copies.toArrow().to_batches()):
+            flat, at = np.frombuffer(batch.column("weights")[0].as_py(), np.float32), 0
+            layer, out = dict(layer), dict(out)
+            for w in (layer, out):
+                for k, v in w.items():
+                    w[k], at = flat[at : at + v.size].reshape(v.shape), at + v.size
     return layer, out
 
 
+def _weights_row(tokens: int, weights: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([tokens], pa.int64()), pa.array([weights.astype(np.float32).tobytes()], pa.binary())], names=["tokens", "weights"])
+
+
+def _averaged(batches):
+    """One row with the mean of all rows' weights, by their tokens; none without rows."""
+    tokens, total = 0, 0.0
+    for batch in batches:
+        for n, weights in zip(batch.column("tokens").to_pylist(), batch.column("weights"), strict=True):
+            tokens, total = tokens + n, total + n * np.frombuffer(weights.as_py(), np.float32).astype(np.float64)
+    if tokens:
+        yield _weights_row(tokens, total / tokens)
+
+
 def model_symbols(texts: pa.Array, counts: Counts) -> tuple[np.ndarray, np.ndarray, tuple]:
     """Symbols of all texts, one END after each, where each text's start, and (hashes, bounds, common word or -1) of their words."""
     hashes, bounds = words(*text_bytes(texts), NON_SPACE)
@@ -205,9 +272,7 @@ def log_likelihoods(documents: DataFrame, training: DataFrame) -> DataFrame:
     """
     counted = stored(word_counts(training, NON_SPACE, per_document=False))
     counts = corpus_counts(counted, training.count())
-    sample = training.where(F.length("text") > 0).select(F.substring("text", 1, 50_000).alias("text"), F.xxhash64("text").alias("h"))
-    sample = sample.orderBy("h").limit(SAMPLE_DOCUMENTS).select("text").toArrow()["text"].combine_chunks()
-    layer, out = fit_model(sample, counts)
+    layer, out = fit_model(training, counts)
     kept = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"]).alias("document")
     rows = documents.select(kept, "text")
     log_n = np.log10(np.append(counts.n, 0) + SMOOTHING)  # the last one for words that are not common

@@ -180,6 +180,13 @@ def test_scores_by_frequency_are_exact(spark, odd, monkeypatch, common):
     assert all(r.score < 0 for r in scored)
 
 
+def test_model_learns_from_the_end_of_long_texts(spark):
+    text = "a" * 50_000 + " ping pong" * 2000
+    scored = log_likelihoods(spark.createDataFrame([(1, "ping pong " * 50)], "doc_id long, text string"), spark.createDataFrame([(text,)], "text string"))
+    row = scored.first()
+    assert row.score > 0.5 * row.base_score
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = [(k, v.tolist()) for k, v in enumerate(rng.normal(size=(600, 8)))]
