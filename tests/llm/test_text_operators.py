@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from mercato.llm import likelihood, near_duplicates
 from mercato.llm.decontaminate import find_passages
 from mercato.llm.language import fit_language_model, label_languages
-from mercato.llm.licences import find_licences
+from mercato.llm.licences import find_licences, licence_texts
 from mercato.llm.likelihood import log_likelihoods
 from mercato.llm.lines import drop_repeated_lines
 from mercato.llm.near_duplicates import keep_one_of_each_class, near_duplicate_classes
@@ -151,6 +151,16 @@ def test_licence_notices(spark, odd):
     assert all(r.notices == [] for r in find_licences(odd).collect())
 
 
+def test_whole_licences_and_headers_are_found(spark):
+    texts = [(licence, text) for licence, text in licence_texts() if licence in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "Apache-2.0")]
+    around = [" ".join(prose(70, 40)), " ".join(prose(90, 41))]
+    rows = [(k, f"{around[0]}\n\n{text}\n{around[1]}") for k, (_, text) in enumerate(texts)]
+    rows += [(100, f"{around[0]} Licensed under the MIT License. {around[1]}"), (101, "\n\n".join(around))]
+    found = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {r.document.doc_id: {n.licence for n in r.notices} for r in found}
+    assert got == {k: {licence} for k, (licence, _) in enumerate(texts)} | {100: {"MIT"}, 101: set()}
+
+
 def test_near_duplicates_share_a_class(spark, odd):
     base = prose(300, 9)
     edited = [w if k % 60 else "changed" for k, w in enumerate(base)]
