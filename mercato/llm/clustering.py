@@ -116,9 +116,7 @@ def cluster_vectors(
         heaps = stored(_next_heaps(blocks, heaps, centroids, drift))
         if nth == rounds:
             break
-        changed = heaps.where("changes is not null").select(F.posexplode("changes").alias("at", "change")).groupBy("at").agg(F.sum("change").alias("change"))
-        for at, change in changed.toPandas().itertuples(index=False):
-            totals.flat[at] += change
+        totals += _summed_changes(heaps, totals.shape)
         some = totals[:, 0] > 0
         moved = centroids.copy()
         moved[some] = totals[some, 1:] // totals[some, :1]
@@ -155,6 +153,22 @@ def _next_heaps(blocks: DataFrame, heaps: DataFrame | None, centroids: np.ndarra
     return (rows if first else rows.join(heaps, "block").drop("changes")).mapInArrow(scan, HEAPS)
 
 
+def _summed_changes(heaps: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """The changes of all tasks added up, in the tasks that read them first."""
+
+    def add(batches):
+        total = np.zeros(shape, np.int64)
+        for batch in batches:
+            total += batch.column("changes").flatten().to_numpy().reshape(-1, *shape).sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array([total.ravel()], pa.list_(pa.int64()))], names=["changes"])
+
+    added = heaps.where("changes is not null").select("changes").mapInArrow(add, "changes array<long>")
+    found = added.select(F.posexplode("changes").alias("at", "change")).groupBy("at").agg(F.sum("change").alias("change")).toPandas()
+    total = np.zeros(shape, np.int64)
+    total.flat[found["at"].to_numpy()] = found["change"].to_numpy()
+    return total
+
+
 def _heap_row(block: pa.Array, *lists: list | np.ndarray | None) -> pa.RecordBatch:
     kinds = (pa.int32(), pa.float64(), pa.int32(), pa.int64())
     return pa.RecordBatch.from_arrays([block, *[pa.array([x], pa.list_(kind)) for x, kind in zip(lists, kinds, strict=True)]], names=["block", "sizes", "gaps", "rows", "changes"])
