@@ -27,7 +27,8 @@ from mercato.plans.layers import Layers
 from mercato.plans.metrics import latest_review_per_order
 from mercato.session import dataset_store_root
 from mercato.streaming import jobs as S
-from mercato.sources.raw import RawTables
+from mercato.sources.raw import RawTables, csv_exports, load_csv_as_text
+from mercato.sources.schemas import RAW_TABLES
 from mercato.sources.store import TableStore
 
 
@@ -413,6 +414,20 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.load_raw_tables(RawTables(spark, data_dir), raw_store(spark, data_dir))
 
 
+def load_csv_exports(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Load the nine CSV exports (``<name>.csv``) of ``exports_dir`` as raw tables; report rows, NULLs and characters.
+
+    Nothing is stored if a file lacks a declared column, a value breaks its
+    type or width, or a key is NULL or repeated.
+    """
+    return refresh.load_csv_exports(csv_exports(spark, exports_dir), raw_store(spark, exports_dir))
+
+
+def export_type_violations(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Values in the CSV exports of ``exports_dir`` that do not fit the declared type of their column."""
+    return Q.column_type_violations({name: load_csv_as_text(spark, os.path.join(exports_dir, f"{name}.csv"), name) for name in RAW_TABLES})
+
+
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the seven warehouse tables; report their row counts."""
     return refresh.build_warehouse(RawTables(spark, data_dir), warehouse_store(spark, data_dir))

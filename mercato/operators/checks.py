@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class DataCheckError(ValueError):
@@ -127,34 +128,71 @@ def load_audit(counts: Mapping[str, DataFrame], schema_name: str = "raw") -> Dat
         for name, df in counts.items()
     ]
     audit = reduce(DataFrame.unionByName, rows)
-    return audit.withColumn(
-        "Status", F.when(F.col("Row_Count") == 0, "EMPTY - CHECK IMPORT").otherwise("OK")
-    ).orderBy(F.col("Row_Count").desc(), F.col("Table_Name").asc())
+    return audit.withColumn("Status", _status("Row_Count")).orderBy(F.col("Row_Count").desc(), F.col("Table_Name").asc())
 
 
-def type_violations(text: DataFrame, table: str, schema) -> DataFrame:
-    """Values that do not fit their declared type, per column of a text-typed table.
+def fits_type(value: Column, declared: T.DataType) -> Column:
+    """Whether text ``value`` is written as ``declared`` demands; NULL always fits.
 
-    ``text`` holds the raw values as strings (for example a CSV read with
-    every column as text).  A value violates when it is not empty and
-    ``try_cast`` to the declared type gives NULL.  One pass over the table.
+    Whole numbers have no point and 32 bits (64 for a long), decimals have a point or none and no more
+    digits before and after it than declared, and times are existing ones
+    written yyyy-MM-dd HH:mm:ss.  Nothing is rounded or trimmed to make it fit.
     """
-    aggs = []
-    checked = [f for f in schema.fields if f.dataType.simpleString() != "string"]
-    for f in checked:
-        raw = F.col(f.name)
-        bad = raw.isNotNull() & (F.trim(raw) != "") & raw.try_cast(f.dataType).isNull()
-        aggs.append(F.count_if(bad).alias(f"bad__{f.name}"))
-    if not aggs:
-        return text.sparkSession.createDataFrame([], "table_name string, column_name string, declared_type string, bad_rows bigint")
-    stats = text.agg(*aggs)
-    rows = [
-        stats.select(
-            F.lit(table).alias("table_name"),
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("declared_type"),
-            F.col(f"bad__{f.name}").alias("bad_rows"),
-        )
-        for f in checked
-    ]
-    return reduce(DataFrame.unionByName, rows).where(F.col("bad_rows") > 0)
+    if isinstance(declared, T.StringType):
+        return F.lit(True)
+    if isinstance(declared, T.DecimalType):
+        fraction = rf"(\.\d{{1,{declared.scale}}})?" if declared.scale else ""
+        pattern = rf"-?0*\d{{1,{declared.precision - declared.scale}}}{fraction}"
+    elif isinstance(declared, (T.TimestampNTZType, T.TimestampType)):
+        pattern = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
+    else:
+        pattern = r"-?\d+"
+    return value.isNull() | (value.rlike(rf"\A(?:{pattern})\z") & value.try_cast(declared).isNotNull())
+
+
+def type_misfits(text: DataFrame, table: str, schema: T.StructType) -> DataFrame:
+    """One row per value of a text-typed table that does not fit its declared type, all columns in one pass."""
+    checked = [f for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+    if not checked:
+        return text.sparkSession.createDataFrame([], "table_name string, column_name string, declared_type string, value string")
+    found = F.array(
+        *[
+            F.when(
+                ~fits_type(F.col(f.name), f.dataType),
+                F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("declared_type"), F.col(f.name).alias("value")),
+            )
+            for f in checked
+        ]
+    )
+    rows = text.select(F.explode(F.filter(found, lambda x: x.isNotNull())).alias("misfit"))
+    return rows.select(F.lit(table).alias("table_name"), "misfit.*")
+
+
+def misfit_report(misfits: DataFrame) -> DataFrame:
+    """Per column of ``type_misfits``: rows, distinct values and the smallest value.
+
+    Equal values are counted first, so a value that spoils a whole column
+    costs one row per input partition.
+    """
+    column = ["table_name", "column_name", "declared_type"]
+    values = misfits.groupBy(*column, "value").agg(F.count(F.lit(1)).alias("n"))
+    return values.groupBy(*column).agg(F.sum("n").alias("bad_rows"), F.count(F.lit(1)).alias("bad_values"), F.min("value").alias("example"))
+
+
+def content_audit(tables: Mapping[str, DataFrame], schema_name: str = "raw") -> DataFrame:
+    """Per table: rows, status, NULLs in all columns and characters in all text columns, each in one pass.
+
+    Equal figures before and after a load show that no text was lost or altered on the way.
+    """
+    total = lambda columns: F.coalesce(F.sum(reduce(lambda a, b: a + b, columns, F.lit(0).cast("long"))), F.lit(0).cast("long"))
+    audits = []
+    for name, df in tables.items():
+        nulls = [F.col(c).isNull().cast("long") for c in df.columns]
+        characters = [F.coalesce(F.char_length(f.name), F.lit(0)).cast("long") for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        counted = df.agg(F.count(F.lit(1)).alias("Row_Count"), total(nulls).alias("Null_Values"), total(characters).alias("Text_Characters"))
+        audits.append(counted.select(F.lit(name).alias("Table_Name"), F.lit(schema_name).alias("Schema_Name"), "Row_Count", _status("Row_Count").alias("Status"), "Null_Values", "Text_Characters"))
+    return reduce(DataFrame.unionByName, audits)
+
+
+def _status(rows: str) -> Column:
+    return F.when(F.col(rows) == 0, "EMPTY - CHECK IMPORT").otherwise("OK")

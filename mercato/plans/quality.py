@@ -7,16 +7,17 @@ quarantine before they distort delivery or location analyses.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import haversine_km
-from mercato.operators.checks import key_violations, orphan_counts, width_violations
+from mercato.operators.checks import key_violations, misfit_report, orphan_counts, type_misfits, width_violations
 from mercato.plans.warehouse import zip_centroids
 from mercato.sources.raw import RawTables
-from mercato.sources.schemas import CHECKED_KEYS, COLUMN_WIDTHS, REFERENCES
+from mercato.sources.schemas import CHECKED_KEYS, COLUMN_WIDTHS, RAW_SCHEMAS, REFERENCES
 
 
 def all_key_violations(raw: RawTables) -> DataFrame:
@@ -31,6 +32,16 @@ def all_width_violations(raw: RawTables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def column_type_violations(texts: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column of the raw tables, given as text: the values that do not fit its declared type.
+
+    Run it on ``load_csv_as_text`` before a load to see everything that is wrong with an
+    export; the load itself stops at the first such value.
+    """
+    misfits = [type_misfits(texts[name], name, schema) for name, schema in RAW_SCHEMAS.items() if name in texts]
+    return misfit_report(reduce(DataFrame.unionByName, misfits))
+
+
 def all_orphan_references(raw: RawTables) -> DataFrame:
     """Rows per parent reference that find no parent row (nine relations)."""
     parts = [

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import month_key
-from mercato.operators.checks import DataCheckError, load_audit, require_key, require_widths
+from mercato.operators.checks import DataCheckError, content_audit, load_audit, require_key, require_widths
 from mercato.plans import analyses as A
 from mercato.plans import warehouse as W
 from mercato.plans.layers import Layers
@@ -75,13 +75,22 @@ def load_raw_tables(raw: RawTables, store: TableStore) -> DataFrame:
     need); only if every table passes are all nine committed, so a bad value
     anywhere stores nothing.  The audit counts the stored tables.
     """
+    return load_audit(store_raw_tables(raw, store))
+
+
+def load_csv_exports(raw: RawTables, store: TableStore) -> DataFrame:
+    """Check and store the nine raw tables of a CSV export; return an audit of rows, NULLs and characters."""
+    return content_audit(store_raw_tables(raw, store))
+
+
+def store_raw_tables(raw: RawTables, store: TableStore) -> dict[str, DataFrame]:
+    """Store the nine raw tables if all keep the declared widths and keys, or none of them."""
     staged = {name: store.stage(name, raw[name]) for name in RAW_TABLES}
     for name, (_, _, snap) in staged.items():
         require_widths(snap, name, COLUMN_WIDTHS.get(name, {}))
         if name in RAW_KEYS:
             require_key(snap, name, RAW_KEYS[name])
-    stored = {name: store.commit_staged(name, handle) for name, handle in staged.items()}
-    return load_audit(stored)
+    return {name: store.commit_staged(name, handle) for name, handle in staged.items()}
 
 
 def stored_raw(store: TableStore) -> RawTables:

@@ -11,10 +11,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.operators.checks import DataCheckError
+from mercato.operators.checks import DataCheckError, fits_type
 from mercato.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
 
@@ -23,43 +24,78 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def _require_columns(name: str, present: list[str]) -> None:
+    known = {c.lower() for c in present}
+    missing = [c for c in RAW_SCHEMAS[name].names if c.lower() not in known]
+    if missing:
+        raise DataCheckError(f"{name}: missing columns {', '.join(missing)}")
+
+
 def read_parquet_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``data_dir`` with its declared schema.
 
     A table that lacks a declared column is rejected: Spark would read the
-    column as all NULL.
+    column as all NULL.  The files' schema is read once; only where it differs
+    from the declared one is the table opened again under that.
     """
-    path = table_path(data_dir, name)
-    present = {c.lower() for c in spark.read.parquet(path).columns}
-    missing = [c for c in RAW_SCHEMAS[name].names if c.lower() not in present]
-    if missing:
-        raise DataCheckError(f"{name}: missing columns {', '.join(missing)}")
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    path, declared = table_path(data_dir, name), RAW_SCHEMAS[name]
+    table = spark.read.parquet(path)
+    _require_columns(name, table.columns)
+    types = {f.name: f.dataType for f in table.schema.fields}
+    if all(types.get(f.name) == f.dataType for f in declared.fields):
+        return table.select(*declared.names)
+    return spark.read.schema(declared).parquet(path)
 
 
-def load_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a quoted, comma-separated export with a header into declared types.
-
-    Review text carries quoted commas, doubled quotes and line breaks, so the
-    review file is read in multi-line mode (which cannot split one file across
-    tasks); the others are split freely.  Malformed records fail the read.
-    Spark's CSV parser turns a CR LF inside a quoted field into LF; exports
-    that must keep such text byte for byte should be converted to Parquet at
-    the source.
+#: Stands for nothing in CSV files, so that empty text in quotes is not taken for a missing value.
+_NEVER = "\x01\x01"
+
+
+def load_csv_as_text(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """An export (a file or a folder of files) with every declared column as text, exactly as written.
+
+    Nothing between two commas is NULL, quotes around nothing are empty text;
+    blanks and leading zeros stay.  Every file starts with a header: declared
+    columns are found by name, others are ignored, and a missing one is an
+    error.  Files of one folder must have the same header.
+
+    Review text holds line breaks, so review files are read in multi-line
+    mode, one task per file; the others are split freely.  Line breaks in text
+    stay as they are, except that CR LF becomes LF in a file whose own lines
+    end in CR LF.
     """
-    reader = (
-        spark.read.schema(RAW_SCHEMAS[name])
-        .option("header", True)
+    text = (
+        spark.read.option("header", True)
+        .option("enforceSchema", False)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", _NEVER)
+        .option("multiLine", name == "order_reviews")
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .csv(path)
     )
-    if name == "order_reviews":
-        reader = reader.option("multiLine", True)
-    return reader.csv(path)
+    _require_columns(name, text.columns)
+    return text.select(*RAW_SCHEMAS[name].names)
+
+
+def load_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """An export in its declared types; a value that does not fit its type fails the read and is named in the error."""
+
+    def typed(field: T.StructField) -> Column:
+        value = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            return value
+        refused = F.raise_error(F.concat(F.lit(f"{name}.{field.name} is no {field.dataType.simpleString()}: "), value))
+        return F.when(fits_type(value, field.dataType), value.try_cast(field.dataType)).otherwise(refused.cast(field.dataType)).alias(field.name)
+
+    return load_csv_as_text(spark, path, name).select(*[typed(f) for f in RAW_SCHEMAS[name].fields])
+
+
+def csv_exports(spark: SparkSession, folder: str) -> RawTables:
+    """The nine tables of ``folder``, each from ``<name>.csv`` (a file or a folder of files)."""
+    return RawTables(spark, None, {name: load_csv(spark, os.path.join(folder, f"{name}.csv"), name) for name in RAW_TABLES})
 
 
 class RawTables:
@@ -142,11 +178,3 @@ def load_category_translation(spark: SparkSession, path: str) -> DataFrame:
     """Source category name to English name."""
     return load_csv(spark, path, "category_translation")
 
-
-def load_csv_as_text(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read an export with every column as a string, for type checks before loading."""
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in RAW_SCHEMAS[name].fields])
-    reader = spark.read.schema(text_schema).option("header", True).option("quote", '"').option("escape", '"')
-    if name == "order_reviews":
-        reader = reader.option("multiLine", True)
-    return reader.csv(path)

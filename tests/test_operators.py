@@ -231,7 +231,7 @@ def load_csv_like(spark, folder):
 
 
 def test_type_violations_and_catalog_names(spark, scratch):
-    from mercato.operators.checks import type_violations
+    from mercato.operators.checks import misfit_report, type_misfits
     from mercato.sources.catalog import register_table
     from mercato.sources.raw import load_csv_as_text
     from mercato.sources.schemas import RAW_SCHEMAS
@@ -243,7 +243,7 @@ def test_type_violations_and_catalog_names(spark, scratch):
         fh.write("o1,1,p,s,2023-01-01 10:00:00,10.50,1.00\n")
         fh.write("o1,x,p,s,not a time,12345678901.00,\n")
     text = load_csv_as_text(spark, path, "order_items")
-    got = {r.column_name: r.bad_rows for r in type_violations(text, "order_items", RAW_SCHEMAS["order_items"]).collect()}
+    got = {r.column_name: r.bad_rows for r in misfit_report(type_misfits(text, "order_items", RAW_SCHEMAS["order_items"])).collect()}
     assert got == {"order_item_id": 1, "shipping_limit_date": 1, "price": 1}
 
     store = TableStore(spark, tempfile.mkdtemp(prefix="cat-", dir=scratch))
