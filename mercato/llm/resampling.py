@@ -34,8 +34,8 @@ BUCKETS = 10_000
 MIN_WORDS = 20
 PERCENT = 10
 SEED = 2024
-DIGIT_BITS = 12
-TILE_ROWS = 1 << 18
+DIGIT_BITS = 10
+TILE_ROWS = 1 << 13
 
 _WORDS_ONLY = bytes(int(b) or 32 for b in ALNUM)
 
