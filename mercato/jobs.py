@@ -21,12 +21,13 @@ from mercato.plans import insights as I
 from mercato.plans import models as ML
 from mercato.plans import networks as N
 from mercato.plans import quality as Q
-from mercato.plans import refresh, reports
+from mercato.plans import backlog, baskets, places, refresh, reports
 from mercato.plans import warehouse as W
 from mercato.plans.layers import Layers
 from mercato.plans.metrics import latest_review_per_order
 from mercato.session import dataset_store_root
 from mercato.streaming import jobs as S
+from mercato.sources.catalog import published_objects
 from mercato.sources.raw import RawTables, csv_exports, load_csv_as_text
 from mercato.sources.schemas import RAW_TABLES
 from mercato.sources.store import TableStore
@@ -433,6 +434,13 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.build_warehouse(RawTables(spark, data_dir), warehouse_store(spark, data_dir))
 
 
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and publish it in the schema ``dwh``; report what another session sees there."""
+    build_warehouse(spark, data_dir)
+    names = refresh.publish_warehouse(warehouse_store(spark, data_dir))
+    return published_objects(spark.newSession(), "dwh", names)
+
+
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and build again after a possibly stopped run; equals one clean run."""
     return refresh.rebuild(RawTables(spark, data_dir), raw_store(spark, data_dir), warehouse_store(spark, data_dir))
@@ -446,6 +454,32 @@ def business_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.business_report_pack(layers, out)
 
 
+# --- baskets, backlog and places ------------------------------------------------------------------
+
+
+def frequently_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products most often bought together with each product."""
+    return baskets.frequently_bought_together(RawTables(spark, data_dir)["order_items"])
+
+
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders waiting for approval, for the carrier or in transit at the end of every day."""
+    return backlog.daily_order_backlog(RawTables(spark, data_dir)["order_headers"])
+
+
+def clean_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean name for every spelling of a city in the buyer, seller and location tables."""
+    raw = RawTables(spark, data_dir)
+    return places.clean_city_names(raw["customers"], raw["sellers"], raw["geolocation"])
+
+
+def person_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store each person's addresses as dated periods."""
+    raw = RawTables(spark, data_dir)
+    built = places.person_address_history(raw["customers"], raw["order_headers"])
+    return _store_keyed(spark, data_dir, "person_address_history", built, ("customer_unique_id", "period_no"))
+
+
 # --- streaming ----------------------------------------------------------------------------------
 
 # Layout version of the stream folders; a change of a stream's plan gets a new
@@ -552,6 +586,11 @@ def review_text_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ML.review_text_score_model(layers.dim_reviews, _model_path(spark, data_dir, "review_text"))
 
 
+def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of the coming six months, learnt from the months before."""
+    return ML.monthly_revenue_forecast(_layers(spark, data_dir).fact_orders_measures, model_path=_model_path(spark, data_dir, "monthly_revenue"))
+
+
 def buyer_zone_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery zones from buyer zip centroids weighted by orders."""
     layers = _layers(spark, data_dir)

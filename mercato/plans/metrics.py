@@ -163,3 +163,21 @@ def order_metrics_one_review(
 ) -> DataFrame:
     """The order-metrics view with exactly one row per order (latest review)."""
     return _metrics_rows(orders_fact, categories, latest_review_per_order(reviews_dim))
+
+
+#: The order-metrics view in SQL, over folders of the warehouse tables it names.  A catalog can only keep a view as
+#: text; read by folder, it shows the version it was last pointed at in every session, whatever a session has cached.
+ORDER_METRICS_VIEW = """
+SELECT f.order_id, f.customer_id, f.order_status, to_date(f.order_purchase_timestamp) AS purchase_date,
+       f.order_purchase_timestamp AS purchase_ts, f.order_approved_at AS approved_ts,
+       f.order_delivered_carrier_date AS carrier_ts, f.order_delivered_customer_date AS delivered_ts,
+       f.order_estimated_delivery_date AS estimated_ts, f.customer_city, f.customer_state, c.category_name,
+       f.total_order_value AS gmv, f.total_freight, f.items_count, f.actual_lead_time_days, f.delivery_gap_days,
+       f.is_late_delivery, r.review_score,
+       CASE WHEN r.review_score <= 2 THEN 'Detractor' WHEN r.review_score >= 4 THEN 'Promoter' ELSE 'Passive' END AS nps_bucket
+FROM parquet.`{fact_orders}` f
+LEFT JOIN (SELECT i.order_id, min_by(p.category_name, struct(i.price IS NULL, -i.price, i.order_item_id)) AS category_name
+           FROM parquet.`{fact_order_items}` i JOIN parquet.`{dim_products}` p ON i.product_id = p.product_id
+           GROUP BY i.order_id) c ON f.order_id = c.order_id
+LEFT JOIN (SELECT order_id, review_score FROM parquet.`{dim_reviews}` WHERE order_id IS NOT NULL) r ON f.order_id = r.order_id
+"""

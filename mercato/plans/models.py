@@ -15,6 +15,8 @@ traced to the model that produced it.
   purchase-time features, absolute-error boosting.
 * ``review_text_score_model`` -- low, mid or high score band from the review
   title and message alone (word and word-pair TF-IDF, multinomial regression).
+* ``monthly_revenue_forecast`` -- revenue of the coming months, from a trend
+  and a season fitted to the past ones.
 * ``buyer_zone_clustering`` -- delivery zones from buyer zip centroids,
   weighted by orders (k-means).
 """
@@ -36,11 +38,11 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import days_between, haversine_km, is_blank
+from mercato.functions.columns import days_between, haversine_km, is_blank, month_index, month_key
 
 CUTOFF = "2023-07-01 00:00:00"
 
@@ -112,13 +114,16 @@ def _category_stages(columns: dict[str, str], target: str) -> list:
     """Each category as the smoothed mean label of its training rows, so that trees take any number of categories.
 
     ``columns`` maps text columns to feature names; unseen values get the overall mean.
+    The encoder marks its output as category numbers, which trees would cut to
+    whole ones; adding zero leaves plain numbers.
     """
-    numbers = [f"{name}_ix" for name in columns.values()]
+    numbers, means = [f"{name}_ix" for name in columns.values()], [f"{name}_mean" for name in columns.values()]
     index = StringIndexer(inputCols=list(columns), outputCols=numbers, handleInvalid="keep")
     encode = TargetEncoder(
-        inputCols=numbers, outputCols=list(columns.values()), labelCol="label", targetType=target, smoothing=20.0, handleInvalid="keep"
+        inputCols=numbers, outputCols=means, labelCol="label", targetType=target, smoothing=20.0, handleInvalid="keep"
     )
-    return [index, encode]
+    plain = ", ".join(f"{mean} + 0D AS {name}" for mean, name in zip(means, columns.values(), strict=True))
+    return [index, encode, SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__")]
 
 
 def _purchase_stages(target: str) -> list:
@@ -256,6 +261,42 @@ def review_text_score_model(
     return scored.select("review_id", F.col("predicted_band").alias("band"))
 
 
+# --- revenue forecast ------------------------------------------------------------------------
+
+#: How many months' evidence it takes to move a month of the year half way from the trend.
+SEASON_PRIOR = 4.0
+
+
+def monthly_revenue_forecast(orders_fact: DataFrame, months: int = 6, model_path: str | None = None, cutoff: str = CUTOFF) -> DataFrame:
+    """Revenue of delivered orders in each of the ``months`` months from ``cutoff`` (a month's first moment).
+
+    A linear regression on the month's number and on the month of the year,
+    learnt from the revenue of all earlier months; months without sales count as zero.
+    With two or three years of history each month of the year was seen a few
+    times only, so its deviation from the trend is shrunk.  Without any history
+    the forecast is zero.
+    """
+    spark = orders_fact.sparkSession
+    delivered = orders_fact.where((F.col("is_delivered") == 1) & _before("order_purchase_timestamp", cutoff))
+    sums = delivered.groupBy(month_index("order_purchase_timestamp").alias("month_no")).agg(F.sum("total_order_value").cast("double").alias("revenue"))
+    start = spark.range(1).select(month_index(F.lit(cutoff).cast("timestamp_ntz"))).first()[0]
+    past = {r.month_no: r.revenue or 0.0 for r in sums.collect()}  # one row per month of history
+    ahead = spark.range(months).select((F.lit(start) + F.col("id")).cast("int").alias("month_no"), F.add_months(F.lit(cutoff[:10]).cast("date"), F.col("id").cast("int")).alias("first_day"))
+    if not past:
+        return ahead.select(month_key("first_day").alias("month"), F.lit(0.0).alias("predicted_revenue"))
+    history = spark.createDataFrame([(m, past.get(m, 0.0)) for m in range(min(past), start)], "month_no int, revenue double")
+    scale = history.agg(F.stddev_pop("revenue")).first()[0] or 1.0
+    seasons = ", ".join(f"double(month_no % 12 = {m}) AS season_{m}" for m in range(12))
+    stages = [
+        SQLTransformer(statement=f"SELECT *, double(month_no - {start}) AS trend, {seasons} FROM __THIS__"),
+        VectorAssembler(inputCols=["trend", *[f"season_{m}" for m in range(12)]], outputCol="features"),
+        LinearRegression(labelCol="label", regParam=SEASON_PRIOR / history.count(), standardization=False, solver="normal"),
+        SQLTransformer(statement=f"SELECT *, greatest(prediction * {scale!r}D, 0D) AS predicted_revenue FROM __THIS__"),
+    ]
+    model = _save(Pipeline(stages=stages).fit(history.withColumn("label", F.col("revenue") / scale)), model_path)
+    return model.transform(ahead).select(month_key("first_day").alias("month"), "predicted_revenue")
+
+
 # --- buyer zones ----------------------------------------------------------------------------------
 
 

@@ -30,7 +30,9 @@ from mercato.operators.checks import DataCheckError, content_audit, load_audit,
 from mercato.plans import analyses as A
 from mercato.plans import warehouse as W
 from mercato.plans.layers import Layers
+from mercato.plans.metrics import ORDER_METRICS_VIEW
 from mercato.plans.reports import REPORT_FORMATS, export_csv, format_columns
+from mercato.sources.catalog import is_published, register_table, table_folder
 from mercato.sources.raw import RawTables
 from mercato.sources.schemas import COLUMN_WIDTHS, RAW_KEYS, RAW_TABLES
 from mercato.sources.store import TableStore
@@ -105,7 +107,8 @@ def build_warehouse(raw: RawTables, store: TableStore) -> DataFrame:
     its previous version; tables stored before it keep their new version.
     The order fact is stored by purchase month and the item fact in buckets
     of order ids, the layout :func:`merge_order_batch` upserts into, so a
-    full build can be followed by incremental batches.
+    full build can be followed by incremental batches.  Names under which
+    this store's tables are published move to the new versions.
     """
     layers = Layers(raw)
     counts = []
@@ -115,9 +118,32 @@ def build_warehouse(raw: RawTables, store: TableStore) -> DataFrame:
             name, built, validate=lambda df, n=name, k=keys: require_key(df, n, k), partition=storage_partition(name)
         )
         counts.append(stored.agg(F.count(F.lit(1)).alias("Rows")).select(F.lit(label).alias("TableName"), "Rows"))
+    follow_rebuild(store)
     return reduce(DataFrame.unionByName, counts)
 
 
+METRICS_VIEW = "vw_order_metrics"
+
+
+def publish_warehouse(store: TableStore, schema: str = "dwh") -> list[str]:
+    """Give the stored warehouse tables and the order-metrics view lasting names in ``schema``; returns the names.
+
+    The view reads the tables and is no copy.  Publishing again moves the names to the newest versions.
+    """
+    tables = [name for name, _, _ in WAREHOUSE_KEYS]
+    for name in tables:
+        register_table(store.spark, store, name, schema, storage_partition(name))
+    folders = {name: table_folder(store, name) for name in tables}
+    store.spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{METRICS_VIEW}` AS {ORDER_METRICS_VIEW.format(**folders)}")
+    return [*tables, METRICS_VIEW]
+
+
+def follow_rebuild(store: TableStore, schema: str = "dwh") -> None:
+    """Move published names to the newest versions, if they point into this store."""
+    if is_published(store.spark, store, "fact_orders", schema):
+        publish_warehouse(store, schema)
+
+
 def rebuild(raw: RawTables, raw_store: TableStore, warehouse: TableStore) -> DataFrame:
     """Load and build again, ending in the state of one clean run.
 

@@ -101,6 +101,13 @@ class TableStore:
             return {"": commit["snapshot"]}
         return json.loads(commit["parts"])
 
+    def folders(self, name: str) -> dict[str, str]:
+        """Folder of each partition value of ``name``'s current version; '' for a table in one folder."""
+        manifest = self._manifest(name)
+        if manifest is None:
+            raise KeyError(f"table {name!r} has no committed snapshot under {self.root}")
+        return manifest
+
     def exists(self, name: str) -> bool:
         return self._newest_commit(name) is not None
 
@@ -111,10 +118,7 @@ class TableStore:
         return df
 
     def read(self, name: str) -> DataFrame:
-        manifest = self._manifest(name)
-        if manifest is None:
-            raise KeyError(f"table {name!r} has no committed snapshot under {self.root}")
-        return self._read_folders(sorted(manifest.values()))
+        return self._read_folders(sorted(self.folders(name).values()))
 
     def _new_snapshot(self, name: str) -> tuple[str, str]:
         stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
