@@ -294,7 +294,8 @@ def delivery_estimate_calibration(spark: SparkSession, data_dir: str) -> DataFra
 def category_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item rows, revenue and review scores per category and price band."""
     layers = _layers(spark, data_dir)
-    return I.category_price_bands(layers.raw["order_items"], layers.dim_products, latest_review_per_order(layers.review_scores))
+    scores = latest_review_per_order(layers.review_scores).join(layers.raw["order_headers"].select("order_id"), "order_id", "left_semi")
+    return I.category_price_bands(layers.raw["order_items"], layers.dim_products, scores)
 
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:

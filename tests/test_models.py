@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from mercato import jobs
 from mercato.plans.layers import Layers
 from mercato.plans.metrics import latest_review_per_order
-from mercato.plans.models import CUTOFF, score_band
+from mercato.plans.models import CUTOFF, _category_stages, monthly_revenue_forecast, score_band
 from mercato.sources.raw import RawTables
 from tests.conftest import data_dir
 
@@ -78,3 +82,30 @@ def test_buyer_zones_cover_located_zips(spark, layers):
     zones = jobs.buyer_zone_clustering(spark, data_dir(SCALE))
     assert zones.select("zip_code").distinct().count() == zones.count() > 0
     assert zones.where(F.col("zone").isNull()).count() == 0
+
+
+def test_a_decisive_category_decides(spark):
+    states = [f"state {i}" for i in range(40)]  # more than a tree's 32 bins
+    rows = [(s, float(k % 7), float(i % 2)) for i, s in enumerate(states) for k in range(30)]
+    df = spark.createDataFrame(rows, "state string, noise double, label double")
+    assemble = VectorAssembler(inputCols=["noise", "place"], outputCol="features")
+    for model in (GBTClassifier(maxIter=5, seed=1), GBTRegressor(maxIter=5, seed=1)):
+        kind = "binary" if isinstance(model, GBTClassifier) else "continuous"
+        fitted = Pipeline(stages=[*_category_stages({"state": "place"}, kind), assemble, model]).fit(df)
+        assert fitted.transform(df).where(F.abs(F.col("prediction") - F.col("label")) > 0.2).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecast_beats_last_year(spark, scale):
+    forecast = {r.month: r.predicted_revenue for r in jobs.monthly_revenue_forecast(spark, data_dir(scale)).collect()}
+    assert sorted(forecast) == [f"2023-{m:02d}" for m in range(7, 13)] and min(forecast.values()) >= 0
+    fact = Layers(RawTables(spark, data_dir(scale))).fact_orders_measures.where("is_delivered = 1")
+    sums = fact.groupBy(F.date_format("order_purchase_timestamp", "yyyy-MM").alias("m")).agg(F.sum("total_order_value").alias("r"))
+    real = {r.m: float(r.r) for r in sums.collect()}
+    error = sum(abs(forecast[m] - real[m]) for m in forecast)
+    assert error <= 0.85 * sum(abs(real[m.replace("2023", "2022")] - real[m]) for m in forecast)
+
+
+def test_forecast_without_history_is_zero(spark):
+    fact = Layers(RawTables(spark, data_dir("sf0.001"))).fact_orders_measures.limit(0)
+    assert {r.predicted_revenue for r in monthly_revenue_forecast(fact).collect()} == {0.0}
