@@ -10,10 +10,10 @@ Equal texts are reduced to one first.  In a bucket, each text is first compared
 with the most central one (whose other buckets are the fullest): edited copies
 differ more from each other than from their common original, so this joins most
 of a group at a cost that grows with its size only.  Texts of a bucket that are
-still apart are then matched by their draws, in blocks of bounded size, and
-those whose draws allow the wanted similarity are compared too.  Each
-comparison reads both whole texts; similar ones are linked, and linked texts,
-whatever the bucket, form a class.
+still apart then meet in blocks of bounded size, where those whose draws and
+weights allow the wanted similarity are compared too.  A block returns only links
+that join two classes, fewer than it has texts.  Each comparison reads both whole
+texts; linked texts, whatever the bucket, form a class.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ BANDS, DRAWS = 11, 4
 #: Words in fewer than one of so many documents all weigh the same.  It bounds the list of weights, and keeps the
 #: words of a large group of copies from weighing much less than the edits between them.
 RARE = 20
-#: Texts of a bucket whose draws are matched at once with those of another block.
-BLOCK = 2048
+#: Texts of a bucket, and their bytes, that are compared at once with those of another block.
+BLOCK, BLOCK_BYTES = 1024, 1 << 22
 
 _RNG = np.random.default_rng(11)
 _GAMMA = -np.log(1 - _RNG.random((2, 2, 1 << 16))).sum(axis=1).astype(np.float32)
@@ -102,32 +102,35 @@ def bands(text: np.ndarray, shingles: np.ndarray, weights: np.ndarray) -> tuple[
 
 
 def signatures(documents: DataFrame, weights: WordWeights) -> DataFrame:
-    """``doc_id``, ``text_id``, ``digest`` of the words (NULL without words) and ``bands`` (NULL below five words)."""
+    """``doc_id``, ``text_id``, ``digest`` of the words (NULL without words), ``bytes`` and ``bands`` (empty below five words)."""
 
     def sign(batches):
         for part in slices(batches):
-            hashes, bounds = words(*text_bytes(part.column("text")))
+            data, ends = text_bytes(part.column("text"))
+            hashes, bounds = words(data, ends)
             digest = range_hash(prefix_sums(hashes), bounds[:-1], bounds[1:]).view(np.int64)
             own, drawn = bands(*weighted_shingles(hashes, bounds, weights)) if len(hashes) >= SHINGLE else (np.zeros(0, np.int64), np.zeros((0, BANDS), np.uint64))
             has = np.zeros(part.num_rows + 1, np.int64)
             has[own + 1] = BANDS
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum(has), pa.int32()), pa.array(np.ascontiguousarray(drawn).reshape(-1).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("text_id"), pa.array(digest, mask=np.diff(bounds) == 0), lists], names=["doc_id", "text_id", "digest", "bands"]
+                [part.column("doc_id"), part.column("text_id"), pa.array(digest, mask=np.diff(bounds) == 0), pa.array(np.diff(ends)), lists],
+                names=["doc_id", "text_id", "digest", "bytes", "bands"],
             )
 
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"doc_id {kind}, text_id long, digest long, bands array<long>")
+    return rows.mapInArrow(sign, f"doc_id {kind}, text_id long, digest long, bytes long, bands array<long>")
 
 
 def shared_buckets(texts: DataFrame) -> DataFrame:
-    """Buckets of more than one text: ``bucket``, ``digest`` and the text's ``place`` by how central it is."""
-    keys = texts.select("digest", F.posexplode("place.bands").alias("band", "key")).select("digest", F.xxhash64("band", "key").alias("bucket"))
+    """Buckets of more than one text: ``bucket``, ``band``, ``digest``, ``bytes`` and the text's ``place`` by how central it is."""
+    keys = texts.select("digest", "place.bytes", F.posexplode("place.bands").alias("band", "key"))
+    keys = keys.select("digest", "bytes", "band", F.xxhash64("band", "key").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     keyed = keys.join(regrouped(shared), "bucket")
     central = F.sum(F.log("n")).over(Window.partitionBy("digest"))
-    return keyed.select("bucket", "digest", F.struct((-F.round(central, 6)).alias("rank"), "digest").alias("place"))
+    return keyed.select("bucket", "band", "digest", "bytes", F.struct((-F.round(central, 6)).alias("rank"), "digest").alias("place"))
 
 
 def central_pairs(keyed: DataFrame) -> DataFrame:
@@ -136,44 +139,63 @@ def central_pairs(keyed: DataFrame) -> DataFrame:
     return keyed.join(regrouped(hubs), "bucket").where("hub != digest").select("hub", "digest").distinct()
 
 
-def remaining_pairs(keyed: DataFrame, texts: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (``hub``, ``digest``) of a bucket's texts in different ``classes`` whose draws allow ``similarity``.
+def remaining_links(keyed: DataFrame, texts: DataFrame, documents: DataFrame, classes: DataFrame, weights: WordWeights, similarity: float) -> DataFrame:
+    """Links (``hub``, ``digest``) of at least ``similarity`` that join different ``classes`` within a bucket.
 
-    Draws agree as often as texts are similar; pairs pass from four standard
-    deviations below.  A large bucket is split into blocks by hash, and every two
-    blocks meet in a task of their own, so no task holds more than two blocks.
+    Draws agree as often as texts are similar; pairs are compared from four
+    standard deviations below, in the first bucket they share.  A large bucket
+    is split into blocks by hash, and every two blocks meet in a task of their
+    own, so no task holds more than two blocks.
     """
     draws = BANDS * DRAWS
     least = draws * (similarity - 4 * (similarity * (1 - similarity) / draws) ** 0.5)
 
-    def matched(group: pa.Table) -> pa.Table:
+    def joined(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         digest, component, side = (group.column(c).to_numpy() for c in ("digest", "component", "side"))
-        drawn = group.column("bands").combine_chunks().flatten().to_numpy().view(np.uint16).reshape(-1, draws).T.copy()
-        across = len(np.unique(side)) > 1
-        hubs, others = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for i in range(len(digest) - 1):
-            same = np.zeros(len(digest) - i - 1, np.uint8)
-            for draw in drawn:
-                same += draw[i + 1 :] == draw[i]
-            near = (same >= least) & (component[i + 1 :] != component[i])
-            found = i + 1 + np.flatnonzero(near & (side[i + 1 :] != side[i]) if across else near)
-            hubs.append(np.full(len(found), digest[i]))
-            others.append(digest[found])
-        a, b = np.concatenate(hubs), np.concatenate(others)
-        return pa.table({"hub": np.minimum(a, b), "digest": np.maximum(a, b)})
-
-    named = keyed.select("bucket", "digest").join(regrouped(classes), F.col("digest") == F.col("node"), "left")
-    named = stored(named.select("bucket", "digest", F.coalesce("component", "digest").alias("component")))
-    apart = named.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = named.join(regrouped(apart.select("bucket", blocks.alias("blocks"))), "bucket")
-    members = members.withColumn("side", F.pmod(F.xxhash64("digest"), "blocks").cast("int"))
-    members = members.join(regrouped(texts.select("digest", "place.bands")), "digest")
+        component, n, band = component.copy(), len(digest), group.column("band")[0].as_py()
+        keys = group.column("bands").combine_chunks().flatten().to_numpy()
+        drawn, keys = keys.view(np.uint16).reshape(-1, draws).T.copy(), keys.reshape(-1, BANDS).T[:band].copy()
+        text, shingles, weight = weighted_shingles(*words(*text_bytes(group.column("text").combine_chunks())), weights)
+        starts, total = np.searchsorted(text, np.arange(n + 1)), np.bincount(text, weight, n)
+        which = np.unique(shingles, return_inverse=True)[1]
+        own = np.zeros(len(which), np.float32)
+        across, found = len(np.unique(side)) > 1, []
+        for i in range(n - 1):
+            later = slice(i + 1, n)
+            near = component[later] != component[i]
+            if across:
+                near &= side[later] != side[i]
+            near &= np.minimum(total[later], total[i]) >= (similarity - 1e-6) * np.maximum(total[later], total[i])
+            others = i + 1 + np.flatnonzero(near)
+            if len(others):
+                others = others[~(keys[:, others] == keys[:, i, None]).any(axis=0) & ((drawn[:, others] == drawn[:, i, None]).sum(axis=0) >= least)]
+            if not len(others):
+                continue
+            sizes = starts[others + 1] - starts[others]
+            at = np.repeat(starts[others] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            mine = slice(starts[i], starts[i + 1])
+            own[which[mine]] = weight[mine]
+            shared = np.add.reduceat(np.minimum(own[which[at]], weight[at]), np.cumsum(sizes) - sizes, dtype=np.float64)
+            own[which[mine]] = 0
+            union = total[others] + total[i] - shared
+            for j in others[shared >= (similarity - 1e-6) * union]:
+                if component[j] != component[i]:
+                    found.append((min(digest[i], digest[j]), max(digest[i], digest[j])))
+                    component[component == component[j]] = component[i]
+        return pa.table({"hub": pa.array([a for a, _ in found], pa.int64()), "digest": pa.array([b for _, b in found], pa.int64())})
+
+    named = keyed.select("bucket", "band", "digest", "bytes").join(regrouped(classes), F.col("digest") == F.col("node"), "left")
+    named = stored(named.select("bucket", "band", "digest", "bytes", F.coalesce("component", "digest").alias("component")))
+    apart = named.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("bytes").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("size") / BLOCK_BYTES)).cast("int")
+    members = named.drop("bytes").join(regrouped(apart.where("low < high").select("bucket", blocks.alias("blocks"))), "bucket")
+    members = stored(members.withColumn("side", F.pmod(F.xxhash64("digest"), "blocks").cast("int")))
+    members = members.join(bodies(members, documents, texts), "digest")
     tiled = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tiled = tiled.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
-    pairs = tiled.select("bucket", "low", "high", "side", "digest", "component", "bands").groupBy("bucket", "low", "high")
-    return pairs.applyInArrow(matched, "hub long, digest long").distinct()
+    pairs = tiled.select("bucket", "low", "high", "band", "side", "digest", "component", "bands", "text").groupBy("bucket", "low", "high")
+    return stored(pairs.applyInArrow(joined, "hub long, digest long"))
 
 
 def similar_pairs(pairs: DataFrame, weights: WordWeights, similarity: float) -> DataFrame:
@@ -196,16 +218,20 @@ def similar_pairs(pairs: DataFrame, weights: WordWeights, similarity: float) ->
     return pairs.select("hub", "digest", "hub_text", "text").mapInArrow(compare, "hub long, digest long")
 
 
-def links(pairs: DataFrame, documents: DataFrame, texts: DataFrame, weights: WordWeights, similarity: float) -> DataFrame:
-    """Those of ``pairs`` whose whole texts, fetched from ``documents``, are similar."""
-    pairs = stored(pairs)
-    needed = pairs.select("digest").union(pairs.select("hub")).distinct()
-    places = texts.join(regrouped(needed), "digest").select("digest", "place.doc_id", "place.text_id")
-    bodies = documents.withColumn("text_id", F.xxhash64("text")).alias("d").join(
+def bodies(needed: DataFrame, documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """``digest``, ``bands`` and the whole ``text`` of every digest in ``needed``."""
+    places = texts.join(regrouped(needed.select("digest").distinct()), "digest").select("digest", "place.doc_id", "place.text_id", "place.bands")
+    rows = documents.withColumn("text_id", F.xxhash64("text")).alias("d").join(
         regrouped(places).alias("p"), (F.col("d.text_id") == F.col("p.text_id")) & F.col("d.doc_id").eqNullSafe(F.col("p.doc_id"))
     )
-    bodies = stored(bodies.select("digest", "text"))
-    compared = pairs.join(bodies, "digest").join(bodies.select(F.col("digest").alias("hub"), F.col("text").alias("hub_text")), "hub")
+    return stored(rows.select("digest", "bands", "text").dropDuplicates(["digest"]))
+
+
+def central_links(pairs: DataFrame, documents: DataFrame, texts: DataFrame, weights: WordWeights, similarity: float) -> DataFrame:
+    """Those of ``pairs`` whose whole texts, fetched from ``documents``, are similar."""
+    pairs = stored(pairs)
+    found = bodies(pairs.select("digest").union(pairs.select("hub")), documents, texts)
+    compared = pairs.join(found.select("digest", "text"), "digest").join(found.select(F.col("digest").alias("hub"), F.col("text").alias("hub_text")), "hub")
     return stored(similar_pairs(compared, weights, similarity))
 
 
@@ -222,12 +248,12 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     documents = documents.select("doc_id", "text")
     weights = word_weights(documents)
     signed = stored(signatures(documents, weights))
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id", "bands")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id", "bytes", "bands")
     texts = stored(signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min(place).alias("place")))
     keyed = stored(shared_buckets(texts.where(F.col("place.bands").isNotNull())))
-    linked = links(central_pairs(keyed), documents, texts, weights, similarity)
-    apart = remaining_pairs(keyed, texts, connected_components(linked, "hub", "digest"), similarity)
-    linked = linked.union(links(apart, documents, texts, weights, similarity))
+    linked = central_links(central_pairs(keyed), documents, texts, weights, similarity)
+    classes = connected_components(linked, "hub", "digest")
+    linked = linked.union(remaining_links(keyed, texts, documents, classes, weights, similarity))
     classes = connected_components(linked, "hub", "digest")
     named = texts.join(regrouped(classes), F.col("digest") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "digest").alias("component"), F.col("place.doc_id").alias("first_id")
