@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,22 +142,26 @@ def label_languages(documents: DataFrame, model: LanguageModel | None, carry: li
     letter are ``und`` with score 0, as is every text without a model.
     Repeated rows are labelled one by one and alike.
     """
-    kept = F.struct(*[F.col(f"`{c}`") for c in carry or documents.columns]).alias("document")
-    rows = documents.select(kept, F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text"))
+    names = carry or documents.columns
+    text = [] if "text" in names else [F.col("text")]  # a carried text reaches the tasks once
+    kept = F.struct(*[F.col(f"`{c}`") for c in names]).alias("document")
+    rows = documents.select(kept, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"), *text)
     schema = T.StructType([rows.schema["document"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def label(batches):
-        for part in slices(batches, max_bytes=1 << 19):
-            data, bounds = text_bytes(part.column("text"))
-            names, score = np.full(part.num_rows, UNKNOWN, object), np.zeros(part.num_rows)
-            if model is not None and len(data):
-                p = document_probabilities(model, data, bounds)
-                some = np.diff(bounds) > 0
-                names[some] = np.array(model.languages, object)[p[some].argmax(axis=1)]
-                score[some] = np.clip(p[some].max(axis=1), 0, 1)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("document"), pa.array(names, pa.string()), pa.array(score)], names=schema.names
-            )
+        for batch in batches:
+            document = batch.column("document")
+            text = batch.column("text") if len(batch.columns) == 3 else document.field("text")
+            rows = pa.RecordBatch.from_arrays([document, batch.column("has_letter"), text], names=["document", "has_letter", "text"])
+            for part in slices([rows], max_bytes=1 << 19):
+                data, bounds = text_bytes(pc.if_else(part.column("has_letter"), part.column("text"), None))
+                names, score = np.full(part.num_rows, UNKNOWN, object), np.zeros(part.num_rows)
+                if model is not None and len(data):
+                    p = document_probabilities(model, data, bounds)
+                    some = np.diff(bounds) > 0
+                    names[some] = np.array(model.languages, object)[p[some].argmax(axis=1)]
+                    score[some] = np.clip(p[some].max(axis=1), 0, 1)
+                yield pa.RecordBatch.from_arrays([part.column("document"), pa.array(names, pa.string()), pa.array(score)], names=schema.names)
 
     return rows.mapInArrow(label, schema)
 
