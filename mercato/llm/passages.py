@@ -4,9 +4,11 @@ A match is a string of ``length`` bytes.  Each such string picks the smallest
 hash among the ``ANCHOR``-byte strings in it, so equal strings pick the same
 anchor wherever they stand, and neighbouring strings mostly share theirs: a
 stretch of strings with one anchor is a unit.  Units are grouped by anchor.
-Where a whole unit stood in an earlier document, all of it goes; only at the
-edges of copied passages, where units differ, are their strings looked at one
-by one.  Text that occurs once is dropped at the first grouping.
+A string reaches beyond its anchor by half of what is left of it, on one side at
+least, so units that share an anchor but neither side of it have no string in
+common and are dropped at once, as is text that occurs once.  Where a whole unit
+stood in an earlier document, all of it goes; only at the edges of copied
+passages, where units differ, are their strings looked at one by one.
 """
 
 from __future__ import annotations
@@ -22,20 +24,24 @@ from mercato.llm.text import byte_sums, range_hash, read_table, slices, text_byt
 from mercato.session import stored
 
 LENGTH = 50
-ANCHOR = 24
+ANCHOR = 16
 
 
 def units(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Text, first string (counted from the text's start), number of strings, anchor and hash of each unit."""
-    n, width = len(data) - length + 1, length - ANCHOR + 1
+    """Text, first string (counted from the text's start), number of strings, anchor, hash and sides of each unit.
+
+    ``sides`` holds 16 bits of the hash of the anchor with what stands before it, and 16 of that with what follows.
+    """
+    n, width, half = len(data) - length + 1, length - ANCHOR + 1, (length - ANCHOR) // 2
     if n <= 0:
-        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64, np.int64))
     sums = byte_sums(data)
     at = np.arange(n + width - 1)
-    least, size = range_hash(sums, at, at + ANCHOR), 1
-    while 2 * size <= width:  # minima over 2, 4, 8 ... neighbours
-        least, size = np.minimum(least[:-size], least[size:]), 2 * size
-    least = np.minimum(least[:n], least[width - size : width - size + n])
+    hashes, size = range_hash(sums, at, at + ANCHOR), 1
+    lower = lambda a, b: np.where(hashes[b] < hashes[a], b, a)  # the first of equal ones
+    while 2 * size <= width:  # smallest of 2, 4, 8 ... neighbours
+        at, size = lower(at[:-size], at[size:]), 2 * size
+    anchor = lower(at[:n], at[width - size : width - size + n])
     inside = np.zeros(n + 2, bool)
     starts, ends = np.minimum(bounds[:-1], n), np.minimum(bounds[1:] - length + 1, n)
     some = np.flatnonzero(ends > starts)
@@ -44,12 +50,14 @@ def units(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray
     np.add.at(steps, ends[some], -1)
     inside[1:-1] = np.cumsum(steps[:-1]) > 0
     change = np.ones(n + 1, bool)
-    change[1:-1] = least[1:] != least[:-1]
+    change[1:-1] = anchor[1:] != anchor[:-1]
     change[starts[some]] = True
     first = np.flatnonzero(inside[1:-1] & (change[:-1] | ~inside[:-2]))
     last = np.flatnonzero(inside[1:-1] & (change[1:] | ~inside[2:]))
-    text = np.searchsorted(bounds, first, side="right") - 1
-    return text, first - bounds[text], last - first + 1, least[first], range_hash(sums, first, last + length)
+    text, place, low = np.searchsorted(bounds, first, side="right") - 1, anchor[first], np.uint64(0xFFFF)
+    before = range_hash(sums, np.maximum(place - half, bounds[text]), place + ANCHOR) & low
+    after = range_hash(sums, place, np.minimum(place + ANCHOR + half, bounds[text + 1])) & low
+    return text, first - bounds[text], last - first + 1, hashes[place], range_hash(sums, first, last + length), (before << np.uint64(16) | after).astype(np.int64)
 
 
 def earlier_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -59,10 +67,10 @@ def earlier_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def split(batches):
         for part in slices(batches):
-            text, first, n, anchor, unit = units(*text_bytes(part.column("text")), length)
+            text, first, n, anchor, unit, sides = units(*text_bytes(part.column("text")), length)
             own = pa.array(text)
             arrays = [part.column("doc_id").take(own), part.column("text_id").take(own), pa.array(first), pa.array(n)]
-            yield pa.RecordBatch.from_arrays([*arrays, pa.array(anchor.view(np.int64)), pa.array(unit.view(np.int64))], names=["doc_id", "text_id", "first", "n", "anchor", "unit"])
+            yield pa.RecordBatch.from_arrays([*arrays, pa.array(anchor.view(np.int64)), pa.array(unit.view(np.int64)), pa.array(sides)], names=["doc_id", "text_id", "first", "n", "anchor", "unit", "sides"])
 
     def strings(batches):
         for part in slices(batches):
@@ -76,12 +84,19 @@ def earlier_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             own = pa.array(text)
             yield pa.RecordBatch.from_arrays([part.column("doc_id").take(own), part.column("text_id").take(own), pa.array(start), pa.array(hashed)], names=["doc_id", "text_id", "first", "string"])
 
-    by_anchor, by_unit = Window.partitionBy("anchor"), Window.partitionBy("anchor", "unit")
-    split_up = rows.mapInArrow(split, f"doc_id {kind}, text_id long, first long, n long, anchor long, unit long")
-    ranged = split_up.withColumns({"low": F.min("doc_id").over(by_anchor), "high": F.max("doc_id").over(by_anchor), "mixed": F.min("unit").over(by_anchor) != F.max("unit").over(by_anchor)})
-    shared = stored(ranged.where("low < high").withColumn("earliest", F.min("doc_id").over(by_unit)).drop("low", "high", "anchor", "unit"))
+    split_up = rows.mapInArrow(split, f"doc_id {kind}, text_id long, first long, n long, anchor long, unit long, sides long")
+    packed = split_up.select("doc_id", "text_id", (F.col("first") * length + F.col("n")).alias("place"), "anchor", "unit", "sides").repartition("anchor")
+    sides = {"before": F.shiftright("sides", 16), "after": F.col("sides").bitwiseAND(0xFFFF)}
+    ranged = packed.withColumns(sides)
+    for side in sides:
+        same = Window.partitionBy("anchor", side)
+        ranged = ranged.withColumns({f"{side}_shared": F.min("doc_id").over(same) < F.max("doc_id").over(same), f"{side}_mixed": F.min("unit").over(same) != F.max("unit").over(same)})
+    mixed = (F.col("before_shared") & F.col("before_mixed")) | (F.col("after_shared") & F.col("after_mixed"))
+    shared = ranged.where("before_shared or after_shared").withColumn("earliest", F.min("doc_id").over(Window.partitionBy("anchor", "unit")))
+    first, n = F.floor((F.col("place") - 1) / length).alias("first"), ((F.col("place") - 1) % length + 1).alias("n")
+    shared = stored(shared.select("doc_id", "text_id", first, n, "earliest", mixed.alias("mixed")).where("doc_id > earliest or mixed"))
     whole = shared.where("doc_id > earliest").select("doc_id", "text_id", "first", "n")
-    edges = shared.where("doc_id = earliest and mixed").groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
+    edges = shared.where("doc_id = earliest").groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
     single = rows.join(regrouped(edges), ["doc_id", "text_id"]).mapInArrow(strings, f"doc_id {kind}, text_id long, first long, string long")
     single = single.withColumn("earliest", F.min("doc_id").over(Window.partitionBy("string"))).where("doc_id > earliest")
     found = whole.unionByName(single.select("doc_id", "text_id", "first", F.lit(1).cast("long").alias("n")))
