@@ -6,7 +6,8 @@ yet taken, nearest centre first, and gives the leaves in the order to visit.
 How many to visit is calibrated: the true neighbours of some queries are found
 by brute force, and visits are widened until the leaves reached hold the
 wanted share of them.  Vectors in the visited leaves are compared exactly, in
-double precision.
+double precision.  Neighbouring leaves form a group that one task searches, and a
+group returns one list of the nearest for each query that visits it.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ SAMPLE = 50_000
 LEAF_ROWS = 250
 BRANCHES = 8
 CALIBRATION_QUERIES = 200
-RECALL = 0.97
-CHUNK_ROWS = 4096
+RECALL = 0.95
+#: Groups of leaves at least, vectors of one at most, and queries that meet them at once.
+GROUPS, GROUP_ROWS, GROUP_QUERIES = 8, 1 << 15, 1 << 14
 
 
 @dataclass
@@ -111,14 +113,14 @@ def distinct_vectors(vectors: DataFrame, nearest: int) -> DataFrame:
     finite = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).where(finite & F.exists("vector", lambda x: x != 0))
     order = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-    first = usable.distinct().withColumn("nth", order).where(F.col("nth") <= nearest + 1)
+    first = usable.select("vec_id", "vector").distinct().withColumn("nth", order).where(F.col("nth") <= nearest + 1)
     return first.groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")).select(F.col("ids")[0].alias("first_id"), "ids", "vector")
 
 
-def best(scores: np.ndarray, ids: list[list[int]], nearest: int) -> list[tuple[int, float]]:
-    """The best (id, score) of one query; equal scores in order of id."""
+def best(scores: np.ndarray, ids: list[list[int]], nearest: int, rows: np.ndarray) -> list[tuple[int, float]]:
+    """The best (id, score) of one query, whose ``scores`` belong to ``rows``; equal scores in order of id."""
     top = np.flatnonzero(scores >= np.partition(scores, -nearest)[-nearest]) if len(scores) > nearest else np.arange(len(scores))
-    return sorted(((i, float(scores[row])) for row in top for i in ids[row]), key=lambda x: (-x[1], x[0]))[:nearest]
+    return sorted(((i, float(scores[at])) for at in top for i in ids[rows[at]]), key=lambda x: (-x[1], x[0]))[:nearest]
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, recall: float = RECALL) -> DataFrame:
@@ -145,37 +147,52 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
     tree.grow(points, max(BRANCHES, LEAF_ROWS * len(points) // total), np.random.default_rng(5))
     visits = calibrated_visits(tree, indexed, own, nearest, recall)
 
+    groups = min(max(GROUPS, -(-total // GROUP_ROWS)), tree.leaves)
+
     def file(batches):
         for b in batches:
             leaf = tree.file(units(matrix(b.column("vector")))) if b.num_rows else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(leaf), b.column("ids"), b.column("vector")], names=["leaf", "ids", "vector"])
+            yield pa.RecordBatch.from_arrays([pa.array(leaf * groups // tree.leaves), pa.array(leaf), b.column("ids"), b.column("vector")], names=["part", "leaf", "ids", "vector"])
 
     def route(batches):
         for b in batches:
-            leaves = [tree.visit(p, visits) for p in units(matrix(b.column("vector")))] if b.num_rows else []
-            row = pa.array(np.repeat(np.arange(b.num_rows), [len(x) for x in leaves]).astype(np.int64))
-            leaf = pa.array([x for each in leaves for x in each], pa.int64())
-            yield pa.RecordBatch.from_arrays([leaf, b.column("query").take(row), b.column("vector").take(row)], names=["leaf", "query", "vector"])
+            rows, parts, leaves = [], [], []
+            for row, point in enumerate(units(matrix(b.column("vector")))) if b.num_rows else []:
+                visited = np.sort(tree.visit(point, visits))
+                part, first = np.unique(visited * groups // tree.leaves, return_index=True)
+                rows += [row] * len(part)
+                parts += part.tolist()
+                leaves += [x.tolist() for x in np.split(visited, first[1:])]
+            row = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(parts, pa.int64()), pa.array(leaves, pa.list_(pa.int64())), b.column("query").take(row), b.column("vector").take(row)],
+                names=["part", "leaves", "query", "vector"],
+            )
 
     def compare(here: pa.Table, asking: pa.Table) -> pa.Table:
         found: list[tuple[int, int, float]] = []
         if here.num_rows and asking.num_rows:
+            here = here.sort_by("leaf")
             left, right, ids = matrix(asking["vector"]), matrix(here["vector"]), here["ids"].to_pylist()
-            norms = np.linalg.norm(right, axis=1)
-            for query, vector in zip(asking["query"].to_pylist(), left, strict=True):
-                scores = right @ vector / (norms * np.linalg.norm(vector))
-                found += [(query, i, s) for i, s in best(scores, ids, nearest + 1)]
+            norms, leaf = np.linalg.norm(right, axis=1), here["leaf"].to_numpy()
+            for query, vector, leaves in zip(asking["query"].to_pylist(), left, asking["leaves"].to_pylist(), strict=True):
+                rows = np.flatnonzero(np.isin(leaf, leaves))
+                if len(rows):
+                    scores = right[rows] @ vector / (norms[rows] * np.linalg.norm(vector))
+                    found += [(query, i, s) for i, s in best(scores, ids, nearest + 1, rows)]
         query, vec_id, score = zip(*found, strict=True) if found else ((), (), ())
         return pa.table({"query": pa.array(query, pa.int64()), "vec_id": pa.array(vec_id, pa.int64()), "score": pa.array(score, pa.float64())})
 
     kind = indexed.schema["vector"].dataType.simpleString()
-    filed = stored(indexed.mapInArrow(file, f"leaf long, ids array<long>, vector {kind}"))
-    fullest = filed.groupBy("leaf").count().agg(F.max("count")).first()[0]
-    chunks = -(-fullest // CHUNK_ROWS)
-    filed = filed.withColumn("chunk", F.pmod(F.xxhash64("vector"), F.lit(chunks)))
-    routed = own.mapInArrow(route, f"leaf long, query long, vector {kind}")
-    routed = routed.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))))
-    found = filed.groupBy("leaf", "chunk").cogroup(routed.groupBy("leaf", "chunk")).applyInArrow(compare, "query long, vec_id long, score double")
+    filed = stored(indexed.mapInArrow(file, f"part long, leaf long, ids array<long>, vector {kind}"))
+    fullest = filed.groupBy("part").count().agg(F.max("count")).first()[0]
+    chunks, blocks = -(-fullest // (2 * GROUP_ROWS)), -(-own.count() // GROUP_QUERIES)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    filed = filed.withColumn("chunk", F.pmod(F.xxhash64("vector"), F.lit(chunks))).withColumn("block", every(blocks))
+    routed = own.mapInArrow(route, f"part long, leaves array<long>, query long, vector {kind}")
+    routed = routed.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks))).withColumn("chunk", every(chunks))
+    key = ["part", "chunk", "block"]
+    found = filed.groupBy(*key).cogroup(routed.groupBy(*key)).applyInArrow(compare, "query long, vec_id long, score double")
     order = [F.desc("score"), F.asc("vec_id")]
     top = found.withColumn("nth", F.row_number().over(Window.partitionBy("query").orderBy(*order))).where(F.col("nth") <= nearest + 1)
     each = asked.withColumnRenamed("vec_id", "query_id").join(regrouped(top.drop("nth")), "query").where("vec_id != query_id")
