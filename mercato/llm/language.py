@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,7 +153,8 @@ def label_languages(documents: DataFrame, model: LanguageModel | None, carry: li
             text = batch.column("text") if len(batch.columns) == 3 else document.field("text")
             rows = pa.RecordBatch.from_arrays([document, batch.column("has_letter"), text], names=["document", "has_letter", "text"])
             for part in slices([rows], max_bytes=1 << 19):
-                data, bounds = text_bytes(pc.if_else(part.column("has_letter"), part.column("text"), None))
+                without = ~part.column("has_letter").to_numpy(zero_copy_only=False)
+                data, bounds = text_bytes(part.column("text").take(pa.array(np.arange(part.num_rows), mask=without)))
                 names, score = np.full(part.num_rows, UNKNOWN, object), np.zeros(part.num_rows)
                 if model is not None and len(data):
                     p = document_probabilities(model, data, bounds)

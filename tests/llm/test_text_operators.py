@@ -60,6 +60,8 @@ def test_languages_are_told_apart(spark, odd):
     got = {r.document.doc_id: r for r in label_languages(docs.where("doc_id >= 90"), model).collect()}
     assert len(got) == 30
     assert all(r.lang_pred == r.document.lang and 0.5 < r.score <= 1 for r in got.values())
+    long = spark.createDataFrame([(i, ("ab cd " if i % 2 else "vw xy ") * 60_000, None) for i in range(4)], docs.schema).coalesce(1)
+    assert {r.document.doc_id: r.lang_pred for r in label_languages(long, model).collect()} == {0: "high", 1: "low", 2: "high", 3: "low"}
     labelled = label_languages(odd, model).collect()
     assert len(labelled) == 9
     assert {r.document.doc_id for r in labelled if r.lang_pred == "und"} == {2, 3, 4}
