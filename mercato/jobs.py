@@ -21,7 +21,7 @@ from mercato.plans import insights as I
 from mercato.plans import models as ML
 from mercato.plans import networks as N
 from mercato.plans import quality as Q
-from mercato.plans import backlog, baskets, places, refresh, reports
+from mercato.plans import backlog, baskets, buyers, payments, places, refresh, reports, sellers
 from mercato.plans import warehouse as W
 from mercato.plans.layers import Layers
 from mercato.plans.metrics import latest_review_per_order
@@ -640,3 +640,40 @@ def seller_response_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller: reviews, share with comments and hours to answer."""
     layers = _layers(spark, data_dir)
     return I.seller_response_quality(layers.fact_order_items, layers.dim_sellers, layers.dim_reviews)
+
+
+def item_payment_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what each payment type paid for each item, once it adds up to all payments."""
+    raw = RawTables(spark, data_dir)
+    received = raw["order_payments"]
+    split = payments.item_payment_split(raw["order_items"], received)
+    return warehouse_store(spark, data_dir).write("item_payments", split, validate=lambda stored: payments.require_all_money(stored, received))
+
+
+def seller_history_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each order's sellers with their record as it stood at the purchase."""
+    raw = RawTables(spark, data_dir)
+    history = sellers.seller_history_at_purchase(raw["order_headers"], raw["order_items"], raw["order_reviews"])
+    return _store_keyed(spark, data_dir, "seller_history", history, ("order_id", "seller_id"))
+
+
+def seller_loss_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products and buyers that would go with each seller."""
+    raw = RawTables(spark, data_dir)
+    return sellers.seller_loss_exposure(raw["order_items"], raw["order_headers"], raw["customers"])
+
+
+def win_back_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every one-time buyer with the category to offer next."""
+    layers = _layers(spark, data_dir)
+    return buyers.win_back_offers(layers.raw["customers"], layers.raw["order_headers"], layers.primary_category)
+
+
+def parcel_arrival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of parcels still on the way after each number of days, per buyer state."""
+    return buyers.parcel_arrival_curve(_layers(spark, data_dir).fact_orders)
+
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that set complaining reviews apart from content ones."""
+    return buyers.complaint_words(_layers(spark, data_dir).dim_reviews)
