@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.operators.tiles import rank_within_groups
 from mercato.plans.warehouse import ORDER_COLUMNS
 
+HASH_BITS = 16
+#: Ranges of hashes that a sample counts each stratum in.
+HASH_RANGES = 1 << HASH_BITS
+
 
 def approx_distinct_buyers_by_state(customers: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct persons per buyer state (HyperLogLog++, relative error ``rsd``).
@@ -66,12 +69,20 @@ def stratified_sample(
 
     Rows are ordered within their stratum by a seeded hash of ``key`` (then
     the key itself) and the first ones are kept, so the same seed repeats the
-    same choice.  Ranking within strata is distributed, so a stratum holding
-    nearly all rows does not land in one task.
+    same choice.  Rows are first counted by stratum and range of hashes; the
+    counts tell in which range the last kept row lies.  Only that range is
+    sorted, one part in ``HASH_RANGES`` of a stratum, however large it is.
     """
-    keyed = df.withColumn("__h", F.xxhash64(F.lit(seed), F.col(key)))
-    ranked = rank_within_groups(keyed, [strata], [F.col("__h").asc(), F.col(key).asc_nulls_first()], "__r", "__n")
-    return ranked.where(F.col("__r") <= F.ceil(F.col("__n") * F.lit(fraction))).drop("__h", "__r", "__n")
+    keyed = df.withColumn("__h", F.xxhash64(F.lit(seed), F.col(key))).withColumn("__range", F.shiftright("__h", 64 - HASH_BITS))
+    counts = keyed.groupBy(F.col(strata).alias("__stratum"), F.col("__range").alias("__last")).agg(F.count(F.lit(1)).alias("__rows"))
+    stratum = Window.partitionBy("__stratum")
+    up_to = F.sum("__rows").over(stratum.orderBy("__last"))
+    wanted = F.ceil(F.sum("__rows").over(stratum) * F.lit(fraction))
+    ends = counts.select("__stratum", "__last", "__rows", (wanted - up_to + F.col("__rows")).alias("__open")).where("__open between 1 and __rows")
+    near = keyed.join(ends, F.col(strata).eqNullSafe(F.col("__stratum")) & (F.col("__range") <= F.col("__last")))
+    in_order = Window.partitionBy("__stratum").orderBy("__h", F.asc_nulls_first(key))
+    last = near.where("__range = __last").withColumn("__r", F.row_number().over(in_order)).where("__r <= __open")
+    return near.where("__range < __last").select(*df.columns).unionByName(last.select(*df.columns))
 
 
 def stratified_order_sample(orders: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

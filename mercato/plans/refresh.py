@@ -6,7 +6,7 @@
   after its key is checked non-NULL and unique.
 * ``rebuild``: both, rerunnable after a run that stopped at any point.
 * ``build_order_facts`` / ``merge_order_batch``: keep the order fact current
-  by upserting later batches, rewriting only the partitions they touch.
+  by adding later batches beside it, without rewriting a stored order.
 * ``business_report_pack``: publish the view, run the fourteen analyses and
   export each as a formatted CSV report.
 
@@ -106,9 +106,9 @@ def build_warehouse(raw: RawTables, store: TableStore) -> DataFrame:
     A table whose key check fails raises :class:`DataCheckError` and keeps
     its previous version; tables stored before it keep their new version.
     The order fact is stored by purchase month and the item fact in buckets
-    of order ids, the layout :func:`merge_order_batch` upserts into, so a
-    full build can be followed by incremental batches.  Names under which
-    this store's tables are published move to the new versions.
+    of order ids.  A full build can be followed by :func:`merge_order_batch`.
+    Names under which this store's tables are published move to the new
+    versions.
     """
     layers = Layers(raw)
     counts = []
@@ -173,18 +173,13 @@ def build_order_facts(store: TableStore, orders: DataFrame, customers: DataFrame
 def merge_order_batch(store: TableStore, orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """Upsert a later batch of raw rows into the stored order and item facts.
 
-    New or changed orders are upserted by ``order_id``; an order whose items
-    arrive in this batch gets its totals recomputed from all its stored
-    items.  Only the purchase-month partitions of affected orders and the
-    item buckets of the batch are rewritten.  The result equals a full
-    rebuild over all rows received so far.
+    New or changed orders replace those with the same ``order_id``; an order
+    whose items arrive in this batch gets its totals recomputed from all its
+    stored items.  Only the batch's own items and the orders it affects are
+    written, beside what is stored.  The result equals a full rebuild over all
+    rows received so far.
     """
-    items_all = store.upsert(
-        "fact_order_items",
-        W.fact_order_items(items),
-        ("order_id", "order_item_id"),
-        _item_bucket(),
-    )
+    items_all = store.append_versions("fact_order_items", W.fact_order_items(items), ("order_id", "order_item_id"))
     current = store.read("fact_orders")
     affected = orders.select("order_id").union(items.select("order_id")).distinct()
     header_cols = list(W.ORDER_COLUMNS)
@@ -210,11 +205,10 @@ def merge_order_batch(store: TableStore, orders: DataFrame, customers: DataFrame
     ).unionByName(old_buyers)
     financials = W.order_financials(items_all.join(affected, "order_id", "left_semi"))
     updates = W.order_fact_from(headers, buyers, financials)
-    return store.upsert(
+    return store.append_versions(
         "fact_orders",
         updates,
         ("order_id",),
-        _order_month(),
         validate=lambda df: require_key(df, "fact_orders", ("order_id",)),
     )
 

@@ -19,6 +19,9 @@ Partitioned tables (``write(..., partition=...)``) record a manifest: one
 folder per partition value.  ``upsert`` rewrites only the partitions that an
 update touches into a new snapshot and points the manifest at them, so
 untouched partitions are neither read nor rewritten.
+
+``append_versions`` rewrites nothing at all: it stores the changed rows beside
+the others, and readers take the latest version of each key.
 """
 
 from __future__ import annotations
@@ -34,9 +37,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-_COMMIT_SCHEMA = "snapshot string, committed string, rows long, parts string"
+from mercato.operators.first_row import first_per_key
+
+_COMMIT_SCHEMA = "snapshot string, committed string, rows long, parts string, keys string"
 _PART = "__part"
 _PART_COPY = "__part_value"
+#: Part names of appended versions start so and go on with the time, so that later ones sort after earlier ones.
+_VERSION = "version-"
 
 
 def _match_keys(rows: DataFrame, updates: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -118,16 +125,26 @@ class TableStore:
         return df
 
     def read(self, name: str) -> DataFrame:
-        return self._read_folders(sorted(self.folders(name).values()))
+        commit = self._newest_commit(name)
+        if commit is None or commit["keys"] is None:
+            return self._read_folders(sorted(self.folders(name).values()))
+        return self._latest(json.loads(commit["parts"]), json.loads(commit["keys"]))
+
+    def _latest(self, parts: dict[str, str], keys: Sequence[str]) -> DataFrame:
+        """The rows of a table with appended versions: the latest of each key, and stored rows that none replaces."""
+        appended = [folder for part, folder in parts.items() if part.startswith(_VERSION)]
+        versions = self._read_folders(sorted(appended), keep_part=True)
+        latest = versions if len(appended) == 1 else first_per_key(versions, keys, [F.col(_PART_COPY).desc()])
+        first = self._read_folders(sorted(set(parts.values()) - set(appended)))
+        return _match_keys(first, versions, keys, "left_anti").unionByName(latest.drop(_PART_COPY))
 
     def _new_snapshot(self, name: str) -> tuple[str, str]:
         stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
         return stamp, os.path.join(self._table_dir(name), f"snap-{stamp}")
 
-    def _commit(self, name: str, stamp: str, snap: str, rows: int, parts: dict[str, str] | None) -> None:
-        record = self.spark.createDataFrame(
-            [(snap, stamp, rows, None if parts is None else json.dumps(parts, sort_keys=True))], _COMMIT_SCHEMA
-        )
+    def _commit(self, name: str, stamp: str, snap: str, rows: int, parts: dict[str, str] | None, keys: Sequence[str] | None = None) -> None:
+        listed = [None if parts is None else json.dumps(parts, sort_keys=True), None if keys is None else json.dumps(list(keys))]
+        record = self.spark.createDataFrame([(snap, stamp, rows, *listed)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(os.path.join(self._table_dir(name), "_commits", stamp))
 
     def _write_parts(self, df: DataFrame, partition: Column, snap: str) -> dict[str, str]:
@@ -211,6 +228,8 @@ class TableStore:
         on the merged table before it is committed.
         """
         manifest = self._manifest(name) or {}
+        if any(part.startswith(_VERSION) for part in manifest):
+            raise ValueError(f"table {name!r} has appended versions; write it anew before its partitions are updated")
         tagged_updates = updates.withColumn(_PART_COPY, partition.cast("string"))
         if manifest:
             current = self._read_folders(sorted(manifest.values()), keep_part=True)
@@ -234,3 +253,29 @@ class TableStore:
             validate(stored)
         self._commit(name, stamp, snap, stored.count(), new_manifest)
         return stored
+
+    def append_versions(
+        self,
+        name: str,
+        updates: DataFrame,
+        keys: Sequence[str],
+        validate: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Add rows to ``name`` that replace stored ones with the same ``keys``; no stored row is read or rewritten.
+
+        ``updates`` holds each key once.  ``validate`` runs on them, as stored,
+        before they are committed.  Reading joins the stored rows with the
+        appended keys, so a table that took many batches is best written anew
+        once in a while, as publishing it does.
+        """
+        commit, manifest = self._newest_commit(name), self.folders(name)
+        if commit["keys"] is not None and json.loads(commit["keys"]) != list(keys):
+            raise ValueError(f"earlier versions of {name!r} have the keys {commit['keys']}")
+        stamp, snap = self._new_snapshot(name)
+        updates.withColumn(_PART_COPY, F.lit(_VERSION + stamp)).write.mode("errorifexists").parquet(snap)
+        stored = self._read_folders([snap])
+        if validate is not None:
+            validate(stored)
+        parts = manifest | {_VERSION + stamp: snap}
+        self._commit(name, stamp, snap, stored.count(), parts, keys)
+        return self._latest(parts, keys)

@@ -195,6 +195,24 @@ def test_store_keeps_old_version_on_failed_check_and_upserts_partitions(spark, s
     assert manifest["a"] != before["a"]
 
 
+def test_appended_versions_replace_rows_without_rewriting_them(spark, scratch):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-", dir=scratch))
+    rows = lambda *given: spark.createDataFrame(given, "k string, v int")
+    store.write("t", rows(("a", 1), ("b", 2), (None, 3)), partition=F.coalesce("k", F.lit("none")))
+    before = store.folders("t")
+    store.append_versions("t", rows(("b", 20), (None, None), ("c", 4)), ["k"])
+    merged = store.append_versions("t", rows(("b", 200), ("d", 5)), ["k"], validate=lambda df: require_key(df, "t", ["k"]))
+    expected = {("a", 1), ("b", 200), (None, None), ("c", 4), ("d", 5)}
+    assert merged.count() == 5 and set(map(tuple, merged.collect())) == expected == set(map(tuple, store.read("t").collect()))
+    assert before.items() <= store.folders("t").items()
+    with pytest.raises(DataCheckError):
+        store.append_versions("t", rows(("a", 7), ("a", 8)), ["k"], validate=lambda df: require_key(df, "t", ["k"]))
+    with pytest.raises(ValueError, match="appended versions"):
+        store.upsert("t", rows(("a", 7)), ["k"], F.col("k"))
+    store.write("t", store.read("t"))
+    assert len(store.folders("t")) == 1 and set(map(tuple, store.read("t").collect())) == expected
+
+
 def test_csv_round_trip_with_awkward_text(spark, scratch):
     folder = tempfile.mkdtemp(prefix="csv-", dir=scratch)
     path = os.path.join(folder, "reviews.csv")
