@@ -36,17 +36,26 @@ class LanguageModel:
     out: dict[str, np.ndarray]
 
 
-def excerpts(documents: DataFrame, per_language: int, chars: int = 2000) -> DataFrame:
-    """``per_language`` texts of each language, picked by hash, cut to an excerpt from anywhere in them."""
-    pick = F.xxhash64("text")
-    room = F.greatest(F.length("text") - chars, F.lit(0)) + 1
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text"))
+def excerpts(documents: DataFrame, per_language: int, pieces: int = 16) -> DataFrame:
+    """Windows from all over ``per_language`` texts of each language, picked by hash.
+
+    A text is cut into ``pieces`` equal parts, each of which gives a window from
+    anywhere in it; texts too short for that are used whole.
+    """
+    length = F.length("text")
+    parts = F.least(F.ceil(length / WINDOW), F.lit(pieces))
+    spare = F.greatest(length / parts - WINDOW, F.lit(0))
+    chance = lambda k: F.pmod(F.xxhash64("pick", k), F.lit(1 << 20)) / (1 << 20)
+    start = lambda k: F.floor(k * length / parts + chance(k) * spare)
+    window = lambda k: F.substr("text", (start(k) + 1).cast("int"), F.least(F.ceil(length / parts), F.lit(WINDOW)).cast("int"))
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "drawn"))
     return (
         documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("lang", pick.alias("pick"), F.col("text").substr((F.pmod(pick, room) + 1).cast("int"), F.lit(chars)).alias("text"))
+        .withColumn("pick", F.xxhash64("text"))
+        .select("lang", "pick", F.transform(F.sequence(F.lit(0), parts - 1), window).alias("drawn"))
         .withColumn("nth", first)
         .where(F.col("nth") <= per_language)
-        .select("lang", "text")
+        .select("lang", F.explode("drawn").alias("text"))
     )
 
 
@@ -69,9 +78,9 @@ def fit_language_model(
 ) -> LanguageModel | None:
     """Train on (text, lang) rows; None where no row has both.
 
-    The network learns from at most ``per_language`` excerpts of each
-    language, so the rows that reach the caller's process are bounded by the
-    number of languages and not by the corpus.
+    The network learns from windows of at most ``per_language`` texts of each
+    language, so what reaches the caller's process is bounded by the number of
+    languages and not by the corpus.
     """
     rows = sorted((r.lang, r.text) for r in excerpts(documents, per_language).toLocalIterator())
     if not rows:

@@ -93,8 +93,7 @@ def _with_stretches(table: DataFrame, templates: list[tuple[str, str]], similari
     A stretch that reaches ``similarity`` shares a known part of the template's
     pairs, so most documents need no comparison.  In the others, stretches a
     sixteenth of their length apart are compared first, with allowance for the
-    distance, and then those around the ones that pass: each for templates of
-    up to 200 words, every two-hundredth of the length for longer ones.
+    distance, and then every one around those that pass, so none is missed.
     """
     known = _with_pairs(table.sparkSession.createDataFrame(templates, "licence string, text string"))
     known = [t for t in known.select("licence", F.size("pairs").alias("n"), F.array_distinct("pairs").alias("pairs")).collect() if t.n]
@@ -108,7 +107,6 @@ def _with_stretches(table: DataFrame, templates: list[tuple[str, str]], similari
                 F.lit(t.n).alias("n"),
                 F.lit(len(t.pairs)).alias("size"),
                 F.lit(max(1, t.n // 16)).alias("step"),
-                F.lit(max(1, t.n // 200)).alias("fine"),
                 F.lit(similarity - 2 * max(1, t.n // 16) / len(t.pairs) if t.n >= 32 else similarity).alias("coarse"),
                 F.split(F.lit(" ".join(map(str, t.pairs))), " ").cast("array<bigint>").alias("pairs"),
             )
@@ -125,7 +123,7 @@ def _with_stretches(table: DataFrame, templates: list[tuple[str, str]], similari
     def alike(t: Column) -> Column:
         last = F.greatest(F.size("pairs") - t["n"] + 1, F.lit(1))
         starts = F.filter(F.sequence(F.lit(1), last + t["step"] - 1, t["step"]), lambda s: score(F.least(s, last), t) >= t["coarse"])
-        around = lambda s: F.sequence(F.greatest(s - t["step"] + 1, F.lit(1)), F.greatest(F.least(s + t["step"] - 1, last), s - t["step"] + 1, F.lit(1)), t["fine"])
+        around = lambda s: F.sequence(F.greatest(s - t["step"] + 1, F.lit(1)), F.greatest(F.least(s + t["step"] - 1, last), s - t["step"] + 1, F.lit(1)))
         scored = lambda i: F.struct((-score(i, t)).alias("order"), i.alias("start"), t["n"].alias("n"), t["licence"].alias("licence"), (t["n"] >= NOTICE_WORDS).alias("whole"))
         return F.array_distinct(F.transform(starts, lambda s: F.array_min(F.transform(around(s), scored))))
 

@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -163,6 +164,24 @@ def test_whole_licences_and_headers_are_found(spark):
     assert got == {k: {licence} for k, (licence, _) in enumerate(texts)} | {100: {"MIT"}, 101: set()}
 
 
+def test_stretches_like_a_licence_match_a_plain_search(spark):
+    template = prose(500, 50)
+    rng = random.Random(51)
+    edited = lambda n: [f"new{k}" if k in changed else w for changed in [set(rng.sample(range(500), n))] for k, w in enumerate(template)]
+    rows = [(k, prose(rng.randint(0, 300), 60 + k) + edited(n) + prose(rng.randint(0, 300), 90 + k)) for k, n in enumerate((0, 3, 20, 40, 46, 50, 54, 58, 62, 90))]
+    pairs = lambda words: set(pairwise(words))
+
+    def plain(words: list[str]) -> list[tuple[float, str]]:
+        dice = lambda own: 2 * len(pairs(own) & pairs(template)) / (len(pairs(own)) + len(pairs(template)))
+        score, first = min((-dice(words[k : k + 500]), k) for k in range(len(words) - 499))
+        return [(-score, " ".join(words[first : first + 500]))] if -score >= 0.8 else []
+
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in rows], "doc_id long, text string")
+    got = {r.document.doc_id: [(n.score, n.notice) for n in r.notices] for r in find_licences(docs, [("Made-up", " ".join(template))]).collect()}
+    assert got == {k: plain(words) for k, words in rows}
+    assert 0 < sum(map(bool, got.values())) < len(rows)
+
+
 def test_near_duplicates_share_a_class(spark, odd):
     base = prose(300, 9)
     edited = [w if k % 60 else "changed" for k, w in enumerate(base)]
