@@ -42,7 +42,7 @@ def excerpts(documents: DataFrame, per_language: int, pieces: int = 16) -> DataF
     A text is cut into ``pieces`` equal parts, each of which gives a window from
     anywhere in it; texts too short for that are used whole.
     """
-    length = F.length("text")
+    length = F.col("length")
     parts = F.least(F.ceil(length / WINDOW), F.lit(pieces))
     spare = F.greatest(length / parts - WINDOW, F.lit(0))
     chance = lambda k: F.pmod(F.xxhash64("pick", k), F.lit(1 << 20)) / (1 << 20)
@@ -51,7 +51,7 @@ def excerpts(documents: DataFrame, per_language: int, pieces: int = 16) -> DataF
     first = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "drawn"))
     return (
         documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("pick", F.xxhash64("text"))
+        .withColumns({"pick": F.xxhash64("text"), "length": F.length("text")})
         .select("lang", "pick", F.transform(F.sequence(F.lit(0), parts - 1), window).alias("drawn"))
         .withColumn("nth", first)
         .where(F.col("nth") <= per_language)
