@@ -25,16 +25,19 @@ from mercato.session import stored
 
 LENGTH = 50
 ANCHOR = 16
+#: Bits of a text's hash kept beside each place in it, to tell apart texts that share an id.
+TEXT_BITS = 20
 
 
 def units(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Text, first string (counted from the text's start), number of strings, anchor, hash and sides of each unit.
+    """Text, first string (counted from the text's start), number of strings, number that reach far before the anchor, anchor and hash of each unit.
 
-    ``sides`` holds 16 bits of the hash of the anchor with what stands before it, and 16 of that with what follows.
+    ``anchor`` holds 32 bits of the anchor's hash, 16 of that with what stands before it, and 16 of that with what follows.
+    A side that no string of the unit reaches far into is replaced by the unit's own hash, which only equal units share.
     """
     n, width, half = len(data) - length + 1, length - ANCHOR + 1, (length - ANCHOR) // 2
     if n <= 0:
-        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64, np.int64))
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.int64, np.uint64, np.uint64))
     sums = byte_sums(data)
     at = np.arange(n + width - 1)
     hashes, size = range_hash(sums, at, at + ANCHOR), 1
@@ -55,22 +58,37 @@ def units(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray
     first = np.flatnonzero(inside[1:-1] & (change[:-1] | ~inside[:-2]))
     last = np.flatnonzero(inside[1:-1] & (change[1:] | ~inside[2:]))
     text, place, low = np.searchsorted(bounds, first, side="right") - 1, anchor[first], np.uint64(0xFFFF)
-    before = range_hash(sums, np.maximum(place - half, bounds[text]), place + ANCHOR) & low
-    after = range_hash(sums, place, np.minimum(place + ANCHOR + half, bounds[text + 1])) & low
-    return text, first - bounds[text], last - first + 1, hashes[place], range_hash(sums, first, last + length), (before << np.uint64(16) | after).astype(np.int64)
+    n_strings, unit = last - first + 1, range_hash(sums, first, last + length)
+    early = np.clip(place - half - first + 1, 0, n_strings)
+    before = np.where(early > 0, range_hash(sums, np.maximum(place - half, bounds[text]), place + ANCHOR), unit) & low
+    after = np.where(early < n_strings, range_hash(sums, place, np.minimum(place + ANCHOR + half, bounds[text + 1])), unit) & low
+    key = hashes[place] >> np.uint64(32) << np.uint64(32) | before << np.uint64(16) | after
+    return text, first - bounds[text], n_strings, early, key, unit
+
+
+def text_tag(column: str = "text"):
+    """``TEXT_BITS`` bits of the text's hash."""
+    return F.xxhash64(column).bitwiseAND((1 << TEXT_BITS) - 1)
 
 
 def earlier_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Strings that also start in a document with a smaller id: ``doc_id``, ``text_id``, and ``found`` (first string, number)."""
-    rows = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+    """Strings that also start in a document with a smaller id: ``doc_id``, ``tag``, and ``found`` (first string, number).
+
+    Places, and strings at edges, travel in as few and short columns as will do:
+    there are many of each, and they decide how much disk the job takes.
+    """
+    rows = documents.where(F.col("doc_id").isNotNull()).select("doc_id", text_tag().alias("tag"), "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
 
+    def placed(part: pa.RecordBatch, text: np.ndarray, at: np.ndarray) -> list[pa.Array]:
+        tag = part.column("tag").to_numpy(zero_copy_only=False)
+        return [part.column("doc_id").take(pa.array(text)), pa.array(at << TEXT_BITS | tag[text])]
+
     def split(batches):
         for part in slices(batches):
-            text, first, n, anchor, unit, sides = units(*text_bytes(part.column("text")), length)
-            own = pa.array(text)
-            arrays = [part.column("doc_id").take(own), part.column("text_id").take(own), pa.array(first), pa.array(n)]
-            yield pa.RecordBatch.from_arrays([*arrays, pa.array(anchor.view(np.int64)), pa.array(unit.view(np.int64)), pa.array(sides)], names=["doc_id", "text_id", "first", "n", "anchor", "unit", "sides"])
+            text, first, n, early, anchor, unit = units(*text_bytes(part.column("text")), length)
+            hashes = [pa.array(x.view(np.int64)) for x in (anchor, unit)]
+            yield pa.RecordBatch.from_arrays([*placed(part, text, (first * length + n - 1) * (length + 1) + early), *hashes], names=["doc_id", "place", "key", "unit"])
 
     def strings(batches):
         for part in slices(batches):
@@ -81,26 +99,28 @@ def earlier_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             text = np.repeat(text, n)
             start = np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             hashed = range_hash(sums, bounds[text] + start, bounds[text] + start + length).view(np.int64)
-            own = pa.array(text)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(own), part.column("text_id").take(own), pa.array(start), pa.array(hashed)], names=["doc_id", "text_id", "first", "string"])
-
-    split_up = rows.mapInArrow(split, f"doc_id {kind}, text_id long, first long, n long, anchor long, unit long, sides long")
-    packed = split_up.select("doc_id", "text_id", (F.col("first") * length + F.col("n")).alias("place"), "anchor", "unit", "sides").repartition("anchor")
-    sides = {"before": F.shiftright("sides", 16), "after": F.col("sides").bitwiseAND(0xFFFF)}
-    ranged = packed.withColumns(sides)
-    for side in sides:
+            yield pa.RecordBatch.from_arrays([*placed(part, text, start), pa.array(hashed)], names=["doc_id", "place", "string"])
+
+    tag, at = F.col("place").bitwiseAND((1 << TEXT_BITS) - 1).alias("tag"), F.shiftright("place", TEXT_BITS)
+    packed = rows.mapInArrow(split, f"doc_id {kind}, place long, key long, unit long").repartition(F.shiftright("key", 32))
+    ranged = packed.select("doc_id", "place", "unit", F.shiftright("key", 32).alias("anchor"), F.shiftright("key", 16).bitwiseAND(0xFFFF).alias("before"), F.col("key").bitwiseAND(0xFFFF).alias("after"))
+    for side in ("before", "after"):
         same = Window.partitionBy("anchor", side)
         ranged = ranged.withColumns({f"{side}_shared": F.min("doc_id").over(same) < F.max("doc_id").over(same), f"{side}_mixed": F.min("unit").over(same) != F.max("unit").over(same)})
-    mixed = (F.col("before_shared") & F.col("before_mixed")) | (F.col("after_shared") & F.col("after_mixed"))
     shared = ranged.where("before_shared or after_shared").withColumn("earliest", F.min("doc_id").over(Window.partitionBy("anchor", "unit")))
-    first, n = F.floor((F.col("place") - 1) / length).alias("first"), ((F.col("place") - 1) % length + 1).alias("n")
-    shared = stored(shared.select("doc_id", "text_id", first, n, "earliest", mixed.alias("mixed")).where("doc_id > earliest or mixed"))
-    whole = shared.where("doc_id > earliest").select("doc_id", "text_id", "first", "n")
-    edges = shared.where("doc_id = earliest").groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
-    single = rows.join(regrouped(edges), ["doc_id", "text_id"]).mapInArrow(strings, f"doc_id {kind}, text_id long, first long, string long")
+    early, unit = at % (length + 1), F.floor(at / (length + 1))
+    shared = shared.select("doc_id", tag, F.floor(unit / length).alias("first"), (unit % length + 1).alias("n"), early.alias("early"), (F.col("doc_id") > F.col("earliest")).alias("whole"), "before_shared", "before_mixed", "after_shared", "after_mixed")
+    # of a unit that is not whole, only the strings that reach into a shared side are looked at
+    skipped = F.when(F.col("before_shared") & F.col("before_mixed"), 0).otherwise(F.col("early"))
+    end = F.when(F.col("after_shared") & F.col("after_mixed"), F.col("n")).otherwise(F.col("early"))
+    skipped, end = (F.when(F.col("whole"), x).otherwise(y) for x, y in ((0, skipped), (F.col("n"), end)))
+    shared = stored(shared.select("doc_id", "tag", (F.col("first") + skipped).alias("first"), (end - skipped).alias("n"), "whole").where("n > 0"))
+    whole = shared.where("whole").select("doc_id", "tag", "first", "n")
+    edges = shared.where("not whole").groupBy("doc_id", "tag").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
+    single = rows.join(regrouped(edges), ["doc_id", "tag"]).mapInArrow(strings, f"doc_id {kind}, place long, string long")
     single = single.withColumn("earliest", F.min("doc_id").over(Window.partitionBy("string"))).where("doc_id > earliest")
-    found = whole.unionByName(single.select("doc_id", "text_id", "first", F.lit(1).cast("long").alias("n")))
-    return found.groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("first", "n")).alias("found"))
+    found = whole.unionByName(single.select("doc_id", tag, at.alias("first"), F.lit(1).cast("long").alias("n")))
+    return stored(found.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("first", "n")).alias("found")))
 
 
 def remove_earlier_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -112,9 +132,9 @@ def remove_earlier_passages(documents: DataFrame, length: int = LENGTH) -> DataF
     shorter texts lose nothing; documents without an id, or with the same id,
     do not count as earlier.
     """
-    found = regrouped(earlier_strings(documents, length)).select(F.col("doc_id").alias("found_id"), F.col("text_id").alias("found_text"), "found")
-    rows = documents.select("doc_id", "text").withColumn("text_id", F.xxhash64("text"))
-    joined = rows.join(found, (F.col("doc_id") == F.col("found_id")) & (F.col("text_id") == F.col("found_text")), "left")
+    found = regrouped(earlier_strings(documents, length)).select(F.col("doc_id").alias("found_id"), F.col("tag").alias("found_tag"), "found")
+    rows = documents.select("doc_id", "text").withColumn("tag", text_tag())
+    joined = rows.join(found, (F.col("doc_id") == F.col("found_id")) & (F.col("tag") == F.col("found_tag")), "left")
 
     def cut(batches):
         for part in slices(batches):

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from mercato.llm.passages import remove_earlier_passages
+from mercato.session import stored
 
 
 def plain(rows: list[tuple], length: int) -> list[tuple]:
@@ -36,3 +41,15 @@ def test_removal_matches_a_plain_search(spark):
     got = sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_earlier_passages(table).collect())
     assert got == plain(rows, 50)
     assert remove_earlier_passages(table.limit(0)).count() == 0
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    files = lambda: {p for folder in folders for p in Path(folder).rglob("shuffle_*")}
+    before = files()
+    table = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    assert sum(r["count"] for r in table.collect()) == 1000
+    until = time.monotonic() + 20
+    while files() - before and time.monotonic() < until:  # Spark removes them in the background
+        time.sleep(0.1)
+    assert not files() - before
