@@ -70,19 +70,19 @@ def stratified_sample(
     Rows are ordered within their stratum by a seeded hash of ``key`` (then
     the key itself) and the first ones are kept, so the same seed repeats the
     same choice.  Rows are first counted by stratum and range of hashes; the
-    counts tell in which range the last kept row lies.  Only that range is
-    sorted, one part in ``HASH_RANGES`` of a stratum, however large it is.
+    counts tell how many rows of each range are kept.  Rows meet their counts,
+    and are sorted, by stratum and range: one part in ``HASH_RANGES`` of a
+    stratum at a time, however large it is.
     """
     keyed = df.withColumn("__h", F.xxhash64(F.lit(seed), F.col(key))).withColumn("__range", F.shiftright("__h", 64 - HASH_BITS))
-    counts = keyed.groupBy(F.col(strata).alias("__stratum"), F.col("__range").alias("__last")).agg(F.count(F.lit(1)).alias("__rows"))
+    counts = keyed.groupBy(F.col(strata).alias("__stratum"), F.col("__range").alias("__part")).agg(F.count(F.lit(1)).alias("__rows"))
     stratum = Window.partitionBy("__stratum")
-    up_to = F.sum("__rows").over(stratum.orderBy("__last"))
+    before = F.sum("__rows").over(stratum.orderBy("__part")) - F.col("__rows")
     wanted = F.ceil(F.sum("__rows").over(stratum) * F.lit(fraction))
-    ends = counts.select("__stratum", "__last", "__rows", (wanted - up_to + F.col("__rows")).alias("__open")).where("__open between 1 and __rows")
-    near = keyed.join(ends, F.col(strata).eqNullSafe(F.col("__stratum")) & (F.col("__range") <= F.col("__last")))
-    in_order = Window.partitionBy("__stratum").orderBy("__h", F.asc_nulls_first(key))
-    last = near.where("__range = __last").withColumn("__r", F.row_number().over(in_order)).where("__r <= __open")
-    return near.where("__range < __last").select(*df.columns).unionByName(last.select(*df.columns))
+    kept = counts.select("__stratum", "__part", (wanted - before).alias("__open")).where("__open > 0")
+    near = keyed.join(kept, F.col(strata).eqNullSafe(F.col("__stratum")) & (F.col("__range") == F.col("__part")))
+    in_order = Window.partitionBy("__stratum", "__part").orderBy("__h", F.asc_nulls_first(key))
+    return near.withColumn("__r", F.row_number().over(in_order)).where("__r <= __open").select(*df.columns)
 
 
 def stratified_order_sample(orders: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -78,6 +78,20 @@ def test_stratified_sample_exact_counts_and_repeatable(spark):
     assert len({r.order_id for r in first}) == len(first)
 
 
+def test_no_task_gets_a_whole_stratum(spark):
+    rows = spark.range(40_000).select(F.lit("delivered").alias("status"), "id")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")}
+    for k, v in zip(before, ("false", "-1", "8"), strict=True):
+        spark.conf.set(k, v)
+    try:
+        tasks = E.stratified_sample(rows, "status", "id", 1.0).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in tasks) == 40_000
+    assert max(r["count"] for r in tasks) < 10_000
+
+
 def test_sketches_within_their_bounds(spark):
     rng = random.Random(9)
     rows = [(f"S{rng.randint(0, 3)}", f"p{rng.randint(0, 20000)}") for _ in range(30000)] + [("S9", None), (None, "p1")]
